@@ -42,21 +42,25 @@ def build_session(master: str | None = None, app_name: str = "trialframe",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (also used for ``checkpoint()``).
 
-    Raises when the session has none: writing jobs need a folder that all executors see.
+    When the setting is unset and the session runs in local mode, a fresh scratch folder is
+    named for it. On a cluster an unset setting is an error: a machine-local folder would
+    not be visible to the executors.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not d and conf_dir:
-        sc.setCheckpointDir(conf_dir)
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not d and sc.getCheckpointDir():
         d = sc.getCheckpointDir()
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    if d:
-        return d.rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set: jobs that write tables need a shared folder")
+    if not d:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: jobs that write tables need a shared folder")
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="trialframe-") + "/checkpoints")
+        d = sc.getCheckpointDir()
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return d.rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
