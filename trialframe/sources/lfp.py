@@ -25,7 +25,12 @@ def ingest_samples(raw: DataFrame, out_dir: str) -> DataFrame:
     clean, quarantine = clean_samples(raw)
     write_samples(clean, f"{out_dir}/samples")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return raw.sparkSession.read.parquet(f"{out_dir}/samples").select(*SAMPLE_KEY, "value")
+    return read_samples(raw.sparkSession, f"{out_dir}/samples")
+
+
+def read_samples(spark: SparkSession, path: str) -> DataFrame:
+    """A sample table written partitioned by recording (partition values are read back as bigint)."""
+    return spark.read.parquet(path).select(F.col("recording_id").cast("bigint"), "channel", "idx", "value")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
