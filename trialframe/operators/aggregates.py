@@ -36,26 +36,11 @@ def corr_expr(x: str, y: str) -> tuple[Column, Column]:
 def corr_matrix(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
     """Pearson matrix with pairwise deletion: one row per (group, x, y) ordered pair, x = y included.
 
-    Each unordered pair is aggregated once in a single pass over the table; the symmetric
-    half is emitted from the aggregated row. Columns: by..., x, y, n, corr.
+    Columns: by..., x, y, n, corr. Partial co-moments are computed map-side per Arrow batch
+    (:mod:`trialframe.operators.moments`) and merged with sums, one row per pair and group.
     """
-    by = list(by or [])
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            n, r = corr_expr(a, b)
-            aggs += [n.alias(f"n__{i}__{cols.index(b)}"), r.alias(f"r__{i}__{cols.index(b)}")]
-    agg = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            r = F.col(f"r__{lo}__{hi}")
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                                    F.col(f"n__{lo}__{hi}").cast("bigint").alias("n"), r.alias("corr")))
-    return agg.select(*by, F.inline(F.array(*entries)))
+    from trialframe.operators.moments import pairwise_corr
+    return pairwise_corr(df, cols, by)
 
 
 def impute_group_median(df: DataFrame, targets: dict[str, str], complete_cols: list[str],
