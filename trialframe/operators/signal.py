@@ -114,12 +114,13 @@ def presentations(cue_events: DataFrame, recordings: DataFrame, cues=("coke", "s
     count once. The line with the largest seq supplies ts_s (even a null one); first_seq is
     the smallest seq; n_lines counts distinct seq values; center_idx = round-half-even(ts_s * fs).
     """
-    ev = (cue_events.select("recording_id", clean_cue().alias("cue"), "event", "seq", "ts_s", "logged_at")
-          .filter(F.col("cue").isin(*cues)).distinct())
+    # Repeated lines change none of these aggregates, so no separate de-duplication pass.
+    ev = (cue_events.select("recording_id", clean_cue().alias("cue"), "event", "seq", "ts_s")
+          .filter(F.col("cue").isin(*cues)))
     g = ev.groupBy(*PRESENTATION_KEY).agg(
         F.min("seq").alias("first_seq"),
         F.max_by(F.struct(F.col("ts_s")), F.col("seq")).alias("_last"),
-        F.count_distinct("seq").alias("n_lines"))
+        F.size(F.collect_set("seq")).alias("n_lines"))
     fs = recordings.select("recording_id", "fs_hz")
     out = g.join(fs, "recording_id", "left")
     center = F.bround(F.col("_last.ts_s") * F.col("fs_hz")).cast("long")
@@ -171,10 +172,14 @@ def extract_epochs(raw: DataFrame, pres: DataFrame, before: int = 2000, length:
     """
     chans = tuple(targets) + (ref,)
     j = epoch_positions(raw, pres, before, length, channels=chans)
-    # Per presentation, one partial count per task: a tiny aggregate, joined back by key.
-    full = (j.groupBy(*PRESENTATION_KEY).agg(F.count_if("_valid").alias("_nvalid"))
-            .filter(F.col("_nvalid") == length).select(*PRESENTATION_KEY))
-    rows = j.join(full, PRESENTATION_KEY, "left_semi")
+    # Epoch rows are shuffled once, by presentation. The completeness count, the per-epoch
+    # windows, packing and flags downstream all reuse this partitioning. The work per byte is
+    # high (windows, FFTs), so the partition count is pinned to the session's shuffle
+    # parallelism rather than coalesced by size.
+    n_parts = int(j.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    j = j.repartition(n_parts, *PRESENTATION_KEY)
+    n_valid = F.sum(F.col("_valid").cast("int")).over(Window.partitionBy(*PRESENTATION_KEY))
+    rows = j.withColumn("_nvalid", n_valid).filter(F.col("_nvalid") == length)
     r = ref.lower()
     items = F.array(*[F.struct(F.lit(t).alias("channel"), (F.col(t.lower()) - F.col(r)).alias("value"))
                       for t in targets])
@@ -216,9 +221,13 @@ def sliding_rms(epochs: DataFrame, size: int = 500, key: list[str] = EPOCH_KEY,
 
 
 def flag_artifacts(rms: DataFrame, k: float = 1.8, key: list[str] = EPOCH_KEY) -> DataFrame:
-    """Per epoch channel: median RMS, threshold k x median, and the offsets strictly above it."""
-    med = rms.groupBy(*key).agg(F.median("rms").alias("median_rms"))
-    j = rms.join(med, key)
+    """Per epoch channel: median RMS, threshold k x median, and the offsets strictly above it.
+
+    The median is a window over the epoch channel, so rows already clustered by epoch are
+    neither shuffled nor joined again.
+    """
+    med = F.median("rms").over(Window.partitionBy(*key))
+    j = rms.withColumn("median_rms", med)
     above = F.col("rms") > F.lit(k) * F.col("median_rms")
     out = j.groupBy(*key).agg(F.first("median_rms").alias("median_rms"),
                               F.count_if(above).cast("bigint").alias("n_flagged"),

@@ -260,9 +260,9 @@ FROM d GROUP BY ALL
 
 def _epochs(spark: SparkSession, base_dir: str, pres: DataFrame | None = None) -> DataFrame:
     pres = pres if pres is not None else _presentations(spark, base_dir)
-    ep = G.extract_epochs(_raw(spark, base_dir), pres)
-    # One partitioning by presentation serves the RMS window, packing and per-trial pairing.
-    return ep.repartition(*KEY)
+    # Epoch rows come out hash-partitioned by presentation; the RMS window, packing and
+    # per-trial pairing all reuse that partitioning.
+    return G.extract_epochs(_raw(spark, base_dir), pres)
 
 
 def extract_epochs(spark: SparkSession, base_dir: str) -> DataFrame:
