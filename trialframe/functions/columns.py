@@ -1,0 +1,61 @@
+"""Scalar column functions used across the jobs: name tokens, labels, sample indices, arrays."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _c(x) -> Column:
+    return F.col(x) if isinstance(x, str) else x
+
+
+def find_token(col, needle: str, sep: str = "_") -> Column:
+    """First ``sep``-separated token containing ``needle`` (case-sensitive), else null."""
+    return F.try_element_at(F.filter(F.split(_c(col), sep), lambda t: t.contains(needle)), F.lit(1))
+
+
+def token_starting(col, prefix: str, sep: str = "_") -> Column:
+    """First ``sep``-separated token starting with ``prefix``, else null."""
+    return F.try_element_at(F.filter(F.split(_c(col), sep), lambda t: t.startswith(prefix)), F.lit(1))
+
+
+def base_name(path_col) -> Column:
+    """File name of a path without folders and without its last extension."""
+    name = F.substring_index(_c(path_col), "/", -1)
+    return F.regexp_replace(name, r"\.[^.]*$", "")
+
+
+def tokens_slice(col, start: int, length: int, sep: str = "_") -> Column:
+    """Join ``length`` tokens from 1-based ``start`` (negative counts from the end) with ``sep``."""
+    return F.concat_ws(sep, F.slice(F.split(_c(col), sep), start, length))
+
+
+def to_sample_index(seconds, fs) -> Column:
+    """Nearest sample index of a time in seconds, halves rounded to even."""
+    return F.bround(_c(seconds) * _c(fs)).cast("long")
+
+
+def rescale(col, factor: float, digits: int | None = None) -> Column:
+    """Unit conversion by a factor, optionally rounded half-even to ``digits``."""
+    v = _c(col) * F.lit(factor)
+    return F.bround(v, digits) if digits is not None else v
+
+
+def crop(arr, start: int, stop: int) -> Column:
+    """Half-open, 0-based slice [start, stop) of an array column."""
+    return F.slice(_c(arr), start + 1, stop - start)
+
+
+def power_phase(re, im) -> tuple[Column, Column]:
+    """Squared magnitude and angle of a complex value given as real and imaginary parts."""
+    re, im = _c(re), _c(im)
+    return re * re + im * im, F.atan2(im, re)
+
+
+def array_power_phase(re_arr, im_arr) -> tuple[Column, Column]:
+    """Element-wise power and phase of arrays of real and imaginary parts."""
+    re_arr, im_arr = _c(re_arr), _c(im_arr)
+    power = F.zip_with(re_arr, im_arr, lambda a, b: a * a + b * b)
+    phase = F.zip_with(re_arr, im_arr, lambda a, b: F.atan2(b, a))
+    return power, phase

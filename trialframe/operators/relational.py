@@ -1,0 +1,118 @@
+"""Relational building blocks: projections, filters, reshaping, joins and set operations.
+
+Thin on purpose: each is one DataFrame expression that Catalyst can push down and prune.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def project(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
+            rename: dict[str, str] | None = None) -> DataFrame:
+    out = df.select(*keep) if keep else df
+    out = out.drop(*drop) if drop else out
+    return out.withColumnsRenamed(rename) if rename else out
+
+
+def tag_rows(df: DataFrame, col: str, value) -> DataFrame:
+    """Adds a constant column (for example the class of every row of a file)."""
+    return df.withColumn(col, F.lit(value))
+
+
+def filter_contains(df: DataFrame, col: str, include: list[str] = (), exclude: list[str] = ()) -> DataFrame:
+    """Rows whose ``col`` contains every ``include`` substring and none of ``exclude``."""
+    cond = F.lit(True)
+    for s in include:
+        cond = cond & F.col(col).contains(s)
+    for s in exclude:
+        cond = cond & ~F.col(col).contains(s)
+    return df.filter(cond)
+
+
+def complete_cases(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows with every listed column set, rows missing any); NaN counts as missing."""
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() | F.isnan(F.col(c).cast("double")) for c in cols])
+    return df.filter(~missing), df.filter(missing)
+
+
+def recode(df: DataFrame, col: str, rules: list[tuple[Column, object]], otherwise=None, out: str | None = None) -> DataFrame:
+    """Conditional update: the value of the first matching (condition, value) rule."""
+    expr = None
+    for cond, value in rules:
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    expr = expr.otherwise(F.lit(otherwise) if otherwise is not None else F.col(col))
+    return df.withColumn(out or col, expr)
+
+
+def cast_levels(df: DataFrame, col: str, levels: list | None = None, out: str | None = None) -> DataFrame:
+    """Integer level code of a categorical column, in the given order (or sorted distinct values)."""
+    if levels is None:
+        levels = [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
+    return df.withColumn(out or f"{col}_level", F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col)))
+
+
+def melt(df: DataFrame, ids: list[str], values: list[str], var: str = "variable", value: str = "value") -> DataFrame:
+    return df.unpivot(ids, values, var, value)
+
+
+def pivot_features(df: DataFrame, key: list[str], names: list[str], name_col: str = "feature",
+                   value_col: str = "value") -> DataFrame:
+    """Long (key, feature, value) rows to one row per key with one column per named feature."""
+    return df.groupBy(*key).pivot(name_col, names).agg(F.first(value_col))
+
+
+def explode_trials(df: DataFrame, key: list[str], arr: str, pos: str = "trial", out: str = "samples") -> DataFrame:
+    """One row per element of an array of arrays, keeping the key and the 0-based position."""
+    return df.select(*key, F.posexplode(arr).alias(pos, out))
+
+
+def join_features(dfs: list[DataFrame], on: list[str]) -> DataFrame:
+    """Inner equi-join of several tables on the same key; a key missing from any input disappears."""
+    return reduce(lambda a, b: a.join(b, on, "inner"), dfs)
+
+
+def merge_suffixed(a: DataFrame, b: DataFrame, on: list[str], suffixes=("_x", "_y")) -> DataFrame:
+    """Inner equi-join that renames clashing non-key columns with suffixes."""
+    clash = (set(a.columns) & set(b.columns)) - set(on)
+    a2 = a.withColumnsRenamed({c: c + suffixes[0] for c in clash})
+    b2 = b.withColumnsRenamed({c: c + suffixes[1] for c in clash})
+    return a2.join(b2, on, "inner")
+
+
+def union_all(dfs: list[DataFrame]) -> DataFrame:
+    """Append by position, keeping duplicates."""
+    return reduce(lambda a, b: a.union(b), dfs)
+
+
+def union_by_name(dfs: list[DataFrame]) -> DataFrame:
+    """Append by name; columns absent from an input are null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
+def key_mismatches(a: DataFrame, b: DataFrame, key: list[str], names=("a", "b")) -> DataFrame:
+    """Keys present on one side only, with the side that holds them."""
+    ka, kb = a.select(*key).distinct(), b.select(*key).distinct()
+    return (ka.join(kb, key, "left_anti").withColumn("only_in", F.lit(names[0]))
+            .unionByName(kb.join(ka, key, "left_anti").withColumn("only_in", F.lit(names[1]))))
+
+
+def top_n_per_group(df: DataFrame, by: list[str], order: list[Column], n: int = 1) -> DataFrame:
+    """Rows ranked within n of the top per group; ties are kept (rank, not row_number)."""
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") <= n).drop("_rank")
+
+
+def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows in an explicit order (a top-k, not a full sort)."""
+    return df.orderBy(*order).limit(n)
+
+
+def rank_by_score(df: DataFrame, score: str, name: str, k: int | None = None) -> DataFrame:
+    """Rows by descending score (ties by name) with their 1-based rank; the first ``k`` when given."""
+    w = Window.orderBy(F.desc(score), F.asc(name))
+    out = df.withColumn("rank", F.row_number().over(w).cast("int"))
+    return out.filter(F.col("rank") <= k) if k else out

@@ -1,0 +1,59 @@
+"""Long-form time-frequency operators: baseline normalisation, sliding phase clustering and band means.
+
+These are the composable forms of the fused per-trial feature computation in
+:mod:`trialframe.operators.wavelets`: they work on rows ``(key..., freq, offset, value)`` as
+produced by the Morlet transform, with windows partitioned by (key, frequency), so each
+window holds one coefficient series. They serve as cross-checks of the fused path and for
+inspecting intermediate power and phase.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def baseline_normalize(df: DataFrame, key: list[str], baseline: tuple[int, int], keep: tuple[int, int],
+                       value: str = "power", db: bool = False) -> DataFrame:
+    """Divide each (key, freq) series by its mean over ``baseline`` offsets; keep offsets in ``keep``.
+
+    With ``db`` the ratio is 10 log10(ratio). A zero baseline gives null.
+    """
+    w = Window.partitionBy(*key, "freq")
+    in_base = (F.col("offset") >= baseline[0]) & (F.col("offset") < baseline[1])
+    base = F.avg(F.when(in_base, F.col(value))).over(w)
+    ratio = F.try_divide(F.col(value), base)
+    out = df.withColumn("norm", 10 * F.log10(ratio) if db else ratio)
+    return out.filter((F.col("offset") >= keep[0]) & (F.col("offset") < keep[1]))
+
+
+def sliding_ispc(phases: DataFrame, key: list[str], size: int, starts: tuple[int, int]) -> DataFrame:
+    """|mean exp(i d)| over ``size`` samples starting at each offset in ``starts``, d = phase difference.
+
+    Input rows: key..., freq, offset, dphase. Forward frames as differences of running sums.
+    """
+    w = Window.partitionBy(*key, "freq").orderBy("offset")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    c = (phases.withColumn("_c", F.cos("dphase")).withColumn("_s", F.sin("dphase"))
+         .withColumn("_cc", F.sum("_c").over(run)).withColumn("_cs", F.sum("_s").over(run)))
+    ahead_c = F.lead("_cc", size - 1).over(w)
+    ahead_s = F.lead("_cs", size - 1).over(w)
+    sc = ahead_c - F.col("_cc") + F.col("_c")
+    ss = ahead_s - F.col("_cs") + F.col("_s")
+    out = c.withColumn("ispc", F.sqrt(sc * sc + ss * ss) / size)
+    return (out.filter((F.col("offset") >= starts[0]) & (F.col("offset") < starts[1]) & F.col("ispc").isNotNull())
+            .select(*key, "freq", "offset", "ispc"))
+
+
+def band_window_mean(df: DataFrame, key: list[str], bands: list[tuple[str, float, float]], value: str,
+                     start: int, split: int | None) -> DataFrame:
+    """Mean of ``value`` per band (lo <= freq < hi) and early/late period (offset - start < split).
+
+    Bands are a small literal table joined by range; one row per (key, band, period).
+    """
+    spark = df.sparkSession
+    b = spark.createDataFrame([(n, float(lo), float(hi)) for n, lo, hi in bands], "band string, lo double, hi double")
+    j = df.join(F.broadcast(b), (F.col("freq") >= F.col("lo")) & (F.col("freq") < F.col("hi")))
+    period = (F.lit("all") if split is None else
+              F.when(F.col("offset") - start < split, F.lit("e")).otherwise(F.lit("l")))
+    return j.groupBy(*key, "band", period.alias("period")).agg(F.avg(value).alias("mean"))
