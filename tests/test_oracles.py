@@ -32,6 +32,7 @@ CASES = [
     (recordings.load_cue_events, recordings.LOAD_CUE_EVENTS_SQL),
     (recordings.event_timing_audit, recordings.EVENT_TIMING_AUDIT_SQL),
     (recordings.upsert_trial_reviews, recordings.UPSERT_TRIAL_REVIEWS_SQL),
+    (recordings.recording_gap_report, recordings.RECORDING_GAP_REPORT_SQL),
 ]
 
 

@@ -141,3 +141,18 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, scratch_dir):
     start_metrics_stream(spark, sink, mdir, mck, available_now=True).awaitTermination(600)
     m = read_stream_metrics(spark, mdir).first()
     assert m["n"] == rows.count()
+
+
+def test_gap_runs_add_up_to_missing_positions(spark):
+    base = sf_dir("sf0.1")
+    gaps = recordings.recording_gap_report(spark, base).groupBy("recording_id", "channel").agg(
+        F.sum("gap_length").alias("g"))
+    q = recordings.recording_quality_report(spark, base).join(gaps, ["recording_id", "channel"], "left")
+    assert q.filter(F.coalesce(F.col("g"), F.lit(0)) != F.col("n_missing")).count() == 0
+
+
+def test_gap_runs_across_block_edges(spark):
+    rows = [(1, "PFC", i, 0.0) for i in list(range(0, 5)) + list(range(9, 20)) + list(range(26, 40))]
+    df = spark.createDataFrame(rows, "recording_id long, channel string, idx long, value double")
+    got = sorted((r["gap_start"], r["gap_length"]) for r in recordings.gap_runs(df, ["recording_id", "channel"], 8).collect())
+    assert got == [(5, 4), (20, 6)]

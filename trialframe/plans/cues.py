@@ -164,6 +164,12 @@ def cue_feature_welch_tests(spark: SparkSession, base_dir: str, a: str = "coke",
                       D.t_two_sided_p(F.col("t"), F.col("df")).alias("p"))
 
 
+def cue_feature_corr_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairwise-deletion correlation of the 66 features within each cue: which families move together."""
+    from trialframe.operators.aggregates import corr_matrix
+    return corr_matrix(feature_rows(spark, base_dir), FEATURES, by=["cue"])
+
+
 def cue_feature_pca(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation PCA of the 66 features over distinct complete rows: variance per component."""
     rows = complete_rows(feature_rows(spark, base_dir), FEATURES)

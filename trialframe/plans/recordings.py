@@ -9,7 +9,7 @@ windows, packing and per-trial feature work then run without further shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -72,6 +72,40 @@ FROM k GROUP BY recording_id, channel
 """
 
 
+def gap_runs(positions: DataFrame, keys: list[str], block: int = 1 << 16) -> DataFrame:
+    """Runs of missing positions between the first and last present idx: keys..., gap_start, gap_length.
+
+    Gaps inside an index block come from a window over that block only; gaps that straddle
+    blocks come from a window over the per-block (min, max) list. No window ever holds a
+    whole recording, however long it runs.
+    """
+    blk = (F.col("idx") / F.lit(block)).cast("long")
+    p = positions.select(*keys, "idx").withColumn("_blk", blk)
+    p = p.repartition(*keys, "_blk").dropDuplicates([*keys, "_blk", "idx"])
+    w = Window.partitionBy(*keys, "_blk").orderBy("idx")
+    inner = (p.withColumn("_prev", F.lag("idx").over(w))
+             .filter(F.col("idx") - F.col("_prev") > 1)
+             .select(*keys, (F.col("_prev") + 1).alias("gap_start"), (F.col("idx") - F.col("_prev") - 1).alias("gap_length")))
+    ends = p.groupBy(*keys, "_blk").agg(F.min("idx").alias("_lo"), F.max("idx").alias("_hi"))
+    wb = Window.partitionBy(*keys).orderBy("_blk")
+    across = (ends.withColumn("_prev", F.lag("_hi").over(wb))
+              .filter(F.col("_lo") - F.col("_prev") > 1)
+              .select(*keys, (F.col("_prev") + 1).alias("gap_start"), (F.col("_lo") - F.col("_prev") - 1).alias("gap_length")))
+    return inner.unionByName(across)
+
+
+def recording_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every run of sample positions that never arrived, per recording and channel."""
+    return gap_runs(_raw(spark, base_dir), ["recording_id", "channel"])
+
+
+RECORDING_GAP_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT recording_id, channel, idx FROM lfp_samples),
+l AS (SELECT recording_id, channel, idx, lag(idx) OVER (PARTITION BY recording_id, channel ORDER BY idx) AS prev FROM p)
+SELECT recording_id, channel, prev + 1 AS gap_start, idx - prev - 1 AS gap_length FROM l WHERE idx - prev > 1
+"""
+
+
 def _clean_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     s = G.sample_keys_status(_raw(spark, base_dir))
     return s.filter(~F.col("_disagree")).select("recording_id", "channel", "idx", "value")
