@@ -44,47 +44,54 @@ def binary_confusion(df: DataFrame, pred: str = "prediction", label: str = "labe
 def classification_report(df: DataFrame, pred: str, label: str) -> DataFrame:
     """Per class (one-vs-rest) sensitivity, specificity, predictive values, prevalence and detection
     rates; overall accuracy with an exact 95% binomial interval, no-information rate and kappa.
+
+    The rows are aggregated once, into the K x K confusion cells gathered on one row; every
+    statistic is then a higher-order function over those cells.
     """
     p, y = F.col(pred), F.col(label)
     d = df.filter(p.isNotNull() & y.isNotNull()).select(p.alias("_p"), y.alias("_y"))
-    classes = d.select(F.col("_y").alias("k")).distinct()
-    # Per class counts: a tiny (classes x 4) aggregate of the joined class list.
-    counts = (d.join(F.broadcast(classes), how="cross")
-              .groupBy("k")
-              .agg(F.count_if((F.col("_p") == F.col("k")) & (F.col("_y") == F.col("k"))).alias("tp"),
-                   F.count_if((F.col("_p") == F.col("k")) & (F.col("_y") != F.col("k"))).alias("fp"),
-                   F.count_if((F.col("_p") != F.col("k")) & (F.col("_y") != F.col("k"))).alias("tn"),
-                   F.count_if((F.col("_p") != F.col("k")) & (F.col("_y") == F.col("k"))).alias("fn")))
-    overall = d.agg(F.count(F.lit(1)).alias("N"), F.count_if(F.col("_p") == F.col("_y")).alias("correct"))
-    pshare = d.groupBy(F.col("_p").alias("k")).agg(F.count(F.lit(1)).alias("np"))
-    yshare = d.groupBy(F.col("_y").alias("k")).agg(F.count(F.lit(1)).alias("ny"))
-    pe_tab = (yshare.join(pshare, "k", "full_outer")
-              .agg(F.sum(F.coalesce(F.col("np"), F.lit(0)) * F.coalesce(F.col("ny"), F.lit(0))).alias("_pe_num"),
-                   F.max("ny").alias("_maxy")))
-    ov = overall.join(pe_tab, how="cross")
+    cells = (d.groupBy("_p", "_y").agg(F.count(F.lit(1)).alias("c"))
+             .agg(F.collect_list(F.struct("_p", "_y", "c")).alias("cells")))
+
+    def total(cond) -> Column:
+        return F.aggregate(F.filter("cells", cond), F.lit(0).cast("long"), lambda acc, x: acc + x["c"])
+
+    one = cells.select(
+        "cells", total(lambda x: F.lit(True)).alias("N"), total(lambda x: x["_p"] == x["_y"]).alias("correct"),
+        F.array_distinct(F.transform("cells", lambda x: x["_y"])).alias("_classes"),
+        F.array_distinct(F.transform("cells", lambda x: x["_p"])).alias("_preds"))
+    levels = F.array_distinct(F.concat("_classes", "_preds"))
+    pe_num = F.aggregate(levels, F.lit(0).cast("double"),
+                         lambda acc, k: acc + total(lambda x: x["_p"] == k).cast("double")
+                         * total(lambda x: x["_y"] == k).cast("double"))
+    max_y = F.array_max(F.transform("_classes", lambda k: total(lambda x: x["_y"] == k)))
     N = F.col("N").cast("double")
-    ov = ov.select(
-        F.col("N"), F.col("correct"),
-        (F.col("correct") / N).alias("accuracy"),
-        (F.col("_pe_num") / (N * N)).alias("_pe"),
-        (F.col("_maxy") / N).alias("nir"),
+    ov = one.select(
+        "cells", "N", "correct", "_classes", (F.col("correct") / N).alias("accuracy"),
+        (pe_num / (N * N)).alias("_pe"), (max_y / N).alias("nir"),
         (F.col("correct") + 0.0).alias("_a_lo"), (F.col("N") - F.col("correct") + 1.0).alias("_b_lo"),
         (F.col("correct") + 1.0).alias("_a_hi"), (F.col("N") - F.col("correct") + 0.0).alias("_b_hi"))
     ov = (ov.withColumn("acc_low", F.when(F.col("correct") == 0, F.lit(0.0)).otherwise(D.beta_quantile(0.025, "_a_lo", "_b_lo")))
           .withColumn("acc_high", F.when(F.col("correct") == F.col("N"), F.lit(1.0))
                       .otherwise(D.beta_quantile(0.975, "_a_hi", "_b_hi")))
           .withColumn("kappa", F.try_divide(F.col("accuracy") - F.col("_pe"), 1 - F.col("_pe"))))
+    per = ov.select("*", F.explode("_classes").alias("k"))
+    k = F.col("k")
+    per = per.select(
+        "*", total(lambda x: (x["_p"] == k) & (x["_y"] == k)).alias("tp"),
+        total(lambda x: (x["_p"] == k) & (x["_y"] != k)).alias("fp"),
+        total(lambda x: (x["_p"] != k) & (x["_y"] == k)).alias("fn"),
+        total(lambda x: (x["_p"] != k) & (x["_y"] != k)).alias("tn"))
     tp, fp, tn, fn = (F.col(c).cast("double") for c in ("tp", "fp", "tn", "fn"))
     sens = F.try_divide(tp, tp + fn)
     spec = F.try_divide(tn, tn + fp)
-    return (counts.join(ov, how="cross")
-            .select(F.col("k").alias(label),
-                    sens.alias("sensitivity"), spec.alias("specificity"),
-                    F.try_divide(tp, tp + fp).alias("ppv"), F.try_divide(tn, tn + fn).alias("npv"),
-                    ((tp + fn) / F.col("N")).alias("prevalence"), (tp / F.col("N")).alias("detection_rate"),
-                    ((tp + fp) / F.col("N")).alias("detection_prevalence"),
-                    ((sens + spec) / 2).alias("balanced_accuracy"),
-                    "accuracy", "acc_low", "acc_high", "nir", "kappa"))
+    return per.select(k.alias(label),
+                      sens.alias("sensitivity"), spec.alias("specificity"),
+                      F.try_divide(tp, tp + fp).alias("ppv"), F.try_divide(tn, tn + fn).alias("npv"),
+                      ((tp + fn) / N).alias("prevalence"), (tp / N).alias("detection_rate"),
+                      ((tp + fp) / N).alias("detection_prevalence"),
+                      ((sens + spec) / 2).alias("balanced_accuracy"),
+                      "accuracy", "acc_low", "acc_high", "nir", "kappa")
 
 
 def roc_curve(df: DataFrame, score: str, label: str, positive, by: list[str] | None = None) -> DataFrame:
