@@ -391,10 +391,11 @@ def ols_summary(df: DataFrame, y: str, x: str) -> DataFrame:
     b = F.try_divide(F.col("sxy"), F.col("sxx"))
     fit = fit.withColumn("slope", b).withColumn("intercept", F.col("my") - F.col("slope") * F.col("mx"))
     resid = F.col(y) - (F.col("intercept") + F.col("slope") * F.col(x))
-    q = (d.join(F.broadcast(fit.select("intercept", "slope")), how="cross")
-         .agg(F.percentile(resid, F.array(*[F.lit(p) for p in (0.0, 0.25, 0.5, 0.75, 1.0)])).alias("_q"),
-              F.sum(resid * resid).alias("rss")))
-    out = fit.join(q, how="cross")
+    # The fitted line is a single row, so broadcasting it is bounded.
+    r = d.crossJoin(F.broadcast(fit.select("intercept", "slope"))).select(resid.alias("_resid"))
+    q = S.exact_quantiles(r, "_resid", (0.0, 0.25, 0.5, 0.75, 1.0)).select("_q")
+    rss = r.agg(F.sum(F.col("_resid") * F.col("_resid")).alias("rss"))
+    out = fit.crossJoin(q).crossJoin(rss)
     dof = F.col("n") - 2
     sigma2 = F.when(dof > 0, F.col("rss") / dof)
     se_slope = F.sqrt(sigma2 / F.col("sxx"))

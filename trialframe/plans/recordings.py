@@ -112,10 +112,13 @@ def _clean_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def channel_median_by_recording(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact median of the non-null values per recording and channel (value-count maps merge map-side)."""
+    """Exact median of the non-null values per recording and channel, ranked only near the middle."""
+    from trialframe.operators.summaries import exact_quantiles
     s = _clean_positions(spark, base_dir)
-    return s.groupBy("recording_id", "channel").agg(F.count("value").cast("bigint").alias("n"),
-                                                    F.median("value").alias("median_value"))
+    keys = s.groupBy("recording_id", "channel").agg(F.count("value").cast("bigint").alias("n"))
+    med = exact_quantiles(s, "value", [0.5], ["recording_id", "channel"]).select(
+        "recording_id", "channel", F.col("_q")[0].alias("median_value"))
+    return keys.join(med, ["recording_id", "channel"], "left").select("recording_id", "channel", "n", "median_value")
 
 
 CHANNEL_MEDIAN_BY_RECORDING_SQL = """
