@@ -237,3 +237,20 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
         assert list(out[g]["_q"]) == pytest.approx(list(np.quantile(xs, probs)), rel=1e-12)
     one = S.exact_quantiles(df.filter("g = 'a'"), "x", [0.5], accuracy=accuracy).first()
     assert one["_q"][0] == pytest.approx(float(np.median([v for k, v in vals if k == "a" and not np.isnan(v)])))
+
+
+def test_running_sums_match_window(spark):
+    from trialframe.operators.ordering import running_sums
+    rng = np.random.default_rng(8)
+    rows = [(g, float(v), int(c)) for g in ("a", "b", "c") for v, c in zip(rng.permutation(300), rng.integers(1, 9, 300))]
+    df = spark.createDataFrame(rows, "g string, v double, c long")
+    for desc in (False, True):
+        got = {(r["g"], r["v"]): (r["cum_c"], r["total_c"]) for r in running_sums(df, ["g"], "v", ["c"], desc, ranges=7).collect()}
+        for g in ("a", "b", "c"):
+            part = sorted([(v, c) for gg, v, c in rows if gg == g], reverse=desc)
+            acc, tot = 0, sum(c for _, c in part)
+            for v, c in part:
+                acc += c
+                assert got[(g, v)] == (acc, tot)
+    flat = running_sums(df.filter("g = 'a'").drop("g"), [], "v", ["c"], ranges=5).orderBy("v").collect()
+    assert flat[-1]["cum_c"] == flat[-1]["total_c"] == sum(c for g, _, c in rows if g == "a")

@@ -97,22 +97,18 @@ def classification_report(df: DataFrame, pred: str, label: str) -> DataFrame:
 def roc_curve(df: DataFrame, score: str, label: str, positive, by: list[str] | None = None) -> DataFrame:
     """ROC points per distinct score (ties form one step), plus a first (null, 0, 0) point.
 
-    tpr(s) = share of positives scoring >= s; fpr(s) likewise for negatives. Running sums
-    run over the per-score counts in descending score order.
+    tpr(s) = share of positives scoring >= s; fpr(s) likewise for negatives. Rows are counted
+    per distinct score first; the running sums in descending score order are range-partitioned.
     """
+    from trialframe.operators.ordering import running_sums
     by = list(by or [])
     d = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
     is_pos = (F.col(label) == positive).cast("long")
     per = d.groupBy(*by, F.col(score).alias("threshold")).agg(F.sum(is_pos).alias("_p"),
                                                               F.sum(1 - is_pos).alias("_n"))
-    w = (Window.partitionBy(*by).orderBy(F.desc("threshold"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow)) if by else \
-        Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wall = Window.partitionBy(*by) if by else Window.partitionBy()
-    cur = (per.withColumn("_cp", F.sum("_p").over(w)).withColumn("_cn", F.sum("_n").over(w))
-           .withColumn("_P", F.sum("_p").over(wall)).withColumn("_N", F.sum("_n").over(wall)))
-    pts = cur.select(*by, "threshold", F.try_divide(F.col("_cp"), F.col("_P").cast("double")).alias("tpr"),
-                     F.try_divide(F.col("_cn"), F.col("_N").cast("double")).alias("fpr"))
+    cur = running_sums(per, by, "threshold", ["_p", "_n"], descending=True)
+    pts = cur.select(*by, "threshold", F.try_divide(F.col("cum__p"), F.col("total__p").cast("double")).alias("tpr"),
+                     F.try_divide(F.col("cum__n"), F.col("total__n").cast("double")).alias("fpr"))
     keys = d.select(*by).distinct() if by else d.sparkSession.range(1).select()
     start = keys.select(*by, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("tpr"),
                         F.lit(0.0).alias("fpr"))
@@ -123,16 +119,18 @@ def roc_auc(df: DataFrame, score: str, label: str, positive, by: list[str] | Non
     """Trapezoidal area under the ROC curve (ties as one step): by..., n_pos, n_neg, auc.
 
     Equals P(score_pos > score_neg) + P(tie) / 2; computed from per-score counts as
-    sum(p_s * (negatives below s + n_s / 2)) / (P * N).
+    sum(p_s * (negatives below s + n_s / 2)) / (P * N), with range-partitioned running sums.
     """
+    from trialframe.operators.ordering import running_sums
     by = list(by or [])
     d = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
     is_pos = (F.col(label) == positive).cast("long")
     per = d.groupBy(*by, F.col(score).alias("_s")).agg(F.sum(is_pos).alias("_p"), F.sum(1 - is_pos).alias("_n"))
-    w = (Window.partitionBy(*by).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1))
-    per = per.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    per = running_sums(per, by, "_s", ["_n"]).withColumn("_below", F.col("cum__n") - F.col("_n"))
     agg = per.groupBy(*by).agg(F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"),
                                F.sum(F.col("_p") * (F.col("_below") + F.col("_n") / 2.0)).alias("_u"))
+    if not by:
+        agg = d.sparkSession.range(1).select().join(agg, how="left")
     auc = F.try_divide(F.col("_u"), (F.col("n_pos") * F.col("n_neg")).cast("double"))
     return agg.select(*by, F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
                       F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
