@@ -156,3 +156,12 @@ def test_gap_runs_across_block_edges(spark):
     df = spark.createDataFrame(rows, "recording_id long, channel string, idx long, value double")
     got = sorted((r["gap_start"], r["gap_length"]) for r in recordings.gap_runs(df, ["recording_id", "channel"], 8).collect())
     assert got == [(5, 4), (20, 6)]
+
+
+def test_no_complete_feature_rows_gives_empty_typed_results(spark):
+    base = sf_dir("odd")  # every row of this copy misses at least one feature
+    assert cues.train_cue_classifier(spark, base).count() == 0
+    assert cues.cue_feature_pca(spark, base).columns == ["component", "eigenvalue", "sd", "share", "cum_share"]
+    assert cues.cue_feature_pca(spark, base).count() == 0
+    assert cues.cue_logistic_coefficients(spark, base).count() == 0
+    assert recordings.build_epoch_store(spark, base).columns[-1] == "samples"

@@ -36,7 +36,7 @@ class CorrelationPCA:
         share = lam / p
         cum = np.cumsum(share)
         rows = [(k + 1, float(lam[k]), float(np.sqrt(max(lam[k], 0.0))), float(share[k]), float(cum[k]))
-                for k in range(p)]
+                for k in range(len(lam))]
         schema = StructType([StructField("component", IntegerType()), StructField("eigenvalue", DoubleType()),
                              StructField("sd", DoubleType()), StructField("share", DoubleType()),
                              StructField("cum_share", DoubleType())])
@@ -44,7 +44,7 @@ class CorrelationPCA:
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         rows = [(c, k + 1, float(self.vectors[i, k])) for i, c in enumerate(self.columns)
-                for k in range(len(self.columns))]
+                for k in range(len(self.eigenvalues))]
         schema = StructType([StructField("variable", StringType()), StructField("component", IntegerType()),
                              StructField("loading", DoubleType())])
         return spark.createDataFrame(rows, schema)
@@ -57,6 +57,9 @@ class CorrelationPCA:
         """Projection of standardised (population sd) rows on the first ``k`` components."""
         out = []
         for j in range(k):
+            if j >= len(self.eigenvalues):
+                out.append(F.lit(None).cast("double").alias(f"{prefix}{j + 1}"))
+                continue
             terms = None
             for i, c in enumerate(self.columns):
                 coef = float(self.vectors[i, j] / self.sd_pop[i]) if self.sd_pop[i] > 0 else 0.0
@@ -67,14 +70,20 @@ class CorrelationPCA:
 
 
 def fit_correlation_pca(df: DataFrame, cols: list[str], sign_col: str | None = None) -> CorrelationPCA:
-    """Fit on complete rows of ``df``. Eigenvectors are signed so the ``sign_col`` entry is >= 0."""
+    """Fit on complete rows of ``df``. Eigenvectors are signed so the ``sign_col`` entry is >= 0.
+
+    With fewer than two rows there is no correlation matrix: the model has no components and
+    every table it produces is empty.
+    """
     d = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    vec = VectorAssembler(inputCols=cols, outputCol="_features", handleInvalid="skip").transform(d)
-    corr = np.array(Correlation.corr(vec, "_features", "pearson").head()[0].toArray())
     stats = d.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)]).head()
-    means = np.array([stats[f"m{i}"] for i in range(len(cols))], dtype=float)
-    sds = np.array([stats[f"s{i}"] for i in range(len(cols))], dtype=float)
+    means = np.array([stats[f"m{i}"] or 0.0 for i in range(len(cols))], dtype=float)
+    sds = np.array([stats[f"s{i}"] or 0.0 for i in range(len(cols))], dtype=float)
+    if stats["_n"] < 2:
+        return CorrelationPCA(cols, np.zeros(0), np.zeros((len(cols), 0)), means, sds, int(stats["_n"]))
+    vec = VectorAssembler(inputCols=cols, outputCol="_features", handleInvalid="skip").transform(d)
+    corr = np.array(Correlation.corr(vec, "_features", "pearson").head()[0].toArray())
     lam, vecs = np.linalg.eigh(corr)
     order = np.argsort(lam)[::-1]
     lam, vecs = lam[order], vecs[:, order]
@@ -94,6 +103,8 @@ def cos2_table(spark: SparkSession, model: CorrelationPCA, axes=(1, 2)) -> DataF
     for a in axes:
         fields.append(StructField(f"cos2_{a}", DoubleType()))
     fields.append(StructField("cos2_" + "".join(str(a) for a in axes), DoubleType()))
+    if len(model.eigenvalues) < max(axes):
+        return spark.createDataFrame([], StructType(fields))
     for i, v in enumerate(model.columns):
         coords = [float(c[i, a - 1]) for a in axes]
         cos2 = [x * x for x in coords]
@@ -109,6 +120,8 @@ def contrib_table(spark: SparkSession, model: CorrelationPCA, axes=(1, 2)) -> Da
     fields.append(StructField("contrib_" + "".join(str(a) for a in axes), DoubleType()))
     rows = []
     idx = [a - 1 for a in axes]
+    if len(lam) < max(axes):
+        return spark.createDataFrame([], StructType(fields))
     for i, v in enumerate(model.columns):
         per = [float(100 * c2[i, a] / lam[a]) for a in idx]
         joint = float(100 * c2[i, idx].sum() / lam[idx].sum())

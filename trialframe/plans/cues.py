@@ -51,6 +51,13 @@ def class_order(df: DataFrame, col: str = "cue") -> list[str]:
     return [r[col] for r in C.label_order(df, col).orderBy("label").select(col).collect()]
 
 
+class NoTrainingRows(ValueError):
+    """Raised when quarantining incomplete rows leaves nothing to fit."""
+
+
+SCORED_SCHEMA = "trial_n string, cue string, label double, prediction double, probability double"
+
+
 @dataclass
 class CueModelRun:
     model: PipelineModel
@@ -74,6 +81,8 @@ def train_cue_model(features: DataFrame, out_dir: str, seed: int = SEED, split_k
     clean, quarantine = split_clean(features)
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     classes = class_order(clean)
+    if not classes:
+        raise NoTrainingRows("no feature row is complete: every row misses a feature, nothing to fit")
     key = split_key or ["trial_n", "cue", *FEATURES]
     split = C.seeded_split(clean, key, seed, train_share)
     train = split.filter(F.col("split") == "train").drop("split")
@@ -87,20 +96,30 @@ def train_cue_model(features: DataFrame, out_dir: str, seed: int = SEED, split_k
 
 def train_cue_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out test rows scored by the logistic cue model trained on a seeded 70% of clean rows."""
-    run = train_cue_model(feature_rows(spark, base_dir), run_folder(spark, "cue_model"))
+    try:
+        run = train_cue_model(feature_rows(spark, base_dir), run_folder(spark, "cue_model"))
+    except NoTrainingRows:
+        return spark.createDataFrame([], SCORED_SCHEMA)
     return C.score(run.model, run.test, ["trial_n", "cue"])
 
 
 def train_cue_classifier_by_animal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Same classifier with animals, not rows, split 70/30, so no animal is on both sides."""
     rows = feature_rows(spark, base_dir).withColumn("animal", animal_of())
-    run = train_cue_model(rows, run_folder(spark, "cue_model_by_animal"), split_key=["animal"])
+    try:
+        run = train_cue_model(rows, run_folder(spark, "cue_model_by_animal"), split_key=["animal"])
+    except NoTrainingRows:
+        return spark.createDataFrame([], "trial_n string, animal string, " + SCORED_SCHEMA.split(", ", 1)[1])
     return C.score(run.model, run.test, ["trial_n", "animal", "cue"])
 
 
 def evaluate_cue_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts, accuracy and hard-label AUC on the training and test splits."""
-    run = train_cue_model(feature_rows(spark, base_dir), run_folder(spark, "cue_model"))
+    try:
+        run = train_cue_model(feature_rows(spark, base_dir), run_folder(spark, "cue_model"))
+    except NoTrainingRows:
+        empty = spark.createDataFrame([], "split string, prediction double, label double")
+        return M.binary_confusion(empty, "prediction", "label", 1.0, by=["split"])
     scored = (C.score(run.model, run.train, []).withColumn("split", F.lit("train"))
               .unionByName(C.score(run.model, run.test, []).withColumn("split", F.lit("test"))))
     return M.binary_confusion(scored, "prediction", "label", 1.0, by=["split"])
@@ -132,7 +151,10 @@ def cue_logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unpenalised maximum-likelihood logistic coefficients on all clean rows."""
     clean, _ = split_clean(feature_rows(spark, base_dir))
     clean = clean.filter(F.col("cue").isNotNull())
-    model = C.logistic_pipeline(FEATURES, class_order(clean), max_iter=1000, tol=1e-10).fit(clean)
+    classes = class_order(clean)
+    if not classes:
+        return spark.createDataFrame([], "term string, coefficient double")
+    model = C.logistic_pipeline(FEATURES, classes, max_iter=1000, tol=1e-10).fit(clean)
     return C.logistic_coefficients(model, FEATURES, spark)
 
 

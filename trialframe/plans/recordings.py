@@ -374,9 +374,14 @@ def write_epoch_store(store: DataFrame, path: str) -> None:
     store.write.mode("overwrite").partitionBy("treatment", "cue", "channel").parquet(path)
 
 
+STORE_SCHEMA = ("recording_id bigint, event string, trial int, trial_n string, animal string, "
+                "samples array<double>, treatment string, cue string, channel string")
+
+
 def read_epoch_store(spark: SparkSession, path: str) -> DataFrame:
+    """An epoch store, also when no trial was kept (the schema is declared, not inferred)."""
     cols = ["recording_id", "cue", "event", "channel", "trial", "trial_n", "animal", "treatment", "samples"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*cols)
 
 
 def build_epoch_store(spark: SparkSession, base_dir: str) -> DataFrame:
