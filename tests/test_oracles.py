@@ -33,6 +33,17 @@ CASES = [
     (recordings.event_timing_audit, recordings.EVENT_TIMING_AUDIT_SQL),
     (recordings.upsert_trial_reviews, recordings.UPSERT_TRIAL_REVIEWS_SQL),
     (recordings.recording_gap_report, recordings.RECORDING_GAP_REPORT_SQL),
+    (recordings.extract_epochs, recordings.EXTRACT_EPOCHS_SQL),
+    (recordings.sliding_rms, recordings.SLIDING_RMS_SQL),
+    (recordings.flag_artifacts, recordings.FLAG_ARTIFACTS_SQL),
+    (recordings.epoch_rms, recordings.EPOCH_RMS_SQL),
+    (recordings.reject_artifact_trials, recordings.REJECT_ARTIFACT_TRIALS_SQL),
+    (recordings.rejection_report, recordings.REJECTION_REPORT_SQL),
+    (recordings.recording_catalog, recordings.RECORDING_CATALOG_SQL),
+    (recordings.apply_trial_reviews, recordings.APPLY_TRIAL_REVIEWS_SQL),
+    (recordings.review_key_mismatches, recordings.REVIEW_KEY_MISMATCHES_SQL),
+    (recordings.trial_counts_by_condition, recordings.TRIAL_COUNTS_BY_CONDITION_SQL),
+    (cohort.visit_group_ellipse, cohort.VISIT_GROUP_ELLIPSE_SQL),
 ]
 
 

@@ -346,6 +346,20 @@ def visit_group_ellipse(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.group_ellipse(visits(spark, base_dir), "age", "nwbv", "cdr", names=("age", "nwbv"))
 
 
+VISIT_GROUP_ELLIPSE_SQL = """
+WITH v AS (SELECT DISTINCT * FROM visits),
+g AS (SELECT cdr, count(*) AS n, avg(age) AS mean_age, avg(nwbv) AS mean_nwbv, var_samp(age) AS a,
+             var_samp(nwbv) AS c, covar_samp(age, nwbv) AS b FROM v GROUP BY cdr),
+h AS (SELECT *, sqrt(((a - c) / 2) * ((a - c) / 2) + b * b) AS half FROM g)
+SELECT cdr, n::BIGINT AS n, mean_age, mean_nwbv,
+       CASE WHEN n >= 2 THEN a END AS var_age, CASE WHEN n >= 2 THEN c END AS var_nwbv, CASE WHEN n >= 2 THEN b END AS cov,
+       CASE WHEN n >= 2 THEN sqrt(greatest((a + c) / 2 + half, 0)) END AS major_sd,
+       CASE WHEN n >= 2 THEN sqrt(greatest((a + c) / 2 - half, 0)) END AS minor_sd,
+       CASE WHEN n >= 2 AND half > 0 THEN 0.5 * atan2(2 * b, a - c) END AS angle
+FROM h
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Tests
 

@@ -514,3 +514,96 @@ def lfp_trial_features(spark: SparkSession, base_dir: str, spec: FeatureSpec = D
     written = spark.read.parquet(f"{out}/table")
     write_feature_files(written, f"{out}/files", spec)
     return written
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL for the epoch chain (DuckDB, over the raw tables)
+
+_PRES_CTE = """
+pe AS (SELECT recording_id, lower(trim(cue)) AS cue, event, seq, ts_s FROM cue_events
+       WHERE lower(trim(cue)) IN ('coke', 'saline')),
+pg AS (SELECT recording_id, cue, event, min(seq) AS first_seq, arg_max(ts_s, seq) AS ts_s FROM pe GROUP BY ALL),
+pres AS (SELECT pg.recording_id, pg.cue, pg.event, pg.first_seq,
+                CAST(round_even(pg.ts_s * r.fs_hz, 0) AS BIGINT) AS center_idx
+         FROM pg LEFT JOIN recordings r USING (recording_id)),
+pos AS (SELECT recording_id, idx, max(value) FILTER (WHERE channel = 'PFC') AS pfc,
+               max(value) FILTER (WHERE channel = 'HPC') AS hpc, max(value) FILTER (WHERE channel = 'REF') AS ref
+        FROM lfp_samples GROUP BY recording_id, idx),
+win AS (SELECT recording_id, cue, event, center_idx - 2000 AS start FROM pres WHERE center_idx IS NOT NULL),
+wj AS (SELECT win.*, pos.idx, pos.pfc, pos.hpc, pos.ref FROM win JOIN pos
+       ON pos.recording_id = win.recording_id AND pos.idx >= win.start AND pos.idx < win.start + 4000),
+fullp AS (SELECT recording_id, cue, event FROM wj WHERE pfc IS NOT NULL AND hpc IS NOT NULL AND ref IS NOT NULL
+          GROUP BY ALL HAVING count(*) = 4000),
+ep AS (SELECT wj.recording_id, wj.cue, wj.event, ch.channel, CAST(wj.idx - wj.start AS INTEGER) AS "offset", wj.idx,
+              CASE ch.channel WHEN 'PFC' THEN wj.pfc - wj.ref ELSE wj.hpc - wj.ref END AS value
+       FROM wj JOIN fullp USING (recording_id, cue, event) CROSS JOIN (VALUES ('PFC'), ('HPC')) ch(channel)),
+rms AS (SELECT recording_id, cue, event, channel, "offset",
+               sqrt(avg(value * value) OVER (PARTITION BY recording_id, cue, event, channel ORDER BY "offset"
+                                             ROWS BETWEEN CURRENT ROW AND 499 FOLLOWING)) AS rms FROM ep),
+med AS (SELECT recording_id, cue, event, channel, median(rms) AS median_rms FROM rms GROUP BY ALL),
+flags AS (SELECT m.recording_id, m.cue, m.event, m.channel, m.median_rms, 1.8 * m.median_rms AS threshold,
+                 count(*) FILTER (WHERE r.rms > 1.8 * m.median_rms)::BIGINT AS n_flagged,
+                 min(r."offset") FILTER (WHERE r.rms > 1.8 * m.median_rms) AS first_flagged,
+                 max(r."offset") FILTER (WHERE r.rms > 1.8 * m.median_rms) AS last_flagged
+          FROM med m JOIN rms r USING (recording_id, cue, event, channel) GROUP BY ALL),
+status AS (SELECT p.recording_id, p.cue, p.event, p.center_idx,
+                  CASE WHEN f.recording_id IS NULL THEN 'short'
+                       WHEN (SELECT max(n_flagged) FROM flags g WHERE g.recording_id = p.recording_id AND g.cue = p.cue
+                             AND g.event = p.event) > 0 THEN 'artifact' ELSE 'kept' END AS status
+           FROM pres p LEFT JOIN fullp f USING (recording_id, cue, event) WHERE p.center_idx IS NOT NULL),
+toks AS (SELECT recording_id, string_split(session_name, '_') AS t FROM recordings),
+cat AS (SELECT toks.recording_id, list_filter(t, lambda x: contains(x, 'rat'))[1] AS animal,
+               list_filter(t, lambda x: starts_with(x, 'Ephys'))[1] AS ephys, a.treatment
+        FROM toks LEFT JOIN animals a ON a.animal = list_filter(t, lambda x: contains(x, 'rat'))[1]),
+kept AS (SELECT s.recording_id, s.cue, s.event,
+                (row_number() OVER (PARTITION BY s.recording_id, s.cue ORDER BY p.first_seq, s.recording_id, s.cue, s.event) - 1)::INTEGER AS trial
+         FROM status s JOIN pres p USING (recording_id, cue, event) WHERE s.status = 'kept'),
+store AS (SELECT k.*, c.ephys || '_' || c.animal || '_trial' || k.trial AS trial_n, c.animal, c.treatment
+          FROM kept k JOIN cat c USING (recording_id)),
+rv AS (SELECT DISTINCT recording_id, cue, event, channel, keep, reviewer, reviewed_at FROM trial_reviews),
+dec AS (SELECT recording_id, cue, event, channel, arg_max(keep, reviewed_at) AS keep FROM rv GROUP BY ALL),
+acc AS (SELECT s.* FROM store s WHERE (SELECT count(*) FROM dec d WHERE d.recording_id = s.recording_id
+          AND d.cue = s.cue AND d.event = s.event AND d.channel IN ('PFC', 'HPC') AND d.keep) = 2)
+"""
+
+EXTRACT_EPOCHS_SQL = "WITH " + _PRES_CTE + "SELECT * FROM ep"
+SLIDING_RMS_SQL = "WITH " + _PRES_CTE + "SELECT * FROM rms"
+FLAG_ARTIFACTS_SQL = "WITH " + _PRES_CTE + "SELECT * FROM flags"
+EPOCH_RMS_SQL = "WITH " + _PRES_CTE + """
+SELECT recording_id, cue, event, channel, sqrt(avg(value * value)) AS rms, median(value) AS median_value
+FROM ep GROUP BY ALL
+"""
+REJECT_ARTIFACT_TRIALS_SQL = "WITH " + _PRES_CTE + "SELECT * FROM status"
+REJECTION_REPORT_SQL = "WITH " + _PRES_CTE + """
+SELECT p.recording_id, p.cue, count(*)::BIGINT AS n_presentations,
+       count(*) FILTER (WHERE p.center_idx IS NULL)::BIGINT AS n_untimed,
+       count(*) FILTER (WHERE s.status = 'short')::BIGINT AS n_short,
+       count(*) FILTER (WHERE s.status = 'artifact')::BIGINT AS n_artifact,
+       count(*) FILTER (WHERE s.status = 'kept')::BIGINT AS n_kept
+FROM pres p LEFT JOIN status s USING (recording_id, cue, event) GROUP BY ALL
+"""
+RECORDING_CATALOG_SQL = """
+WITH toks AS (SELECT *, string_split(session_name, '_') AS t FROM recordings)
+SELECT recording_id, session_name, list_filter(t, lambda x: contains(x, 'rat'))[1] AS animal,
+       CASE WHEN regexp_matches(t[1], '^CUE[0-9]+$') THEN CAST(substr(t[1], 4) AS INTEGER) END AS cue_day,
+       a.treatment, started_at, fs_hz
+FROM toks LEFT JOIN animals a ON a.animal = list_filter(t, lambda x: contains(x, 'rat'))[1]
+"""
+APPLY_TRIAL_REVIEWS_SQL = "WITH " + _PRES_CTE + "SELECT recording_id, cue, event, trial, trial_n, treatment FROM acc"
+REVIEW_KEY_MISMATCHES_SQL = "WITH " + _PRES_CTE + """,
+dec_all AS (SELECT recording_id, cue, event, channel, arg_max(keep, reviewed_at) AS keep FROM rv GROUP BY ALL)
+SELECT s.recording_id, s.cue, s.event, ch.channel, 'no_decision' AS problem
+FROM store s CROSS JOIN (VALUES ('PFC'), ('HPC')) ch(channel)
+WHERE NOT EXISTS (SELECT 1 FROM dec_all d WHERE d.recording_id = s.recording_id AND d.cue = s.cue AND d.event = s.event
+                  AND d.channel = ch.channel AND d.keep IS NOT NULL)
+UNION ALL
+SELECT d.recording_id, d.cue, d.event, d.channel, 'no_trial' AS problem FROM dec_all d
+WHERE NOT EXISTS (SELECT 1 FROM store s WHERE s.recording_id = d.recording_id AND s.cue = d.cue AND s.event = d.event)
+"""
+TRIAL_COUNTS_BY_CONDITION_SQL = "WITH " + _PRES_CTE + """
+SELECT g.treatment, g.cue,
+       (SELECT count(*) FROM store s WHERE s.treatment = g.treatment AND s.cue = g.cue)::BIGINT AS n_kept,
+       (SELECT count(*) FROM acc a WHERE a.treatment = g.treatment AND a.cue = g.cue)::BIGINT AS n_accepted
+FROM (SELECT DISTINCT treatment FROM animals) t(treatment) CROSS JOIN (VALUES ('coke'), ('saline')) c(cue)
+     CROSS JOIN LATERAL (SELECT t.treatment AS treatment, c.cue AS cue) g
+"""
