@@ -83,6 +83,33 @@ def merge_suffixed(a: DataFrame, b: DataFrame, on: list[str], suffixes=("_x", "_
     return a2.join(b2, on, "inner")
 
 
+def condition_grid(*dims: DataFrame) -> DataFrame:
+    """Every combination of the distinct values of small dimension tables (to left-join counts onto).
+
+    Each dimension is reduced to one array of its distinct rows; the arrays sit on a single
+    row and are exploded one after another, so no table is joined with another.
+    """
+    arrays = [d.distinct().agg(F.collect_list(F.struct(*d.columns)).alias(f"_v{i}")) for i, d in enumerate(dims)]
+    one = reduce(lambda a, b: a.join(b), arrays)  # single-row aggregates side by side
+    done: list[str] = []
+    for i, d in enumerate(dims):
+        rest = [f"_v{j}" for j in range(i + 1, len(dims))]
+        one = one.select(*done, F.explode(f"_v{i}").alias("_e"), *rest).select(*done, "_e.*", *rest)
+        done += d.columns
+    return one
+
+
+def cumulative_share(df: DataFrame, by: list[str], order: str, col: str) -> DataFrame:
+    """Adds ``share`` (value / group total) and ``cum_share`` (running share in ``order``).
+
+    Meant for short per-group lists (components, classes); the window holds one group.
+    """
+    w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(col).over(Window.partitionBy(*by))
+    return (df.withColumn("share", F.col(col) / total)
+            .withColumn("cum_share", F.sum(F.col(col)).over(w) / total))
+
+
 def union_all(dfs: list[DataFrame]) -> DataFrame:
     """Append by position, keeping duplicates."""
     return reduce(lambda a, b: a.union(b), dfs)

@@ -198,7 +198,7 @@ def cdr_forest_oob_error(spark: SparkSession, base_dir: str, trees: int = FOREST
                       *[F.col(c).cast("double").alias(c) for c in PREDICTORS],
                       *[FR.bag_weight(SEED, t, "subject_id").alias(w) for t, w in enumerate(wcols)])
     schema = "trees int, cls int, n_classified long, n_wrong long"
-    per = (data.mapInPandas(FR.oob_batches(fitted, PREDICTORS, "subject_id", "label", SEED, len(levels)), schema)
+    per = (data.mapInPandas(FR.oob_batches(fitted, PREDICTORS, "label", len(levels)), schema)
            .groupBy("trees", "cls").agg(F.sum("n_classified").alias("nc"), F.sum("n_wrong").alias("nw")))
     names = {0.0: "err_0", 0.5: "err_05", 1.0: "err_1", 2.0: "err_2"}
     aggs = [F.try_divide(F.sum("nw"), F.sum("nc").cast("double")).alias("oob_error")]

@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from trialframe.bands import DEFAULT, FeatureSpec
 from trialframe.operators import signal as G
+from trialframe.operators.aggregates import corr_expr
 from trialframe.operators import wavelets as WV
 from trialframe.session import run_folder
 from trialframe.sources.files import write_csv
@@ -143,12 +144,9 @@ def channel_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
           & F.col("has_pfc") & F.col("has_hpc") & F.col("has_ref"))
     a = a.filter(ok).select("recording_id", "pfc", "hpc", (F.col("pfc") - F.col("ref")).alias("pr"),
                             (F.col("hpc") - F.col("ref")).alias("hr"))
-
-    def corr(x, y):
-        return F.try_divide(F.regr_sxy(F.col(y), F.col(x)), F.sqrt(F.regr_sxx(F.col(y), F.col(x))
-                                                                   * F.regr_syy(F.col(y), F.col(x))))
     g = a.groupBy("recording_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_pairs"),
-                                      corr("pfc", "hpc").alias("corr_raw"), corr("pr", "hr").alias("corr_referenced"))
+                                      corr_expr("pfc", "hpc")[1].alias("corr_raw"),
+                                      corr_expr("pr", "hr")[1].alias("corr_referenced"))
     return g.select("recording_id", "n_pairs",
                     F.when(F.col("n_pairs") >= 2, F.col("corr_raw")).alias("corr_raw"),
                     F.when(F.col("n_pairs") >= 2, F.col("corr_referenced")).alias("corr_referenced"))
