@@ -111,6 +111,7 @@ def test_catalog_fails_on_unknown_animal(spark):
 def test_ingest_quarantines_invalid_and_clashing_rows(spark, scratch_dir):
     v = read_table(spark, sf_dir("sf0.001"), "visits")
     first = v.first().asDict()
+    # Made-up invalid rows: an unknown rating, and a second different row under an existing scan id.
     bad = dict(first, cdr=3.0, mri_id="X_MR1")
     clash = dict(first, age=first["age"] + 1)
     raw = v.unionByName(spark.createDataFrame([bad, clash], v.schema))
@@ -165,3 +166,12 @@ def test_no_complete_feature_rows_gives_empty_typed_results(spark):
     assert cues.cue_feature_pca(spark, base).count() == 0
     assert cues.cue_logistic_coefficients(spark, base).count() == 0
     assert recordings.build_epoch_store(spark, base).columns[-1] == "samples"
+
+
+def test_out_of_bag_curve_shape(spark):
+    from trialframe.plans.cohort_models import cdr_forest_oob_error
+    out = cdr_forest_oob_error(spark, sf_dir("sf0.01"), trees=12).orderBy("trees").collect()
+    assert [r["trees"] for r in out] == list(range(1, 13))
+    for r in out:
+        for c in ("oob_error", "err_0", "err_05", "err_1", "err_2"):
+            assert r[c] is None or 0.0 <= r[c] <= 1.0
