@@ -175,3 +175,13 @@ def test_out_of_bag_curve_shape(spark):
     for r in out:
         for c in ("oob_error", "err_0", "err_05", "err_1", "err_2"):
             assert r[c] is None or 0.0 <= r[c] <= 1.0
+
+
+def test_feature_files_round_trip(spark, scratch_dir):
+    base = sf_dir("sf0.01")
+    table = recordings.lfp_trial_features(spark, base)
+    files = recordings.write_feature_files(table, os.path.join(scratch_dir, "files"))
+    back = cues.assemble_feature_files(spark, {c: p for c, p in files.items() if table.filter(F.col("cue") == c).count()},
+                                       recordings.FILE_KEY)
+    cols = [*recordings.FILE_KEY, "cue", *FEATURES]
+    assert _rows(back, cols) == _rows(table, cols)

@@ -209,7 +209,7 @@ def assemble_feature_files(spark: SparkSession, files: dict[str, dict[str, str]]
 
     from trialframe.sources.files import scan_csv_typed
     fam = DEFAULT.families()
-    key_types = {"index": LongType(), "trial_n": StringType()}
+    key_types = {"index": LongType(), "recording_id": LongType(), "trial_n": StringType(), "event": StringType()}
     parts = []
     for cue, paths in sorted(files.items()):
         joined = None

@@ -18,7 +18,6 @@ from trialframe.operators import signal as G
 from trialframe.operators.aggregates import corr_expr
 from trialframe.operators import wavelets as WV
 from trialframe.session import run_folder
-from trialframe.sources.files import write_csv
 from trialframe.sources.lfp import REVIEW_KEY, current_reviews, ingest_samples, merge_review_batch
 from trialframe.sources.tables import read_table
 
@@ -490,17 +489,19 @@ def pac_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return trial_features(spark, base_dir, ("pac",))
 
 
+FILE_KEY = ["recording_id", "event", "trial_n"]
+
+
 def write_feature_files(features: DataFrame, out_dir: str, spec: FeatureSpec = DEFAULT) -> dict[str, dict[str, str]]:
-    """Six headed CSV files per cue (one per feature family), keyed by trial_n."""
-    files: dict[str, dict[str, str]] = {}
-    for cue in CUES:
-        files[cue] = {}
-        part = features.filter(F.col("cue") == cue)
-        for name, cols in spec.families().items():
-            path = f"{out_dir}/{cue}/{name}"
-            write_csv(part.select("trial_n", *cols), path)
-            files[cue][name] = path
-    return files
+    """Six headed CSV files per cue (one per feature family), keyed by (recording_id, event, trial_n).
+
+    One write per family, partitioned by cue: ``<out_dir>/<family>/cue=<cue>/``. The trial label
+    alone repeats across recordings, so the files carry the full key.
+    """
+    for name, cols in spec.families().items():
+        (features.select("cue", *FILE_KEY, *cols).write.mode("overwrite").option("header", True)
+         .partitionBy("cue").csv(f"{out_dir}/{name}"))
+    return {cue: {name: f"{out_dir}/{name}/cue={cue}" for name in spec.families()} for cue in CUES}
 
 
 def lfp_trial_features(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT) -> DataFrame:
