@@ -254,3 +254,16 @@ def test_running_sums_match_window(spark):
                 assert got[(g, v)] == (acc, tot)
     flat = running_sums(df.filter("g = 'a'").drop("g"), [], "v", ["c"], ranges=5).orderBy("v").collect()
     assert flat[-1]["cum_c"] == flat[-1]["total_c"] == sum(c for g, _, c in rows if g == "a")
+
+
+def test_t_quantile_and_tails(spark):
+    from trialframe.functions import distributions as D
+    df = spark.createDataFrame([(10.0, 2.228139, 1.959964)], "df double, t double, z double")
+    r = df.select(D.t_quantile(0.975, "df").alias("q"), D.t_two_sided_p("t", "df").alias("p"),
+                  D.normal_quantile(F.lit(0.975)).alias("zq"), D.normal_upper_tail("z").alias("zp"),
+                  D.f_upper_tail(F.lit(1.0), F.lit(1.0), F.lit(1e6)).alias("fp")).first()
+    assert r["q"] == pytest.approx(2.228139, abs=1e-6)
+    assert r["p"] == pytest.approx(0.05, abs=1e-6)
+    assert r["zq"] == pytest.approx(1.959964, abs=1e-6)
+    assert r["zp"] == pytest.approx(0.025, abs=1e-6)
+    assert r["fp"] == pytest.approx(0.3173105, abs=1e-5)

@@ -185,3 +185,23 @@ def test_feature_files_round_trip(spark, scratch_dir):
                                        recordings.FILE_KEY)
     cols = [*recordings.FILE_KEY, "cue", *FEATURES]
     assert _rows(back, cols) == _rows(table, cols)
+
+
+def test_approximate_quantiles_within_rank_bound(spark):
+    from trialframe.plans.recordings import approx_channel_median
+    base = sf_dir("sf0.1")
+    v = cohort.visits(spark, base)
+    got = {r["cohort"]: r for r in cohort.approx_box_summary(spark, base).collect()}
+    for c, r in got.items():
+        xs = sorted(x[0] for x in v.filter(F.col("cohort") == c).select("nwbv").collect())
+        n = len(xs)
+        for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == r[name]]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n
+    med = approx_channel_median(spark, sf_dir("sf0.01")).collect()
+    raw = read_table(spark, sf_dir("sf0.01"), "lfp_samples").dropDuplicates(["recording_id", "channel", "idx"])
+    for r in med:
+        xs = sorted(x[0] for x in raw.filter((F.col("recording_id") == r["recording_id"]) & (F.col("channel") == r["channel"])
+                                             & F.col("value").isNotNull()).select("value").collect())
+        ranks = [i + 1 for i, x in enumerate(xs) if x == r["approx_median"]]
+        assert r["n"] == len(xs) and min(abs(k - len(xs) / 2) for k in ranks) <= 0.01 * len(xs)

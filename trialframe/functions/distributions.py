@@ -21,7 +21,10 @@ SQRT2 = math.sqrt(2.0)
 
 
 def _c(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(x)
+    """A Column as is, a string as a column name, anything else as a literal."""
+    if isinstance(x, Column):
+        return x
+    return F.col(x) if isinstance(x, str) else F.lit(x)
 
 
 def _all_set(*cols: Column) -> Column:

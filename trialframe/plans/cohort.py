@@ -242,6 +242,16 @@ def visits_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.profile(read_table(spark, base_dir, "visits").select(*VISIT_COLUMNS), distinct=True)
 
 
+_SPARK_TYPES = {"subject_id": "string", "mri_id": "string", "cohort": "string", "visit": "int", "mr_delay": "int",
+                "sex": "string", "hand": "string", "age": "int", "educ": "int", "ses": "int", "mmse": "int",
+                "cdr": "double", "etiv": "int", "nwbv": "double", "asf": "double"}
+
+VISITS_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS ordinal, '{c}' AS column_name, '{_SPARK_TYPES[c]}' AS data_type, count(*)::BIGINT AS n_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, count(DISTINCT {c})::BIGINT AS n_distinct FROM visits"
+    for i, c in enumerate(VISIT_COLUMNS))
+
+
 def first_visits_preview(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` baseline visits by subject_id then mri_id (a top-k, not a full sort)."""
     return baseline(visits(spark, base_dir)).orderBy("subject_id", "mri_id").limit(n)

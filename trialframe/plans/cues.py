@@ -130,6 +130,12 @@ def cue_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.profile(read_table(spark, base_dir, "cue_features"), distinct=False)
 
 
+CUE_FEATURE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS ordinal, '{c}' AS column_name, '{'string' if c in ('trial_n', 'cue') else 'double'}' AS data_type, "
+    f"count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null FROM cue_features"
+    for i, c in enumerate(["trial_n", "cue", *FEATURES]))
+
+
 def cue_label_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cue name to numeric label, most frequent first (ties alphabetical)."""
     return C.label_order(feature_rows(spark, base_dir), "cue").select("cue", "n_rows", "label")
