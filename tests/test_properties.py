@@ -14,7 +14,8 @@ from trialframe.plans import cohort, cues, recordings
 from trialframe.sources.files import write_sharded
 from trialframe.sources.lfp import current_reviews, merge_review_batch, merge_sample_batch, read_samples
 from trialframe.sources.tables import read_table
-from trialframe.streaming.cue_stream import read_stream_metrics, start_metrics_stream, start_scoring_stream
+from trialframe.streaming.cue_stream import (read_stream_metrics, register_sink_view, start_metrics_stream,
+                                             start_scoring_stream)
 
 
 def _rows(df, cols=None):
@@ -134,6 +135,8 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, scratch_dir):
     start_scoring_stream(spark, run.model_path, src, sink, ck, available_now=True).awaitTermination(600)
     streamed = spark.read.parquet(sink)
     assert streamed.count() == first == rows.count()
+    register_sink_view(spark, sink, "scored_cues")
+    assert spark.sql("SELECT count(*) AS n FROM scored_cues WHERE label IS NOT NULL").first()["n"] == rows.count()
     batch = C.score(run.model, rows, ["trial_n", "cue"])
     cols = ["trial_n", "cue", "label", "prediction"]
     assert _rows(streamed, cols) == _rows(batch, cols)

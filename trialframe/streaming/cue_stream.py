@@ -75,3 +75,14 @@ def read_stream_metrics(spark: SparkSession, metrics_dir: str) -> DataFrame:
         parts = spark.createDataFrame([], "tp bigint, fp bigint, tn bigint, fn bigint")
     tot = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")])
     return tot.select(*M.confusion_ratio_columns())
+
+
+def register_sink_view(spark: SparkSession, sink_dir: str, name: str) -> DataFrame:
+    """Expose the scored rows committed so far as a temporary view for ``spark.sql``.
+
+    The Parquet sink reads only files listed in its commit log, so a query sees whole
+    micro-batches even while the stream is writing; re-register to pick up later batches.
+    """
+    df = spark.read.parquet(sink_dir)
+    df.createOrReplaceTempView(name)
+    return df
