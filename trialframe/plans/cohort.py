@@ -123,7 +123,7 @@ WHERE visit >= 1 AND mr_delay >= 0 AND cdr IN (0, 0.5, 1, 2)
 
 def cohort_trend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cohort: number of subjects with a yearly atrophy rate, their mean and sample sd."""
-    r = subject_rates(visits(spark, base_dir))
+    r = subject_rates(visits(spark, base_dir, ["subject_id", "cohort", "mr_delay", "nwbv"]))
     return (r.groupBy("cohort")
             .agg(F.count("rate").cast("bigint").alias("n_subjects"), F.avg("rate").alias("mean_rate"),
                  F.stddev_samp("rate").alias("sd_rate")))
@@ -144,7 +144,8 @@ FROM r GROUP BY cohort
 
 def ols_by_subject(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares line of nwbv on mr_delay per subject, as two tidy term rows each."""
-    return I.ols_by_group(visits(spark, base_dir), "nwbv", "mr_delay", "subject_id", term_name="mr_delay")
+    v = visits(spark, base_dir, ["subject_id", "mr_delay", "nwbv"])
+    return I.ols_by_group(v, "nwbv", "mr_delay", "subject_id", term_name="mr_delay")
 
 
 def latest_visit_per_subject(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,7 +183,7 @@ SUBJECT_MODEL_TABLE_SQL = "WITH " + _SUBJECT_CTE + "SELECT * FROM smt"
 
 def impute_visit_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """ses and mmse on every visit, gaps filled from medians of complete visits (by educ, by cdr)."""
-    v = visits(spark, base_dir)
+    v = visits(spark, base_dir, ["ses", "mmse", "educ", "cdr"])
     f = A.impute_group_median(v, {"ses": "educ", "mmse": "cdr"}, ["ses", "mmse"], suffix="_filled")
     return f.select("mri_id", "ses_filled", "mmse_filled", F.col("ses").isNull().alias("ses_imputed"),
                     F.col("mmse").isNull().alias("mmse_imputed"))
@@ -268,7 +269,7 @@ SELECT * FROM (SELECT DISTINCT * FROM visits) WHERE visit = 1 ORDER BY subject_i
 
 def visit_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """30 shared equal-width bins of nwbv per cohort, empty bins included."""
-    return S.histogram_shared_bins(visits(spark, base_dir), "nwbv", "cohort", 30)
+    return S.histogram_shared_bins(visits(spark, base_dir, ["cohort", "nwbv"]), "nwbv", "cohort", 30)
 
 
 VISIT_HISTOGRAM_SQL = """
@@ -287,12 +288,12 @@ FROM g CROSS JOIN r LEFT JOIN c ON c.cohort = g.cohort AND c.bin = g.bin
 
 def visit_qq_normal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normal Q-Q table of nwbv per cohort, with the quartile line."""
-    return S.qq_normal(visits(spark, base_dir), "nwbv", "cohort")
+    return S.qq_normal(visits(spark, base_dir, ["cohort", "nwbv"]), "nwbv", "cohort")
 
 
 def visit_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian kernel density of nwbv per cohort on 512 points."""
-    return S.kernel_density(visits(spark, base_dir), "nwbv", "cohort", 512)
+    return S.kernel_density(visits(spark, base_dir, ["cohort", "nwbv"]), "nwbv", "cohort", 512)
 
 
 VISIT_DENSITY_SQL = """
@@ -313,7 +314,7 @@ GROUP BY g.cohort, g.point, g.x, g.n, g.bw
 
 def visit_box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of nwbv per cohort."""
-    return S.box_summary(visits(spark, base_dir), "nwbv", "cohort")
+    return S.box_summary(visits(spark, base_dir, ["cohort", "nwbv"]), "nwbv", "cohort")
 
 
 VISIT_BOX_SUMMARY_SQL = """
@@ -331,12 +332,13 @@ FROM f JOIN v USING (cohort) GROUP BY f.cohort, f.n, f.q1, f.median, f.q3
 
 def approx_box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles of nwbv per cohort from a mergeable sketch (rank error <= n/10000)."""
-    return S.approx_quartiles(visits(spark, base_dir), "nwbv", "cohort", accuracy=10000)
+    return S.approx_quartiles(visits(spark, base_dir, ["cohort", "nwbv"]), "nwbv", "cohort", accuracy=10000)
 
 
 def visit_pair_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """20 x 20 bin counts and means of age against nwbv per cohort."""
-    return S.pair_density(visits(spark, base_dir), "age", "nwbv", "cohort", 20, prefix=("age", "nwbv"))
+    v = visits(spark, base_dir, ["cohort", "age", "nwbv"])
+    return S.pair_density(v, "age", "nwbv", "cohort", 20, prefix=("age", "nwbv"))
 
 
 VISIT_PAIR_DENSITY_SQL = """
@@ -353,7 +355,8 @@ SELECT cohort, age_bin::INTEGER AS age_bin, nwbv_bin::INTEGER AS nwbv_bin, count
 
 def visit_group_ellipse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Centroid and covariance ellipse of age against nwbv per clinical rating."""
-    return S.group_ellipse(visits(spark, base_dir), "age", "nwbv", "cdr", names=("age", "nwbv"))
+    v = visits(spark, base_dir, ["cdr", "age", "nwbv"])
+    return S.group_ellipse(v, "age", "nwbv", "cdr", names=("age", "nwbv"))
 
 
 VISIT_GROUP_ELLIPSE_SQL = """
@@ -376,28 +379,29 @@ FROM h
 
 def shapiro_wilk_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shapiro-Wilk W and p of baseline nwbv within each cohort."""
-    return shapiro_wilk(baseline(visits(spark, base_dir)), "nwbv", "cohort")
+    return shapiro_wilk(baseline(visits(spark, base_dir, ["visit", "cohort", "nwbv"])), "nwbv", "cohort")
 
 
 def welch_anova_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welch one-way ANOVA of baseline nwbv across cohorts."""
-    return I.welch_anova(I.group_moments(baseline(visits(spark, base_dir)), "nwbv", "cohort"))
+    b = baseline(visits(spark, base_dir, ["visit", "cohort", "nwbv"]))
+    return I.welch_anova(I.group_moments(b, "nwbv", "cohort"))
 
 
 def trend_anova_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welch one-way ANOVA of yearly atrophy rates across cohorts."""
-    return I.welch_anova(I.group_moments(subject_rates(visits(spark, base_dir)), "rate", "cohort"))
+    return I.welch_anova(I.group_moments(subject_rates(visits(spark, base_dir, ["subject_id", "cohort", "mr_delay", "nwbv"])), "rate", "cohort"))
 
 
 def welch_t_test_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welch t test of yearly atrophy rate, Demented against Nondemented, with a 95% interval."""
-    m = I.group_moments(subject_rates(visits(spark, base_dir)), "rate", "cohort")
+    m = I.group_moments(subject_rates(visits(spark, base_dir, ["subject_id", "cohort", "mr_delay", "nwbv"])), "rate", "cohort")
     return I.welch_t_test(m, "cohort", "Demented", "Nondemented")
 
 
 def pairwise_bonferroni_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welch t tests of yearly atrophy rate for every cohort pair, Bonferroni-corrected."""
-    m = I.group_moments(subject_rates(visits(spark, base_dir)), "rate", "cohort")
+    m = I.group_moments(subject_rates(visits(spark, base_dir, ["subject_id", "cohort", "mr_delay", "nwbv"])), "rate", "cohort")
     return I.pairwise_welch(m, "cohort", 0.05)
 
 
@@ -437,23 +441,24 @@ def ols_summary(df: DataFrame, y: str, x: str) -> DataFrame:
 
 def ols_summary_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regression of baseline nwbv on age with coefficient tests and residual quartiles."""
-    return ols_summary(baseline(visits(spark, base_dir)), "nwbv", "age")
+    return ols_summary(baseline(visits(spark, base_dir, ["visit", "age", "nwbv"])), "nwbv", "age")
 
 
 def pearson_test_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation test of baseline nwbv against age with a Fisher 95% interval."""
-    b = baseline(visits(spark, base_dir)).filter(F.col("age").isNotNull() & F.col("nwbv").isNotNull())
+    b = baseline(visits(spark, base_dir, ["visit", "age", "nwbv"])).filter(
+        F.col("age").isNotNull() & F.col("nwbv").isNotNull())
     return I.pearson_test(b, "age", "nwbv")
 
 
 def visit_corr_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairwise-deletion Pearson matrix of the ten numeric visit columns (100 rows)."""
-    return A.corr_matrix(visits(spark, base_dir), VISIT_NUMERIC)
+    return A.corr_matrix(visits(spark, base_dir, VISIT_NUMERIC), VISIT_NUMERIC)
 
 
 def visit_corr_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same matrix within each cohort, in one aggregate."""
-    return A.corr_matrix(visits(spark, base_dir), VISIT_NUMERIC, by=["cohort"])
+    return A.corr_matrix(visits(spark, base_dir, ["cohort", *VISIT_NUMERIC]), VISIT_NUMERIC, by=["cohort"])
 
 
 def _corr_sql(by: str | None) -> str:

@@ -36,9 +36,17 @@ def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return (df.select(*cols) if cols else df).distinct()
 
 
-def visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The visit table with exact repeated rows counted once."""
-    return read_table(spark, base_dir, "visits").select(*VISIT_COLUMNS).distinct()
+def visits(spark: SparkSession, base_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """The visit table with exact repeated rows counted once.
+
+    With ``cols``, only mri_id and those columns are read: rows sharing an mri_id are copies
+    (a promise of the table), so de-duplicating on the key is exact and the scan is pruned.
+    """
+    v = read_table(spark, base_dir, "visits")
+    if cols is None:
+        return v.select(*VISIT_COLUMNS).distinct()
+    keep = ["mri_id"] + [c for c in cols if c != "mri_id"]
+    return v.select(*keep).dropDuplicates(["mri_id"])
 
 
 def nuclei(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,9 +69,10 @@ def start_metrics_stream(spark: SparkSession, predictions_dir: str, metrics_dir:
 
 def read_stream_metrics(spark: SparkSession, metrics_dir: str) -> DataFrame:
     """Totals over all metric partitions so far: n, tp, fp, tn, fn, accuracy, auc_hard (one row)."""
+    from pyspark.errors import AnalysisException
     try:
         parts = spark.read.parquet(metrics_dir)
-    except Exception:  # no micro-batch has finished yet
+    except AnalysisException:  # no micro-batch has finished yet
         parts = spark.createDataFrame([], "tp bigint, fp bigint, tn bigint, fn bigint")
     tot = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")])
     return tot.select(*M.confusion_ratio_columns())
