@@ -33,10 +33,14 @@ def subject_rates(v: DataFrame) -> DataFrame:
     Subjects need at least two distinct mr_delay values. A subject listed under several
     cohorts contributes its rate to each of them.
     """
-    slopes = I.ols_slopes(v, "nwbv", "mr_delay", "subject_id")
-    pairs = v.select("subject_id", "cohort").distinct()
-    return (pairs.join(slopes, "subject_id")
-            .select("subject_id", "cohort", (F.col("slope") * DAYS_PER_YEAR).alias("rate")))
+    # One aggregate per subject: the slope and the (few) cohorts it is listed under.
+    g = (v.groupBy("subject_id")
+         .agg(F.regr_sxx(F.col("nwbv"), F.col("mr_delay")).alias("_sxx"),
+              F.regr_sxy(F.col("nwbv"), F.col("mr_delay")).alias("_sxy"),
+              F.collect_set("cohort").alias("_cohorts"))
+         .filter(F.col("_sxx") > 0))
+    return g.select("subject_id", F.explode("_cohorts").alias("cohort"),
+                    (F.col("_sxy") / F.col("_sxx") * DAYS_PER_YEAR).alias("rate"))
 
 
 def latest_row_per_subject(v: DataFrame) -> DataFrame:
