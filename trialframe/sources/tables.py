@@ -50,7 +50,8 @@ def visits(spark: SparkSession, base_dir: str, cols: list[str] | None = None) ->
 
 
 def nuclei(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "nuclei").select("id", "diagnosis", *NUCLEUS_COLUMNS).distinct()
+    """Distinct nucleus rows; rows sharing an id are copies (a promise of the table), so the key suffices."""
+    return read_table(spark, base_dir, "nuclei").select("id", "diagnosis", *NUCLEUS_COLUMNS).dropDuplicates(["id"])
 
 
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
