@@ -99,8 +99,8 @@ def ingest_visit_table(raw: DataFrame, out_dir: str) -> DataFrame:
 
     A rerun replaces both tables. Returns the written visit table, read back.
     """
-    from trialframe.sources.files import normalise_columns
-    valid, quarantine = validate_visits(normalise_columns(raw))
+    from trialframe.sources.files import blank_to_null, normalise_columns
+    valid, quarantine = validate_visits(blank_to_null(normalise_columns(raw)))
     valid.write.mode("overwrite").parquet(f"{out_dir}/visits")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/visits_quarantine")
     return raw.sparkSession.read.parquet(f"{out_dir}/visits")
@@ -113,7 +113,9 @@ def ingest_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 INGEST_VISITS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM visits),
+WITH d AS (SELECT DISTINCT * REPLACE (nullif(trim(subject_id), '') AS subject_id, nullif(trim(mri_id), '') AS mri_id,
+                                      nullif(trim(cohort), '') AS cohort, nullif(trim(sex), '') AS sex,
+                                      nullif(trim(hand), '') AS hand) FROM visits),
 c AS (SELECT mri_id, count(*) AS copies FROM d GROUP BY mri_id)
 SELECT d.* FROM d JOIN c USING (mri_id)
 WHERE visit >= 1 AND mr_delay >= 0 AND cdr IN (0, 0.5, 1, 2)
