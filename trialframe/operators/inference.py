@@ -167,7 +167,7 @@ def pearson_test(df: DataFrame, x: str, y: str, z: float = 1.959964) -> DataFram
     ok_ci = (F.col("n") > 3) & F.col("r").isNotNull() & (F.abs(F.col("r")) < 1)
     half = F.lit(z) / F.sqrt(F.col("n") - 3.0)
     return (a.withColumn("t", t)
-            .withColumn("df", F.when(ok_t, (F.col("n") - 2).cast("double")))
-            .withColumn("p", D.t_two_sided_p(F.col("t"), F.col("df")))
+            .withColumn("df", (F.col("n") - 2).cast("double"))
+            .withColumn("p", F.when(ok_t, D.t_two_sided_p(F.col("t"), F.col("df"))))
             .withColumn("ci_low", F.when(ok_ci, F.tanh(F.atanh(F.col("r")) - half)))
             .withColumn("ci_high", F.when(ok_ci, F.tanh(F.atanh(F.col("r")) + half))))

@@ -43,7 +43,8 @@ def shapiro_wilk(df: DataFrame, col: str, by: str, max_p_n: int = 5000) -> DataF
     ranks = ranks.withColumn("_mi", _m(F.col("i").cast("double"), n))
     stats = (df.filter(F.col(col).isNotNull()).groupBy(by)
              .agg(F.var_samp(col).alias("_var"), F.min(col).alias("_lo"), F.max(col).alias("_hi")))
-    s2 = ranks.groupBy(by).agg(F.sum(F.col("_mi") * F.col("_mi")).alias("_summ2"))
+    s2 = ranks.groupBy(by).agg(F.sum(F.col("_mi") * F.col("_mi")).alias("_summ2"),
+                               F.max("n").cast("double").alias("_n"))
     g = stats.join(s2, by)
     nn = F.col("_n")
     rsn = 1.0 / F.sqrt(nn)
@@ -53,9 +54,7 @@ def shapiro_wilk(df: DataFrame, col: str, by: str, max_p_n: int = 5000) -> DataF
     a2 = -m2 / ss + _poly(C2, rsn)
     fac_big = F.sqrt((F.col("_summ2") - 2 * m1 * m1 - 2 * m2 * m2) / (1 - 2 * F.col("_a1") ** 2 - 2 * F.col("_a2") ** 2))
     fac_small = F.sqrt((F.col("_summ2") - 2 * m1 * m1) / (1 - 2 * F.col("_a1") ** 2))
-    nstat = ranks.groupBy(by).agg(F.max("n").cast("double").alias("_n"))
-    g = (g.join(nstat, by)
-         .withColumn("_a1", a1).withColumn("_a2", a2)
+    g = (g.withColumn("_a1", a1).withColumn("_a2", a2)
          .withColumn("_fac", F.when(F.col("_n") > 5, fac_big).otherwise(fac_small)))
     # Coefficient of each rank: antisymmetric around the middle, extremes from the polynomials.
     j = F.least(F.col("i"), F.col("n") + 1 - F.col("i")).cast("double")
