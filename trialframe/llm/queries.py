@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialframe.llm.byte_language import fit_language_network, identify_language
 from trialframe.llm.mixing import mix_to_weights
 from trialframe.llm.site_lines import drop_site_boilerplate, host_of, visible_lines
 from trialframe.sources.tables import read_table
@@ -20,3 +21,17 @@ def pages_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_mixed_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents repeated or thinned so that small sources gain weight, in shuffled order."""
     return mix_to_weights(read_table(spark, base_dir, "documents"))
+
+
+def key_remainder(key: str, divisor: int):
+    """CRC-32 of a key's decimal text modulo a divisor: a stable way to hold rows out."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document by a byte network that learned from two thirds of the keys."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.coalesce(key_remainder("doc_id", 3) == 1, F.lit(False))
+    net = fit_language_network(docs, ~held_out)
+    return (identify_language(docs.select("doc_id", "text"), net)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))

@@ -6,19 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.llm.small_side import attach_by_key
+from trialframe.session import shared_dir
+
+
+#: HTML elements that start a new line.
+_BLOCKS = ("p|div|h[1-6]|li|ul|ol|nav|br|tr|table|article|section|header|footer|title|head|body|html|blockquote|pre|"
+           "form|aside|main")
+_ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&copy;", "©"), ("&middot;", "·"),
+             ("&amp;", "&"))
 
 
 def visible_lines(html: Column) -> Column:
     """Text of an HTML page with one line per block element; null stays null."""
-    t = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", " ")
-    t = F.regexp_replace(t, r"[\r\n]+", " ")
-    t = F.regexp_replace(t, r"(?i)</?(p|div|h[1-6]|li|ul|ol|nav|br|tr|table|article|section|header|footer|title|"
-                            r"head|body|html|blockquote|pre|form|aside|main)\b[^>]*>", "\n")
-    t = F.regexp_replace(t, r"<[^>]*>", "")
-    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&copy;", "©"),
-                         ("&middot;", "·"), ("&amp;", "&")):
+    t = F.translate(html, "\r\n\t", "   ")
+    # First what leaves no break (comments, scripts, inline tags), then the block tags that are left.
+    t = F.regexp_replace(t, r"(?i)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>|(?!/?(?:" + _BLOCKS + r")\b)[^>]*>)", "")
+    t = F.regexp_replace(t, r" *<[^>]*>[ <]*(?:(?<=<)[^>]*>[ <]*)*", "\n")
+    for entity, char in _ENTITIES:
         t = F.replace(t, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(F.regexp_replace(t, r"[ \t]+", " "), r" ?\n[ \n]*", "\n"), F.lit(" \n"))
+    return F.trim(t, F.lit(" \n"))
 
 
 def host_of(url: Column) -> Column:
@@ -29,7 +35,7 @@ def host_of(url: Column) -> Column:
 
 def _line_key(line: Column) -> Column:
     """Hash of a line without outer white space; null for a blank line."""
-    t = F.regexp_replace(line, r"^\s+|\s+$", "")
+    t = F.trim(line, F.lit(" \t\r"))
     return F.when(t != "", F.xxhash64(t))
 
 
@@ -52,9 +58,10 @@ def drop_site_boilerplate(docs: DataFrame, host: Column, text: str = "text", key
             .select("_host_key", F.array_distinct(F.transform(lines, _line_key)).alias("_lines")))
     # One entry per distinct line and a null entry that counts the page itself.
     entries = F.concat(F.array(F.lit(None).cast("long")), F.coalesce(F.array_compact("_lines"), F.array().cast("array<long>")))
+    shared_dir(docs.sparkSession)
     seen = (page.select("_host_key", F.explode(entries).alias("_line"))
             .groupBy("_host_key", "_line").agg(F.count(F.lit(1)).alias("_n"))
-            .filter((F.col("_n") >= min_pages) | F.col("_line").isNull()))
+            .filter((F.col("_n") >= min_pages) | F.col("_line").isNull())).checkpoint()
     total = seen.filter(F.col("_line").isNull()).select("_host_key", F.col("_n").alias("_pages"))
     common = (seen.filter(F.col("_line").isNotNull()).join(total, "_host_key")
               .filter(F.col("_n") > F.lit(float(max_ratio)) * F.col("_pages"))
