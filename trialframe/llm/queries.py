@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from trialframe.llm.byte_language import fit_language_network, identify_language
 from trialframe.llm.mixing import mix_to_weights
+from trialframe.llm.piece_counts import count_pieces
+from trialframe.llm.pieces import decode_pieces, encode_with_dropout, load_vocabulary
 from trialframe.llm.site_lines import drop_site_boilerplate, host_of, visible_lines
 from trialframe.sources.tables import read_table
 
@@ -35,3 +37,18 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     net = fit_language_network(docs, ~held_out)
     return (identify_language(docs.select("doc_id", "text"), net)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Varied piece segmentation of every document, and whether decoding gives the text back."""
+    vocab = load_vocabulary()
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    decoded = decode_pieces(encode_with_dropout(docs, vocab), vocab)
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
+                          F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"))
+
+
+def document_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of pieces and words of every document under a unigram model over a public vocabulary."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return count_pieces(docs, load_vocabulary()).select("doc_id", "n_pieces", "n_words")
