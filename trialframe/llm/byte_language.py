@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialframe.llm import textbytes as tb
+from trialframe.llm.sampling import bounded_rows, first_of_each
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -138,27 +139,6 @@ def train_byte_network(texts: list[str], labels: list[str], window: int = 128, w
     return net
 
 
-def labelled_sample(labelled: DataFrame, key: str, text: str, label: str, per_label: int, longest: int) -> list:
-    """Up to ``per_label`` rows of each label, the first in hash order of ``key``, as (text, label).
-
-    Training needs no more than this bounded sample, of which each text gives at most
-    ``longest`` characters from its middle. Applying a model always covers whole texts.
-    """
-    counts = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
-    part = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 1.5 * per_label / n))]),
-                        F.col(label)) if counts else F.lit(0.0)
-    place = F.xxhash64(key, F.lit(3)).bitwiseAND(F.lit((1 << 53) - 1))
-    n = F.length(text)
-    middle = F.substring(F.col(text), F.greatest(F.lit(1), F.floor((n - longest) / 2) + 1).cast("int"), F.lit(longest))
-    rows = labelled.filter(place < part * F.lit(float(1 << 53))).select(place, key, middle, label).collect()
-    taken, out = dict.fromkeys(counts, 0), []
-    for _, _, sample, value in sorted(rows, key=lambda r: (r[0], str(r[1]), r[2] or "")):
-        if sample and taken[value] < per_label:
-            taken[value] += 1
-            out.append((sample, value))
-    return out
-
-
 def fit_language_network(docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "text", lang: str = "lang",
                          per_label: int = 600, longest: int = 2000, **settings) -> ByteNetwork | None:
     """Train on up to ``per_label`` texts of each language among the ``usable`` rows; None without any.
@@ -166,7 +146,7 @@ def fit_language_network(docs: DataFrame, usable: Column, key: str = "doc_id", t
     Rows with a null language or a text without letters teach nothing.
     """
     rows = docs.filter(usable & F.col(lang).isNotNull())
-    sample = labelled_sample(rows, key, text, lang, per_label, longest)
+    sample = first_of_each(bounded_rows(rows, key, lang, per_label), key, text, lang, per_label, longest)
     return train_byte_network([t for t, _ in sample], [x for _, x in sample], **settings) if sample else None
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from trialframe.llm.byte_language import fit_language_network, identify_language
 from trialframe.llm.mixing import mix_to_weights
 from trialframe.llm.piece_counts import count_pieces
-from trialframe.llm.pieces import decode_pieces, encode_with_dropout, load_vocabulary
+from trialframe.llm.pieces import encode_with_dropout, load_vocabulary
 from trialframe.llm.site_lines import drop_site_boilerplate, host_of, visible_lines
+from trialframe.llm.toxicity import fit_toxicity, score_toxicity
 from trialframe.sources.tables import read_table
 
 
@@ -41,14 +42,21 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Varied piece segmentation of every document, and whether decoding gives the text back."""
-    vocab = load_vocabulary()
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_with_dropout(docs, vocab), vocab)
-    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                          F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"))
+    return (encode_with_dropout(docs, load_vocabulary(), lossless="lossless")
+            .select("doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), "lossless"))
 
 
 def document_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of pieces and words of every document under a unigram model over a public vocabulary."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return count_pieces(docs, load_vocabulary()).select("doc_id", "n_pieces", "n_words")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document by a subword model that learned from three quarters of the keys."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    held_out = F.coalesce(key_remainder("doc_id", 4) == 2, F.lit(False))
+    model = fit_toxicity(docs, labels.filter(~held_out))
+    return (score_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
