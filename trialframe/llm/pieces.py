@@ -249,22 +249,35 @@ def encode_words(words: Words, keys: np.ndarray, vocab: Vocabulary, rate: float)
     return flat.astype(np.int32), offsets
 
 
+def decode_ids(ids: np.ndarray, ends: np.ndarray, vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of the texts whose piece ids end at ``ends``, without the space put before each."""
+    index, at = tb.gather(vocab.starts[ids], vocab.sizes[ids])
+    ends = at[ends]
+    full = np.diff(ends) > 0
+    kept = np.ones(len(index), bool)
+    kept[ends[:-1][full]] = False
+    return vocab.bytes[index[kept]], ends - np.concatenate([[0], np.cumsum(full)])
+
+
 def encode_with_dropout(docs: DataFrame, vocab: Vocabulary, rate: float = 0.1, seed: int = 11, draws: int = 8,
-                        key: str = "doc_id", text: str = "text", pieces: str = "pieces") -> DataFrame:
+                        key: str = "doc_id", text: str = "text", pieces: str = "pieces",
+                        lossless: str | None = None) -> DataFrame:
     """Add the piece ids of each whole text, skipping each candidate merge with probability ``rate``.
 
     An occurrence of a word takes one of ``draws`` segmentations, picked by a hash of the seed,
     the row's key and the word's number in the text. Rate 0 gives the plain segmentation. A
-    null text gives null and an empty text an empty array. Repeated rows get equal pieces. An
-    input column named like the result is replaced.
+    null text gives null and an empty text an empty array. Repeated rows get equal pieces. With
+    ``lossless``, a column of that name tells whether decoding the pieces gives the text back.
+    Input columns named like the results are replaced.
     """
-    keep = [c for c in docs.columns if c != pieces]
-    schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(pieces, T.ArrayType(T.IntegerType()))])
+    keep = [c for c in docs.columns if c not in (pieces, lossless)]
+    schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(pieces, T.ArrayType(T.IntegerType()))]
+                          + ([T.StructField(lossless, T.BooleanType())] if lossless else []))
     start = np.uint64(seed * 2 + 1) * np.uint64(0x9E3779B1)
 
     def run(batches):
         for whole in batches:
-            for part in tb.slices(whole, text):
+            for part in tb.slices(whole, text, tb.SLICE_BYTES // 2):
                 data, offsets = tb.flat(part.column(text))
                 names, name_at = tb.flat(part.column(key).cast(pa.string()))
                 row_key = tb.SpanHashes(names)(name_at[:-1], name_at[1:]) ^ start
@@ -274,8 +287,15 @@ def encode_with_dropout(docs: DataFrame, vocab: Vocabulary, rate: float = 0.1, s
                 index, ends = tb.gather(at[words.word_of], np.diff(at)[words.word_of])
                 ends = ends[np.searchsorted(words.text_of, np.arange(part.num_rows + 1))].astype(np.int32)
                 nulls = part.column(text).is_null()
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat[index]), mask=nulls if part.column(text).null_count else None)
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*keep, pieces])
+                ids = flat[index]
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=nulls if part.column(text).null_count else None)
+                extra = [lists]
+                if lossless:
+                    again, at = decode_ids(ids, ends, vocab)
+                    same = [again[a:b].tobytes() == data[c:d].tobytes()
+                            for a, b, c, d in zip(at[:-1], at[1:], offsets[:-1], offsets[1:], strict=True)]
+                    extra.append(pa.array(same, pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in keep], *extra], names=schema.names)
 
     return docs.select(*keep).mapInArrow(run, schema)
 
@@ -293,13 +313,7 @@ def decode_pieces(encoded: DataFrame, vocab: Vocabulary, pieces: str = "pieces",
                 ids = column.flatten().to_numpy(zero_copy_only=False)
                 counts = np.where(column.is_null().to_numpy(zero_copy_only=False), 0,
                                   column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-                index, at = tb.gather(vocab.starts[ids], vocab.sizes[ids])
-                ends = at[np.concatenate([[0], np.cumsum(counts)])]
-                # Take off the space that encoding put before each text.
-                keep_byte = np.ones(len(index), bool)
-                keep_byte[ends[:-1][np.diff(ends) > 0]] = False
-                ends = ends - np.concatenate([[0], np.cumsum(np.diff(ends) > 0)])
-                data = vocab.bytes[index][keep_byte]
+                data, ends = decode_ids(ids, np.concatenate([[0], np.cumsum(counts)]), vocab)
                 texts = pa.Array.from_buffers(pa.string(), part.num_rows,
                                               [column.is_valid().buffers()[1], pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*keep, text])
