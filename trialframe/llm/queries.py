@@ -9,6 +9,7 @@ from trialframe.llm.byte_language import fit_language_network, identify_language
 from trialframe.llm.mixing import mix_to_weights
 from trialframe.llm.piece_counts import count_pieces
 from trialframe.llm.pieces import encode_with_dropout, load_vocabulary
+from trialframe.llm.scan_search import nearest_by_inner_product
 from trialframe.llm.site_lines import drop_site_boilerplate, host_of, visible_lines
 from trialframe.llm.toxicity import fit_toxicity, score_toxicity
 from trialframe.sources.tables import read_table
@@ -60,3 +61,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_toxicity(docs, labels.filter(~held_out))
     return (score_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth embedding."""
+    return nearest_by_inner_product(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
