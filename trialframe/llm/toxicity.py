@@ -117,9 +117,11 @@ def train_subword_bag(texts: list[str], toxic: list[int], bits: int = 17, vector
     # Which passages to learn from first: subwords that more toxic than clean texts contain.
     text_of = np.repeat(np.arange(len(y)), np.diff(offsets))
     seen = np.zeros((2, 1 << bits))
-    for g in grams:
-        pairs = np.unique(text_of * (1 << bits) + g)
-        np.add.at(seen, (y[pairs >> bits], pairs & ((1 << bits) - 1)), 1)
+    for some in np.array_split(np.arange(len(text_of)), len(text_of) // 500_000 + 1):
+        for g in grams:
+            pairs = np.unique(text_of[some] * (1 << bits) + g[some])
+            np.add.at(seen, (y[pairs >> bits], pairs & ((1 << bits) - 1)), 1)
+    del text_of
     share = y.mean()  # five more texts with the usual share keep rare subwords near 0
     odds = np.log((seen[1] + 5 * share) / (seen[0] + 5 * (1 - share))) - np.log(share / (1 - share))
     odds[0] = 0
@@ -129,6 +131,7 @@ def train_subword_bag(texts: list[str], toxic: list[int], bits: int = 17, vector
     layer, bias = rng.normal(0, 0.5, (vector, 2)).astype(np.float32), np.zeros(2, np.float32)
     sums = [np.full(p.shape, 1e-6, np.float32) for p in (vectors, layer, bias)]
     stacked = np.stack(grams, axis=1)
+    grams = list(stacked.T)
     span = np.arange(PASSAGE)
     for _ in range(epochs):
         scores = model.passage_scores(grams, start, end)
@@ -163,7 +166,7 @@ def train_subword_bag(texts: list[str], toxic: list[int], bits: int = 17, vector
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                 per_label: int = 2000, longest: int = 4000, **settings) -> SubwordBag | None:
+                 per_label: int = 2000, longest: int = 2500, **settings) -> SubwordBag | None:
     """Train on up to ``per_label`` texts of each label; None unless both labels 0 and 1 occur.
 
     ``labels`` has one row per labelled key; of repeated keys the highest label counts. The
