@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.llm.byte_language import fit_language_network, identify_language
+from trialframe.llm.lattice import link_near_duplicates
 from trialframe.llm.mixing import mix_to_weights
+from trialframe.llm.ngram_join import link_similar_texts
 from trialframe.llm.piece_counts import count_pieces
 from trialframe.llm.pieces import encode_with_dropout, load_vocabulary
 from trialframe.llm.scan_search import nearest_by_inner_product
@@ -66,3 +68,13 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth embedding."""
     return nearest_by_inner_product(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and duplicate groups of all embeddings with a cosine of 0.95 or more."""
+    return link_near_duplicates(read_table(spark, base_dir, "embeddings"))
+
+
+def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duplicate groups of all documents whose 5-word shingles overlap by 75 % or more."""
+    return link_similar_texts(read_table(spark, base_dir, "documents"))
