@@ -11,6 +11,7 @@ from trialframe.llm.mixing import mix_to_weights
 from trialframe.llm.ngram_join import link_similar_texts
 from trialframe.llm.piece_counts import count_pieces
 from trialframe.llm.pieces import encode_with_dropout, load_vocabulary
+from trialframe.llm.repeats import remove_repeats
 from trialframe.llm.scan_search import nearest_by_inner_product
 from trialframe.llm.site_lines import drop_site_boilerplate, host_of, visible_lines
 from trialframe.llm.toxicity import fit_toxicity, score_toxicity
@@ -78,3 +79,8 @@ def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Duplicate groups of all documents whose 5-word shingles overlap by 75 % or more."""
     return link_similar_texts(read_table(spark, base_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that appeared earlier in the corpus."""
+    return remove_repeats(read_table(spark, base_dir, "documents"))
