@@ -82,7 +82,7 @@ def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     key = np.zeros(n, np.uint64)
     for k in range(7):
         key = key * np.uint64(257) + np.where(np.arange(n) + k < ends, padded[k:k + n], np.uint64(0))
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
     first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     rank = np.empty(n, np.int64)
@@ -96,14 +96,16 @@ def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         members = order[slots]
         ahead = members + done
         second = np.where(ahead < ends[members], rank[np.minimum(ahead, n - 1)], -1)
-        by = np.lexsort((members, second, rank[members]))
-        members, second = members[by], second[by]
-        group = rank[members]
+        both = rank[members] * (n + 1) + second + 1
+        by = np.argsort(both)
+        members, both = members[by], both[by]
         order[slots] = members
-        new[slots] = np.concatenate([[True], (group[1:] != group[:-1]) | (second[1:] != second[:-1])])
+        new[slots] = np.concatenate([[True], both[1:] != both[:-1]])
         first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
         rank[members] = first[slots]
         done *= 2
+    slots = np.flatnonzero(~(new & np.append(new[1:], True)))
+    order[slots] = np.sort(rank[order[slots]] * (n + 1) + order[slots]) % (n + 1)
     return order
 
 
@@ -136,8 +138,8 @@ def _earlier(key, start, other_key, other_start):
     return (key < other_key) | ((key == other_key) & (start < other_start))
 
 
-def first_strings(data: np.ndarray, offsets: np.ndarray, key: np.ndarray, start: np.ndarray, length: int):
-    """Strings of ``length`` bytes in a shard: (place, is the first such string here, fingerprint).
+def first_strings(data: np.ndarray, offsets: np.ndarray, key: np.ndarray, start: np.ndarray, length: int, prints: bool):
+    """Strings of ``length`` bytes in a shard: (place, is the first such string here, fingerprint if ``prints``).
 
     ``key`` and ``start`` say where each piece of the shard begins in the corpus.
     """
@@ -149,17 +151,19 @@ def first_strings(data: np.ndarray, offsets: np.ndarray, key: np.ndarray, start:
     place, group = order[whole], group[whole]
     piece = np.searchsorted(offsets, place, "right") - 1
     at = start[piece] + place - offsets[piece]
-    by = np.lexsort((at, key[piece], group))
-    place, group, piece, at = place[by], group[by], piece[by], at[by]
-    new = np.concatenate([[True], group[1:] != group[:-1]])[:len(group)]
-    lead = np.maximum.accumulate(np.where(new, np.arange(len(group)), 0))
-    first = (key[piece] == key[piece[lead]]) & (at == at[lead])
-    return place, piece, at, first, tb.SpanHashes(data)(place, place + length)
+    first = np.ones(len(place), bool)
+    same = group[1:] == group[:-1]
+    many = np.flatnonzero(np.append(same, False) | np.concatenate([[False], same])[:len(group)]) if len(group) else group
+    by = many[np.lexsort((at[many], key[piece[many]], group[many]))]
+    new = np.concatenate([[True], group[by][1:] != group[by][:-1]])[:len(by)]
+    lead = by[np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))] if len(by) else by
+    first[by] = (key[piece[by]] == key[piece[lead]]) & (at[by] == at[lead])
+    return place, piece, at, first, (tb.SpanHashes(data)(place, place + length) if prints else None)
 
 
 def repeated_strings(pieces: list[tuple], length: int) -> tuple[np.ndarray, np.ndarray]:
     """(key, start) of every string of ``length`` bytes in the shards that also starts earlier in one of them."""
-    found = [first_strings(*p, length) + (p[2],) for p in pieces]
+    found = [first_strings(*p, length, len(pieces) > 1) + (p[2],) for p in pieces]
     prints, keys, starts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     for _, piece, at, first, mark, key in found if len(found) > 1 else []:
         # Merge by binary search: the earliest place of each fingerprint so far.
@@ -313,9 +317,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
              .repartition("_gram").sortWithinPartitions("_gram", "_around", "_id", "_at")
              .mapInArrow(sort_out, "_id long, _at int, _gram long, _open boolean").checkpoint())
     marks = found.filter("_open").groupBy("_id").agg(F.collect_set(F.struct("_at", "_gram")).alias("_marks"))
-    pieces = (rows.join(marks, "_id").mapInArrow(cut, "_gram long, _id long, _start long, _piece binary")
+    keyed = rows.filter("_id is not null")  # both joins below read the same shuffle of the texts
+    pieces = (keyed.join(marks, "_id").mapInArrow(cut, "_gram long, _id long, _start long, _piece binary")
               .repartition("_gram").sortWithinPartitions("_gram"))
     spans = (pieces.mapInArrow(compare, "_id long, _from int, _to int")
              .union(found.filter("not _open").select("_id", (F.col("_at") - before).alias("_from"), (F.col("_at") + length).alias("_to")))
              .groupBy("_id").agg(F.collect_list(F.struct("_from", "_to")).alias("_spans")))
-    return rows.join(spans, "_id", "left").mapInArrow(remove, output)
+    whole = rows.filter("_id is null").withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType))
+    return keyed.join(spans, "_id", "left").unionByName(whole).mapInArrow(remove, output)
