@@ -21,9 +21,11 @@ APPROX = dict(rel=1e-5, abs=1e-6)
 
 
 def test_half_even_sample_index(spark):
-    df = spark.createDataFrame([(2.5,), (3.5,)], "x double")
-    got = [r[0] for r in df.select(F.bround("x").cast("long")).collect()]
-    assert got == [2, 4]
+    events = spark.createDataFrame([(1, "\tCoke ", "a", 1, 2.5), (1, "coke\n", "b", 1, 3.5)],
+                                   "recording_id long, cue string, event string, seq long, ts_s double")
+    rates = spark.createDataFrame([(1, 1)], "recording_id long, fs_hz int")
+    got = {r.event: r.center_idx for r in G.presentations(events, rates).collect()}
+    assert got == {"a": 2, "b": 4}
 
 
 def test_dedup_last_keeps_last_value_at_first_position(spark):

@@ -164,10 +164,12 @@ def pearson_test(df: DataFrame, x: str, y: str, z: float = 1.959964) -> DataFram
     a = agg.select(n.cast("bigint").alias("n"), r.alias("r"))
     ok_t = (F.col("n") >= 3) & F.col("r").isNotNull() & (F.abs(F.col("r")) < 1)
     t = F.when(ok_t, F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") * F.col("r"))))
-    ok_ci = (F.col("n") > 3) & F.col("r").isNotNull() & (F.abs(F.col("r")) < 1)
-    half = F.lit(z) / F.sqrt(F.col("n") - 3.0)
+    # At r = 1 or -1 the interval is that single point.
+    ok_ci = (F.col("n") > 3) & F.col("r").isNotNull()
+    edge = F.abs(F.col("r")) >= 1
+    half = F.try_divide(F.lit(z), F.sqrt(F.col("n") - 3.0))
     return (a.withColumn("t", t)
             .withColumn("df", (F.col("n") - 2).cast("double"))
             .withColumn("p", F.when(ok_t, D.t_two_sided_p(F.col("t"), F.col("df"))))
-            .withColumn("ci_low", F.when(ok_ci, F.tanh(F.atanh(F.col("r")) - half)))
-            .withColumn("ci_high", F.when(ok_ci, F.tanh(F.atanh(F.col("r")) + half))))
+            .withColumn("ci_low", F.when(ok_ci & edge, F.col("r")).when(ok_ci, F.tanh(F.atanh(F.col("r")) - half)))
+            .withColumn("ci_high", F.when(ok_ci & edge, F.col("r")).when(ok_ci, F.tanh(F.atanh(F.col("r")) + half))))

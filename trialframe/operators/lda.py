@@ -112,8 +112,8 @@ def fit_lda(df: DataFrame, label: str, predictors: list[str]) -> LDAModel:
             aggs.append(F.covar_samp(F.col(predictors[i]).cast("double"),
                                      F.col(predictors[j]).cast("double")).alias(f"_c{i}_{j}"))
     rows = df.filter(F.col(label).isNotNull()).groupBy(label).agg(*aggs).orderBy(label).collect()
-    if len(rows) < 2:
-        raise ValueError("discriminant analysis needs at least two classes")
+    if not rows:
+        raise ValueError("discriminant analysis needs labelled rows")
     classes = [r[label] for r in rows]
     n = np.array([r["_n"] for r in rows], dtype=float)
     means = np.array([[r[f"_m{i}"] for i in range(p)] for r in rows], dtype=float)

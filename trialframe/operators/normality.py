@@ -50,10 +50,10 @@ def shapiro_wilk(df: DataFrame, col: str, by: str, max_p_n: int = 5000) -> DataF
     rsn = 1.0 / F.sqrt(nn)
     m1, m2 = _m(F.lit(1.0), nn), _m(F.lit(2.0), nn)
     ss = F.sqrt(F.col("_summ2"))
-    a1 = _poly(C1, rsn) - m1 / ss
-    a2 = -m2 / ss + _poly(C2, rsn)
-    fac_big = F.sqrt((F.col("_summ2") - 2 * m1 * m1 - 2 * m2 * m2) / (1 - 2 * F.col("_a1") ** 2 - 2 * F.col("_a2") ** 2))
-    fac_small = F.sqrt((F.col("_summ2") - 2 * m1 * m1) / (1 - 2 * F.col("_a1") ** 2))
+    a1 = _poly(C1, rsn) - F.try_divide(m1, ss)
+    a2 = F.try_divide(-m2, ss) + _poly(C2, rsn)
+    fac_big = F.sqrt(F.try_divide(F.col("_summ2") - 2 * m1 * m1 - 2 * m2 * m2, 1 - 2 * F.col("_a1") ** 2 - 2 * F.col("_a2") ** 2))
+    fac_small = F.sqrt(F.try_divide(F.col("_summ2") - 2 * m1 * m1, 1 - 2 * F.col("_a1") ** 2))
     g = (g.withColumn("_a1", a1).withColumn("_a2", a2)
          .withColumn("_fac", F.when(F.col("_n") > 5, fac_big).otherwise(fac_small)))
     # Coefficient of each rank: antisymmetric around the middle, extremes from the polynomials.
@@ -62,7 +62,7 @@ def shapiro_wilk(df: DataFrame, col: str, by: str, max_p_n: int = 5000) -> DataF
     mag = (F.when(F.col("n") == 3, F.lit(math.sqrt(0.5)))
            .when(j == 1, F.col("_a1"))
            .when((j == 2) & (F.col("n") > 5), F.col("_a2"))
-           .otherwise(-_m(j, F.col("n").cast("double")) / F.col("_fac")))
+           .otherwise(F.try_divide(-_m(j, F.col("n").cast("double")), F.col("_fac"))))
     # The weight is projected first: the quantile call is opaque to the optimiser and may not sit inside an aggregate.
     num = (ranks.join(g.select(by, "_a1", "_a2", "_fac"), by)
            .withColumn("_term", sign * mag * F.col("sample"))
@@ -70,7 +70,7 @@ def shapiro_wilk(df: DataFrame, col: str, by: str, max_p_n: int = 5000) -> DataF
     res = g.join(num, by)
     ssx = F.col("_var") * (F.col("_n") - 1)
     valid = (F.col("_n") >= 3) & (F.col("_hi") > F.col("_lo"))
-    w = F.when(valid, F.least(F.lit(1.0), F.col("_num") * F.col("_num") / ssx))
+    w = F.when(valid, F.least(F.lit(1.0), F.try_divide(F.col("_num") * F.col("_num"), ssx)))
     res = res.withColumn("w", w)
     w1 = 1 - F.col("w")
     y = F.log(w1)

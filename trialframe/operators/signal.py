@@ -104,7 +104,7 @@ def rereference(raw: DataFrame, ref: str = "REF", targets=("PFC", "HPC")) -> Dat
 
 
 def clean_cue(col: str = "cue") -> Column:
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
 
 
 def presentations(cue_events: DataFrame, recordings: DataFrame, cues=("coke", "saline")) -> DataFrame:
@@ -148,10 +148,13 @@ def epoch_positions(raw: DataFrame, pres: DataFrame, before: int = 2000, length:
     Columns: recording_id, cue, event, center_idx, _start, idx, <ch>, has_<ch>, _valid (all set).
     """
     bucket = bucket or length
+    win = epoch_windows(pres, before, length, bucket)
+    # Windows cover little of a long recording: samples elsewhere leave before the shuffle where
+    # the touched buckets are few enough for Spark to broadcast them.
+    touched = win.select("recording_id", "_bucket").distinct()
     samples = (raw.withColumn("_bucket", F.floor(F.col("idx") / bucket).cast("long"))
-               .repartition("recording_id", "_bucket"))
+               .join(touched, ["recording_id", "_bucket"], "left_semi").repartition("recording_id", "_bucket"))
     pos = aligned_channels(samples, ["_bucket"], channels)
-    win = epoch_windows(pres, before, length, bucket)
     j = pos.join(win, ["recording_id", "_bucket"])
     j = j.filter((F.col("idx") >= F.col("_start")) & (F.col("idx") < F.col("_start") + length))
     valid = None

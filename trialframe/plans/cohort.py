@@ -77,17 +77,17 @@ def validate_visits(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split visit rows into (valid, quarantined).
 
     Exact repeated rows count once. A row is invalid when visit < 1, mr_delay < 0, cdr is
-    not a known rating, a present ses lies outside 1..5, a present mmse outside 0..30, or
+    not a known rating, mri_id is missing, a present ses lies outside 1..5, a present mmse outside 0..30, or
     another distinct row carries the same mri_id (all rows of that mri_id are quarantined).
     """
     d = raw.select(*VISIT_COLUMNS).distinct()
-    clash = (d.groupBy("mri_id").agg(F.count(F.lit(1)).alias("_copies")))
-    d = d.join(clash, "mri_id")
+    clash = d.groupBy("mri_id").agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
+    d = d.join(clash, "mri_id", "left")
     bad = ((F.col("visit") < 1) | (F.col("mr_delay") < 0) | ~F.col("cdr").isin(0.0, 0.5, 1.0, 2.0)
            | F.col("cdr").isNull()
            | (F.col("ses").isNotNull() & ~F.col("ses").between(1, 5))
            | (F.col("mmse").isNotNull() & ~F.col("mmse").between(0, 30))
-           | (F.col("_copies") > 1))
+           | F.col("mri_id").isNull() | F.col("_copies").isNotNull())
     d = d.withColumn("_bad", F.coalesce(bad, F.lit(True)))
     valid = d.filter(~F.col("_bad")).select(*VISIT_COLUMNS)
     quarantine = d.filter(F.col("_bad")).select(*VISIT_COLUMNS)
@@ -427,22 +427,22 @@ def ols_summary(df: DataFrame, y: str, x: str) -> DataFrame:
     resid = F.col(y) - (F.col("intercept") + F.col("slope") * F.col(x))
     # The fitted line is a single row, so broadcasting it is bounded.
     r = d.crossJoin(F.broadcast(fit.select("intercept", "slope"))).select(resid.alias("_resid"))
-    q = S.exact_quantiles(r, "_resid", (0.0, 0.25, 0.5, 0.75, 1.0)).select("_q")
+    q = S.exact_quantiles(r, "_resid", (0.0, 0.25, 0.5, 0.75, 1.0)).agg(F.first("_q").alias("_q"))  # one row, also without residuals
     rss = r.agg(F.sum(F.col("_resid") * F.col("_resid")).alias("rss"))
     out = fit.crossJoin(q).crossJoin(rss)
     dof = F.col("n") - 2
     sigma2 = F.when(dof > 0, F.col("rss") / dof)
-    se_slope = F.sqrt(sigma2 / F.col("sxx"))
-    se_int = F.sqrt(sigma2 * (1.0 / F.col("n") + F.col("mx") ** 2 / F.col("sxx")))
+    se_slope = F.sqrt(F.try_divide(sigma2, F.col("sxx")))
+    se_int = F.sqrt(sigma2 * (F.try_divide(F.lit(1.0), F.col("n")) + F.try_divide(F.col("mx") ** 2, F.col("sxx"))))
     out = (out.withColumn("se_slope", se_slope).withColumn("se_intercept", se_int)
            .withColumn("t_slope", F.try_divide(F.col("slope"), F.col("se_slope"))))
     return out.select(F.col("n").cast("bigint").alias("n"), "intercept", "slope", "se_intercept", "se_slope",
                       "t_slope", D.t_two_sided_p(F.col("t_slope"), dof).alias("p_slope"),
                       (1 - F.try_divide(F.col("rss"), F.col("syy"))).alias("r2"),
                       (F.col("t_slope") * F.col("t_slope")).alias("f"),
-                      F.col("_q")[0].alias("resid_min"), F.col("_q")[1].alias("resid_q1"),
-                      F.col("_q")[2].alias("resid_median"), F.col("_q")[3].alias("resid_q3"),
-                      F.col("_q")[4].alias("resid_max"))
+                      F.get("_q", F.lit(0)).alias("resid_min"), F.get("_q", F.lit(1)).alias("resid_q1"),
+                      F.get("_q", F.lit(2)).alias("resid_median"), F.get("_q", F.lit(3)).alias("resid_q3"),
+                      F.get("_q", F.lit(4)).alias("resid_max"))
 
 
 def ols_summary_age(spark: SparkSession, base_dir: str) -> DataFrame:

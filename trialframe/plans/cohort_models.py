@@ -72,6 +72,8 @@ def cdr_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _dementia_scores(rows: DataFrame) -> DataFrame:
     model = fit_lda(rows, "dementia", PREDICTORS)
+    if "Demented" not in model.classes:  # no row can be of that class
+        return rows.select("subject_id", "dementia", F.lit(0.0).alias("score"))
     k = model.classes.index("Demented")
     return model.posterior_frame(rows, ["subject_id", "dementia"]).select(
         "subject_id", "dementia", F.col(f"_post{k}").alias("score"))

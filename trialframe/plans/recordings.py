@@ -201,7 +201,7 @@ def checked_catalog(recordings: DataFrame, animals: DataFrame) -> DataFrame:
     """The catalog, after failing if any recording names no animal or one missing from ``animals``."""
     cat = catalog(recordings, animals)
     bad = [r["recording_id"] for r in cat.filter(F.col("treatment").isNull()).select("recording_id")
-           .orderBy("recording_id").limit(1000).collect()]
+           .orderBy("recording_id").collect()]
     if bad:
         raise ValueError(f"recordings with no known animal: {bad}")
     return cat
@@ -435,16 +435,8 @@ def trial_counts_by_condition(spark: SparkSession, base_dir: str) -> DataFrame:
 # Wavelet features
 
 
-def _cap_arrow_batches(spark: SparkSession) -> None:
-    """Packed epochs are large rows: keep Arrow batches for the Python workers small."""
-    cur = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if cur > MAX_EPOCH_BATCH:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(MAX_EPOCH_BATCH))
-
-
 def morlet_transform(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT) -> DataFrame:
     """Wavelet power and phase of every kept epoch at the low-frequency bank, sample by sample."""
-    _cap_arrow_batches(spark)
     store = epoch_store_rows(spark, base_dir).select(*EPOCH_KEY, "samples")
     schema = ("recording_id bigint, cue string, event string, channel string, freq int, offset int, "
               "power double, phase double")
@@ -465,7 +457,6 @@ def _paired_trials(spark: SparkSession, base_dir: str) -> DataFrame:
 def trial_features(spark: SparkSession, base_dir: str, families: tuple[str, ...],
                    spec: FeatureSpec = DEFAULT) -> DataFrame:
     """Per accepted trial: keys, trial_n and the requested feature families."""
-    _cap_arrow_batches(spark)
     keys = [*KEY, "trial_n"]
     pair = _paired_trials(spark, base_dir).select(*keys, "pfc", "hpc")
     names = WV.feature_names(spec, families)
