@@ -30,8 +30,9 @@ from trialframe.llm import textbytes as tb
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GRAM = 32
-#: Bytes of text per suffix array.
-SHARD_BYTES = 4_000_000
+#: Bytes of text per suffix array: of a part of one large group, and of small groups taken
+#: together, whose arrays sort fastest while they fit in a processor's cache.
+SHARD_BYTES, CACHED_BYTES = 4_000_000, 250_000
 
 
 def _slide(x: np.ndarray, width: int, pick) -> np.ndarray:
@@ -277,8 +278,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             ids, start = table.column("_id").to_numpy(), table.column("_start").to_numpy()
             a = 0
             while a < len(ids):
-                # Whole groups up to the size of a shard; a larger group alone, in several shards.
-                fit = edges[np.searchsorted(offsets[edges], offsets[a] + SHARD_BYTES, "right") - 1]
+                # Small groups together; a larger group alone, in several shards if need be.
+                fit = edges[np.searchsorted(offsets[edges], offsets[a] + CACHED_BYTES, "right") - 1]
                 stop = int(fit if fit > a else edges[np.searchsorted(edges, a, "right")])
                 cuts = np.searchsorted(offsets[a:stop], np.arange(offsets[a], offsets[stop], SHARD_BYTES)) + a
                 shards = [(data[offsets[x]:offsets[y]], offsets[x:y + 1] - offsets[x], ids[x:y], start[x:y])
