@@ -20,6 +20,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -221,9 +222,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 place, owner, gram = anchors(data, offsets, length)
                 left, right = np.maximum(place - before, offsets[owner]), np.minimum(place + length, offsets[owner + 1])
                 around = tb.SpanHashes(data)(left, right) ^ tb.mix((place - left).astype(np.uint64))
+                ids, at = part.column("_id").to_numpy()[owner], place - offsets[owner]
+                # Repeats of what this batch holds earlier are known already. They go anywhere, so that the
+                # anchors of a very common passage do not all go to one task.
+                known = np.zeros(len(at), bool)
+                both = gram ^ tb.mix(around)
+                by = np.lexsort((at, ids, both))
+                new = np.concatenate([[True], both[by][1:] != both[by][:-1]])[:len(by)]
+                lead = by[np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))]
+                known[by] = (ids[by] != ids[lead]) | (at[by] != at[lead])
+                gram = np.where(known, tb.mix(ids.astype(np.uint64) + tb.mix(at.astype(np.uint64))), gram)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), part.column("_id").take(pa.array(owner)),
-                     pa.array((place - offsets[owner]).astype(np.int32))], names=["_gram", "_around", "_id", "_at"])
+                    [pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), pa.array(ids), pa.array(at.astype(np.int32)),
+                     pa.array(known)], names=["_gram", "_around", "_id", "_at", "_known"])
 
     def sort_out(batches):
         """Anchors whose surroundings repeat an earlier one's, and those that need a comparison.
@@ -233,6 +244,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         gram = around = None
         lead, head, told = (0, 0), (0, 0), False  # first of the surroundings, first of the anchor, and whether it is out
         for b in batches:
+            known = b.filter(b.column("_known"))
+            yield pa.RecordBatch.from_arrays([known.column("_id"), known.column("_at"), pa.array(np.zeros(known.num_rows, np.int64)),
+                                              pa.array(np.zeros(known.num_rows, bool))], names=["_id", "_at", "_gram", "_open"])
+            b = b.filter(pc.invert(b.column("_known")))
             if not b.num_rows:
                 continue
             g, a, ids, at = (b.column(c).to_numpy() for c in ("_gram", "_around", "_id", "_at"))
@@ -314,7 +329,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                      pa.array([hashlib.sha256(t).hexdigest() for t in texts]), *([pa.array(texts, pa.binary())] if kept else [])],
                     names=[key, "n_bytes", "n_removed", "n_spans", "kept_sha256", *([kept] if kept else [])])
 
-    found = (rows.filter("_id is not null").mapInArrow(find, "_gram long, _around long, _id long, _at int")
+    found = (rows.filter("_id is not null").mapInArrow(find, "_gram long, _around long, _id long, _at int, _known boolean")
              .repartition("_gram").sortWithinPartitions("_gram", "_around", "_id", "_at")
              .mapInArrow(sort_out, "_id long, _at int, _gram long, _open boolean").checkpoint())
     marks = found.filter("_open").groupBy("_id").agg(F.collect_set(F.struct("_at", "_gram")).alias("_marks"))
