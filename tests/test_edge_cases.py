@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trialframe.bands import DEFAULT
-from trialframe.operators import inference, normality, ordering, wavelets
+from trialframe.operators import classify, inference, normality, ordering, wavelets
 from trialframe.operators.lda import fit_lda
 from trialframe.plans import cohort
 
@@ -53,3 +53,14 @@ def test_wavelet_transform_equals_a_direct_sum():
     wave = np.sqrt(1 / (s * np.sqrt(np.pi))) * np.exp(2j * np.pi * freqs[0] * k / fs) * np.exp(-((k / fs) ** 2) / (4 * s**2))
     direct = [sum(signal[t - j] * wave[j + fs] for j in range(max(-fs, t - 3999), min(fs, t) + 1)) for t in (0, 1500, 3999)]
     assert np.allclose(wavelets.transform(signal, bank, fs)[0][[0, 1500, 3999]], direct)
+
+
+@pytest.mark.parametrize("n, n_train", [(1, 1), (3, 2), (10, 7), (16, 11)])
+def test_whole_groups_meet_the_training_share(spark, n, n_train):
+    names = [None, *(f"rat{i}" for i in range(1, n))]
+    rows = spark.createDataFrame([(g, k) for g in names for k in range(5)], "animal string, k long")
+    split = classify.split_groups(rows, "animal", 1234)
+    sides = {(r.animal, r.split) for r in split.collect()}
+    assert split.count() == 5 * n and len(sides) == n
+    assert sum(side == "train" for _, side in sides) == n_train
+    assert sides == {(r.animal, r.split) for r in classify.split_groups(rows.repartition(3), "animal", 1234).collect()}

@@ -28,6 +28,19 @@ def seeded_split(df: DataFrame, key_cols: list[str], seed: int, train_share: flo
     return df.withColumn(name, F.when(unit_hash(seed, *key_cols) < train_share, "train").otherwise("test"))
 
 
+def split_groups(df: DataFrame, group: str, seed: int, train_share: float = 0.7, name: str = "split") -> DataFrame:
+    """Adds ``name`` = 'train' for ``train_share`` of the groups (rounded), else 'test'; no group is on both sides.
+
+    Groups are taken in an order hashed from the seed, so few groups still meet the share. Rows
+    without a group form one. Only the list of distinct groups is ranked.
+    """
+    w = Window.orderBy(unit_hash(seed, group), group)
+    n_train = F.round(F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))) * train_share)
+    side = F.when(F.row_number().over(w) <= n_train, "train").otherwise("test")
+    ranked = df.select(group).distinct().select(F.col(group).alias("_group"), side.alias(name))
+    return df.join(ranked, F.col(group).eqNullSafe(F.col("_group")), "left").drop("_group")
+
+
 def label_order(df: DataFrame, col: str) -> DataFrame:
     """Class labels numbered by descending frequency, ties alphabetical: (col, n_rows, label)."""
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))

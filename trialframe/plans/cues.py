@@ -69,22 +69,22 @@ class CueModelRun:
     test_files: str
 
 
-def train_cue_model(features: DataFrame, out_dir: str, seed: int = SEED, split_key: list[str] | None = None,
+def train_cue_model(features: DataFrame, out_dir: str, seed: int = SEED, split_group: str | None = None,
                     train_share: float = 0.7, shards: int = STREAM_SHARDS) -> CueModelRun:
     """Fit the cue classifier and leave its artefacts under ``out_dir``.
 
     Writes the quarantined rows, the fitted pipeline (for batch and stream scoring) and the
     test split as ``shards`` headed CSV files in the stream layout (trial_n, features, cue).
-    ``split_key`` defaults to the whole row content; pass e.g. an animal column to keep
-    groups on one side.
+    Rows are split by their whole content; with ``split_group`` (e.g. an animal column) whole
+    groups are.
     """
     clean, quarantine = split_clean(features)
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     classes = class_order(clean)
     if not classes:
         raise NoTrainingRows("no feature row is complete: every row misses a feature, nothing to fit")
-    key = split_key or ["trial_n", "cue", *FEATURES]
-    split = C.seeded_split(clean, key, seed, train_share)
+    split = (C.split_groups(clean, split_group, seed, train_share) if split_group
+             else C.seeded_split(clean, ["trial_n", "cue", *FEATURES], seed, train_share))
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     model = C.logistic_pipeline(FEATURES, classes).fit(train)
@@ -107,7 +107,7 @@ def train_cue_classifier_by_animal(spark: SparkSession, base_dir: str) -> DataFr
     """Same classifier with animals, not rows, split 70/30, so no animal is on both sides."""
     rows = feature_rows(spark, base_dir).withColumn("animal", animal_of())
     try:
-        run = train_cue_model(rows, run_folder(spark, "cue_model_by_animal"), split_key=["animal"])
+        run = train_cue_model(rows, run_folder(spark, "cue_model_by_animal"), split_group="animal")
     except NoTrainingRows:
         return spark.createDataFrame([], "trial_n string, animal string, " + SCORED_SCHEMA.split(", ", 1)[1])
     return C.score(run.model, run.test, ["trial_n", "animal", "cue"])
