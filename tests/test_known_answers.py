@@ -225,19 +225,18 @@ def test_histogram_edges_belong_to_lower_bin(spark):
     assert out[0]["lo_edge"] == pytest.approx(-0.5)
 
 
-@pytest.mark.parametrize("accuracy", [10000, 20])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(21)
     vals = [("a", float(x)) for x in rng.normal(size=1500)] + [("b", float(x)) for x in rng.integers(0, 5, 7)]
     vals += [("a", float("nan")), ("b", None)]
     df = spark.createDataFrame(vals, "g string, x double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    out = {r["g"]: r for r in S.exact_quantiles(df, "x", probs, ["g"], accuracy=accuracy).collect()}
+    out = {r["g"]: r for r in S.exact_quantiles(df, "x", probs, ["g"]).collect()}
     for g in ("a", "b"):
         xs = np.array([v for k, v in vals if k == g and v is not None and not np.isnan(v)])
         assert out[g]["n"] == len(xs)
         assert list(out[g]["_q"]) == pytest.approx(list(np.quantile(xs, probs)), rel=1e-12)
-    one = S.exact_quantiles(df.filter("g = 'a'"), "x", [0.5], accuracy=accuracy).first()
+    one = S.exact_quantiles(df.filter("g = 'a'"), "x", [0.5]).first()
     assert one["_q"][0] == pytest.approx(float(np.median([v for k, v in vals if k == "a" and not np.isnan(v)])))
 
 

@@ -12,7 +12,7 @@ from trialframe.operators import classify as C
 from trialframe.operators import signal as G
 from trialframe.plans import cohort, cues, recordings
 from trialframe.sources.files import write_sharded
-from trialframe.sources.lfp import current_reviews, merge_review_batch, merge_sample_batch, read_samples
+from trialframe.sources.lfp import merge_review_batch, merge_sample_batch, merged_samples, read_decisions
 from trialframe.sources.tables import read_table
 from trialframe.streaming.cue_stream import (read_stream_metrics, register_sink_view, start_metrics_stream,
                                              start_scoring_stream)
@@ -53,8 +53,18 @@ def test_sample_merge_is_idempotent_and_order_free(spark, scratch_dir):
     assert merge_sample_batch(spark, batches[0][1], two, "b0") is False
     clean, _ = G.clean_samples(raw)
     want = _rows(clean)
-    assert _rows(read_samples(spark, one + "/samples")) == want
-    assert _rows(read_samples(spark, two + "/samples")) == want
+    assert _rows(merged_samples(spark, one)) == want
+    assert _rows(merged_samples(spark, two)) == want
+
+
+def test_copies_that_disagree_across_batches_are_quarantined_for_good(spark, scratch_dir):
+    # Made-up deliveries: position 0 arrives with two values, position 1 with a value and as null.
+    first, second = _samples(spark, [(1, "PFC", 0, 1.0), (1, "PFC", 1, 5.0), (1, "PFC", 2, 7.0)]), _samples(
+        spark, [(1, "PFC", 0, 2.0), (1, "PFC", 1, None), (1, "PFC", 2, 7.0), (1, "PFC", 3, None)])
+    for name, order in (("ab", (first, second, first)), ("ba", (second, first, second))):
+        for i, batch in enumerate(order):
+            merge_sample_batch(spark, batch, f"{scratch_dir}/{name}", f"b{i}")
+        assert _rows(merged_samples(spark, f"{scratch_dir}/{name}")) == [(1, "PFC", 2, 7.0), (1, "PFC", 3, None)]
 
 
 def test_disagreeing_copies_are_quarantined(spark):
@@ -77,7 +87,7 @@ def test_review_merge_latest_wins_in_any_order(spark, scratch_dir):
     merge_review_batch(spark, df, a)
     merge_review_batch(spark, df, b)
     merge_review_batch(spark, df, b)
-    ca, cb = current_reviews(spark.read.parquet(a)), current_reviews(spark.read.parquet(b))
+    ca, cb = read_decisions(spark, a), read_decisions(spark, b)
     assert _rows(ca) == _rows(cb)
     got = {r["channel"]: r for r in ca.collect()}
     assert got["PFC"]["keep"] is False and got["PFC"]["n_reviews"] == 2

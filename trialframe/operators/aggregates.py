@@ -36,7 +36,7 @@ def corr_expr(x: str, y: str) -> tuple[Column, Column]:
 def corr_matrix(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
     """Pearson matrix with pairwise deletion: one row per (group, x, y) ordered pair, x = y included.
 
-    Columns: by..., x, y, n, corr. Partial co-moments are computed map-side per Arrow batch
+    Columns: by..., x, y, n, corr. Partial co-moments are computed once per task
     (:mod:`trialframe.operators.moments`) and merged with sums, one row per pair and group.
     """
     from trialframe.operators.moments import pairwise_corr

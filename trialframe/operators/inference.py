@@ -72,7 +72,8 @@ def group_moments(df: DataFrame, value: str, group: str) -> DataFrame:
             .agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var")))
 
 
-def _welch_cols(na: Column, ma: Column, va: Column, nb: Column, mb: Column, vb: Column):
+def welch_columns(na: Column, ma: Column, va: Column, nb: Column, mb: Column, vb: Column):
+    """(defined, standard error, t, df) of Welch's test from counts, means and variances; null where undefined."""
     ua, ub = va / na, vb / nb
     ok = (na >= 2) & (nb >= 2) & ~((va == 0) & (vb == 0))
     se = F.sqrt(ua + ub)
@@ -92,7 +93,7 @@ def welch_t_test(moments: DataFrame, group: str, a: str, b: str, conf: float = 0
     # A global aggregate always yields exactly one row, even when a group is absent.
     j = moments.agg(pick("n", a).alias("n_a"), pick("mean", a).alias("m_a"), pick("var", a).alias("v_a"),
                     pick("n", b).alias("n_b"), pick("mean", b).alias("m_b"), pick("var", b).alias("v_b"))
-    ok, se, t, dof = _welch_cols(F.col("n_a"), F.col("m_a"), F.col("v_a"), F.col("n_b"), F.col("m_b"), F.col("v_b"))
+    ok, se, t, dof = welch_columns(F.col("n_a"), F.col("m_a"), F.col("v_a"), F.col("n_b"), F.col("m_b"), F.col("v_b"))
     out = j.select(F.coalesce(F.col("n_a"), F.lit(0)).cast("bigint").alias("n_a"),
                    F.coalesce(F.col("n_b"), F.lit(0)).cast("bigint").alias("n_b"),
                    (F.col("m_a") - F.col("m_b")).alias("diff"), t.alias("t"), dof.alias("df"), se.alias("_se"),
@@ -116,7 +117,7 @@ def pairwise_welch(moments: DataFrame, group: str, alpha: float = 0.05) -> DataF
     b = moments.select(F.col(group).alias("cohort_b"), F.col("n").alias("n_b"), F.col("mean").alias("m_b"),
                        F.col("var").alias("v_b"))
     pairs = a.join(b, F.col("cohort_a") < F.col("cohort_b"))
-    ok, se, t, dof = _welch_cols(F.col("n_a"), F.col("m_a"), F.col("v_a"), F.col("n_b"), F.col("m_b"), F.col("v_b"))
+    ok, se, t, dof = welch_columns(F.col("n_a"), F.col("m_a"), F.col("v_a"), F.col("n_b"), F.col("m_b"), F.col("v_b"))
     k = F.count(F.lit(1)).over(_all_rows())
     out = (pairs.select("cohort_a", "cohort_b", t.alias("t"), dof.alias("df"))
            .withColumn("p", D.t_two_sided_p(F.col("t"), F.col("df")))

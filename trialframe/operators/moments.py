@@ -1,9 +1,9 @@
-"""Pairwise-deletion co-moments of many columns, aggregated map-side in Arrow batches.
+"""Pairwise-deletion co-moments of many columns, aggregated once per task.
 
 For p columns a correlation matrix needs, per pair, the count and sums over the rows where
 both values are present. Written as SQL aggregates that is ~2p^2 aggregate buffers per
 row; here each task computes the same numbers for its rows as a few masked matrix
-products (numpy), emits one small row per (group, pair), and Spark merges the partials
+products (numpy), adds them up over its batches, emits one small row per (group, pair), and Spark merges the partials
 with plain sums. Values are shifted by a global centre first so the sums stay accurate.
 Per-pair minimum and maximum detect exactly constant columns.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STATS = ["n", "sx", "sy", "sxx", "syy", "sxy", "xmin", "xmax", "ymin", "ymax"]
+_MERGE = {"xmin": np.minimum, "ymin": np.minimum, "xmax": np.maximum, "ymax": np.maximum}
 
 
 def _pair_stats(X: np.ndarray, chunk: int = 2048) -> dict[str, np.ndarray]:
@@ -49,23 +50,19 @@ def _partials(cols: list[str], by: list[str], centre: np.ndarray):
     iu, ju = np.triu_indices(p)
 
     def run(batches):
+        sums: dict = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
-            parts = []
-            for key, g in groups:
-                X = g[cols].to_numpy(dtype=float) - centre[None, :]
-                st = _pair_stats(X)
-                part = {"i": iu.astype(np.int32), "j": ju.astype(np.int32)}
-                for s in _STATS:
-                    part[s] = st[s][iu, ju]
-                part = pd.DataFrame(part)
-                key = key if isinstance(key, tuple) else (key,)
-                for b, k in zip(by, key):
-                    part[b] = k
-                parts.append(part)
-            yield pd.concat(parts, ignore_index=True)
+            for key, g in (pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]):
+                if g.empty:
+                    continue
+                new = _pair_stats(g[cols].to_numpy(dtype=float) - centre[None, :])
+                # A missing key is NaN, which differs from itself.
+                key = tuple(None if pd.isna(k) else k for k in (key if isinstance(key, tuple) else (key,)))
+                old = sums.get(key)
+                sums[key] = new if old is None else {s: _MERGE.get(s, np.add)(old[s], new[s]) for s in _STATS}
+        for key, stats in sums.items():
+            part = {"i": iu.astype(np.int32), "j": ju.astype(np.int32), **{s: stats[s][iu, ju] for s in _STATS}}
+            yield pd.DataFrame({**{b: [k] * len(iu) for b, k in zip(by, key)}, **part})
     return run
 
 

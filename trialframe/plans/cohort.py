@@ -106,10 +106,10 @@ def ingest_visit_table(raw: DataFrame, out_dir: str) -> DataFrame:
     return raw.sparkSession.read.parquet(f"{out_dir}/visits")
 
 
-def ingest_visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed, validated visit table with one row per scan, written under the shared folder."""
+def ingest_visits(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Typed, validated visit table with one row per scan, written to ``target`` (a rerun replaces it)."""
     from trialframe.session import run_folder
-    return ingest_visit_table(read_table(spark, base_dir, "visits"), run_folder(spark, "ingest_visits"))
+    return ingest_visit_table(read_table(spark, base_dir, "visits"), run_folder(spark, "ingest_visits", target))
 
 
 INGEST_VISITS_SQL = """
@@ -297,6 +297,12 @@ def visit_qq_normal(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.qq_normal(visits(spark, base_dir, ["cohort", "nwbv"]), "nwbv", "cohort")
 
 
+def rate_qq_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normal Q-Q table of the yearly atrophy rates per cohort, to check normality before comparing cohorts."""
+    rates = subject_rates(visits(spark, base_dir, ["subject_id", "cohort", "mr_delay", "nwbv"]))
+    return S.qq_normal(rates, "rate", "cohort")
+
+
 def visit_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian kernel density of nwbv per cohort on 512 points."""
     return S.kernel_density(visits(spark, base_dir, ["cohort", "nwbv"]), "nwbv", "cohort", 512)

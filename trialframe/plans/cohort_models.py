@@ -9,9 +9,8 @@ driver; scoring stays a projection over the rows.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from trialframe.operators import aggregates as A
 from trialframe.operators import classify as C
@@ -70,8 +69,9 @@ def cdr_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     return ct.select("predicted", F.col("cdr").alias("actual"), "n")
 
 
-def _dementia_scores(rows: DataFrame) -> DataFrame:
-    model = fit_lda(rows, "dementia", PREDICTORS)
+def _lda_dementia(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """subject_id, dementia and score (posterior of Demented) of ``rows``, by the model fitted on ``train``."""
+    model = fit_lda(train, "dementia", PREDICTORS)
     if "Demented" not in model.classes:  # no row can be of that class
         return rows.select("subject_id", "dementia", F.lit(0.0).alias("score"))
     k = model.classes.index("Demented")
@@ -81,13 +81,15 @@ def _dementia_scores(rows: DataFrame) -> DataFrame:
 
 def dementia_lda_roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC curve of the two-class discriminant posterior of Demented."""
-    scores = _dementia_scores(model_rows(spark, base_dir))
+    rows = model_rows(spark, base_dir)
+    scores = _lda_dementia(rows, rows)
     return M.roc_curve(scores, "score", "dementia", "Demented")
 
 
 def dementia_lda_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trapezoidal AUC of the two-class discriminant posterior (ties count one half)."""
-    scores = _dementia_scores(model_rows(spark, base_dir))
+    rows = model_rows(spark, base_dir)
+    scores = _lda_dementia(rows, rows)
     return M.roc_auc(scores, "score", "dementia", "Demented")
 
 
@@ -96,6 +98,7 @@ def dementia_lda_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 FOREST_TREES = 500
 SEED = 1234
+DEMENTIA = ("Demented", "Nondemented")  # in the order of dementia_code
 
 
 def _split_subjects(rows: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
@@ -103,128 +106,147 @@ def _split_subjects(rows: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataF
     return s.filter(F.col("split") == "train").drop("split"), s.filter(F.col("split") == "test").drop("split")
 
 
-def _levels(rows: DataFrame, col: str) -> list:
-    """Sorted distinct values of a class column (one row per class reaches the driver)."""
-    return [r[0] for r in rows.select(col).distinct().orderBy(col).collect()]
-
-
-def _labelled(rows: DataFrame, col: str, levels: list) -> DataFrame:
-    lv = F.array(*[F.lit(v) for v in levels])
+def _labelled(rows: DataFrame, col: str, levels) -> DataFrame:
+    """Rows with a feature vector and the position of ``col`` in ``levels`` as label."""
     feats = VectorAssembler(inputCols=PREDICTORS, outputCol="features", handleInvalid="skip")
-    return feats.transform(rows.withColumn("label", (F.array_position(lv, F.col(col)) - 1).cast("double")))
-
+    position = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col)) - 1
+    return feats.transform(rows.withColumn("label", position.cast("double")))
 
-def _votes(trees, rows: DataFrame, keys: list[str], n_classes: int) -> DataFrame:
-    """Per-class tree vote counts for each row, evaluated in Arrow batches."""
-    data = rows.select(*keys, *[F.col(c).cast("double").alias(c) for c in PREDICTORS])
-    fields = [f for f in data.schema.fields if f.name in keys]
-    schema = StructType(fields + [StructField("votes", ArrayType(LongType()))])
-    return data.mapInPandas(FR.vote_batches(trees, PREDICTORS, keys, n_classes), schema)
 
-
-def _fit_forest(train: DataFrame, col: str, levels: list, trees: int = FOREST_TREES, seed: int = SEED):
-    model = FR.forest_classifier(trees, seed).fit(_labelled(train, col, levels))
-    return model, FR.parse_trees(model.toDebugString)
-
-
-def _rating_forest(spark: SparkSession, base_dir: str):
-    rows = model_rows(spark, base_dir)
-    levels = [float(x) for x in _levels(rows, "cdr")]
-    train, test = _split_subjects(rows)
-    model, trees = _fit_forest(train, "cdr", levels)
-    return rows, levels, train, test, model, trees
+def _forest(train: DataFrame, col: str, levels, trees: int = FOREST_TREES) -> FR.Forest:
+    return FR.fit_forest(_labelled(train, col, levels), "subject_id", len(levels), SEED, trees, bags=min(trees, 25))
 
 
-def _predict_from_votes(votes: DataFrame, levels: list, n_trees: int) -> DataFrame:
-    lv = F.array(*[F.lit(float(v)) for v in levels])
-    top = F.array_max("votes")
-    # array_position finds the first maximum, so ties go to the smaller rating.
-    return (votes.withColumn("predicted", F.element_at(lv, F.array_position(F.col("votes"), top).cast("int")))
-            .withColumn("vote_share", top / float(n_trees)))
+def _rating_votes(forest: FR.Forest, test: DataFrame, keep: list[str]) -> DataFrame:
+    """keep..., predicted rating (ties to the smaller one) and the share of trees that voted for it."""
+    votes = forest.votes(_labelled(test, "cdr", RATINGS), keep)
+    rating = F.element_at(F.array(*[F.lit(r) for r in RATINGS]), FR.majority("votes") + 1)
+    return votes.select(*keep, rating.alias("predicted"), (F.array_max("votes") / float(forest.trees)).alias("vote_share"))
 
 
 def cdr_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """500-tree forest of the rating on 70% of subjects; majority vote and its share for the rest."""
-    _, levels, _, test, _, trees = _rating_forest(spark, base_dir)
-    votes = _votes(trees, test, ["subject_id", "cdr"], len(levels))
-    return _predict_from_votes(votes, levels, len(trees)).select("subject_id", "cdr", "predicted", "vote_share")
-
-
-def shuffle_within_buckets(df: DataFrame, key: str, col: str, seed: int, bucket_rows: int = 4096) -> DataFrame:
-    """Permute the values of ``col`` among rows, uniformly within random buckets of about ``bucket_rows``.
-
-    Rows are spread over buckets by a hash; inside a bucket, the value of the i-th row in a
-    second hash order moves to the i-th row in key order. Windows are bounded by the bucket size.
-    """
-    n = df.count()
-    buckets = max(1, -(-n // bucket_rows))
-    b = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets))
-    d = df.withColumn("_b", b)
-    by_key = Window.partitionBy("_b").orderBy(key)
-    by_hash = Window.partitionBy("_b").orderBy(F.xxhash64(F.lit(seed + 1), F.col(key)), key)
-    left = d.withColumn("_i", F.row_number().over(by_key)).drop(col)
-    right = d.select("_b", F.row_number().over(by_hash).alias("_i"), F.col(col))
-    return left.join(right, ["_b", "_i"]).drop("_b", "_i")
+    train, test = _split_subjects(model_rows(spark, base_dir))
+    return _rating_votes(_forest(train, "cdr", RATINGS), test, ["subject_id", "cdr"])
 
 
 def cdr_forest_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gini importance (normalised) and permutation importance on test subjects, per predictor."""
-    _, levels, _, test, model, trees = _rating_forest(spark, base_dir)
-    gini = [float(x) for x in model.featureImportances.toArray()]
-    test = test.select("subject_id", "cdr", *PREDICTORS).cache()
-    copies = test.withColumn("_perm", F.lit(""))
-    for j, p in enumerate(PREDICTORS):
-        copies = copies.unionByName(shuffle_within_buckets(test, "subject_id", p, SEED + 17 * (j + 1))
-                                    .withColumn("_perm", F.lit(p)))
-    votes = _predict_from_votes(_votes(trees, copies, ["subject_id", "cdr", "_perm"], len(levels)),
-                                levels, len(trees))
-    acc = votes.groupBy("_perm").agg(F.avg((F.col("predicted") == F.col("cdr")).cast("double")).alias("acc"))
-    base = acc.filter(F.col("_perm") == "").select(F.col("acc").alias("_base"))
-    imp = spark.createDataFrame(list(zip(PREDICTORS, gini)), "predictor string, gini_importance double")
-    perm = acc.filter(F.col("_perm") != "").crossJoin(base).select(
-        F.col("_perm").alias("predictor"), (F.col("_base") - F.col("acc")).alias("permutation_importance"))
-    w = Window.orderBy(F.desc("gini_importance"), F.asc("predictor"))
-    # Nine predictors: the ranking window runs over the importance table only.
-    return (imp.join(perm, "predictor", "left").withColumn("rank", F.row_number().over(w).cast("int"))
-            .select("predictor", "gini_importance", "permutation_importance", "rank"))
+    train, test = _split_subjects(model_rows(spark, base_dir))
+    forest = _forest(train, "cdr", RATINGS)
+    copies = FR.shuffled_columns(test.select("subject_id", "cdr", *PREDICTORS), "subject_id", PREDICTORS, SEED)
+    right = (F.col("predicted") == F.col("cdr")).cast("double")
+    accuracy = _rating_votes(forest, copies, ["subject_id", "cdr", "shuffled"]).groupBy("shuffled").agg(F.avg(right).alias("accuracy"))
+    plain = accuracy.filter("shuffled IS NULL").select(F.col("accuracy").alias("plain"))
+    # Nine predictors and one row of plain accuracy.
+    drop = accuracy.filter("shuffled IS NOT NULL").crossJoin(plain).select(
+        F.col("shuffled").alias("predictor"), (F.col("plain") - F.col("accuracy")).alias("permutation_importance"))
+    gini = spark.createDataFrame(list(zip(PREDICTORS, forest.importances())), "predictor string, gini_importance double")
+    rank = F.row_number().over(Window.orderBy(F.desc("gini_importance"), "predictor"))
+    return gini.join(drop, "predictor", "left").select(
+        "predictor", "gini_importance", "permutation_importance", rank.cast("int").alias("rank"))
 
 
 def cdr_forest_oob_error(spark: SparkSession, base_dir: str, trees: int = FOREST_TREES) -> DataFrame:
-    """Out-of-bag error as trees are added (t = 1..trees), overall and per rating."""
-    rows = model_rows(spark, base_dir)
-    levels = [float(x) for x in _levels(rows, "cdr")]
-    train, _ = _split_subjects(rows)
-    lab = _labelled(train, "cdr", levels).select("subject_id", "features", "label", *PREDICTORS)
-    fitted, wcols = FR.fit_bagged_trees(lab, "subject_id", trees, SEED)
-    data = lab.select("subject_id", F.col("label").cast("long").alias("label"),
-                      *[F.col(c).cast("double").alias(c) for c in PREDICTORS],
-                      *[FR.bag_weight(SEED, t, "subject_id").alias(w) for t, w in enumerate(wcols)])
-    schema = "trees int, cls int, n_classified long, n_wrong long"
-    per = (data.mapInPandas(FR.oob_batches(fitted, PREDICTORS, "label", len(levels)), schema)
-           .groupBy("trees", "cls").agg(F.sum("n_classified").alias("nc"), F.sum("n_wrong").alias("nw")))
-    names = {0.0: "err_0", 0.5: "err_05", 1.0: "err_1", 2.0: "err_2"}
-    aggs = [F.try_divide(F.sum("nw"), F.sum("nc").cast("double")).alias("oob_error")]
-    for rating, name in names.items():
-        k = levels.index(rating) if rating in levels else None
-        if k is None:
-            aggs.append(F.lit(None).cast("double").alias(name))
-        else:
-            aggs.append(F.try_divide(F.sum(F.when(F.col("cls") == k, F.col("nw"))),
-                                     F.sum(F.when(F.col("cls") == k, F.col("nc"))).cast("double")).alias(name))
-    return per.groupBy("trees").agg(*aggs).select(F.col("trees").cast("int"), "oob_error", *names.values())
+    """Out-of-bag error of the rating forest as trees are added (t = 1..trees), overall and per rating."""
+    train, _ = _split_subjects(model_rows(spark, base_dir))
+    votes = _forest(train, "cdr", RATINGS, trees).out_of_bag(_labelled(train, "cdr", RATINGS), ["subject_id", "label"])
+    curve = FR.out_of_bag_curve(votes, "subject_id", "label", len(RATINGS))
+
+    def error(of) -> Column:
+        return F.try_divide(F.sum(F.when(of, F.col("n_wrong"))), F.sum(F.when(of, F.col("n_classified"))))
+    names = ("err_0", "err_05", "err_1", "err_2")
+    return curve.groupBy(F.col("trees").cast("int").alias("trees")).agg(
+        error(F.lit(True)).alias("oob_error"), *[error(F.col("label") == k).alias(n) for k, n in enumerate(names)])
+
+
+def _oob_confusion(train: DataFrame, col: str, levels, codes, target: str) -> DataFrame:
+    labelled = _labelled(train, col, levels)
+    votes = _forest(train, col, levels).out_of_bag(labelled, ["subject_id", "label"])
+    counts = F.array(*[F.count_if(F.col("vote") == k) for k in range(len(levels))])
+    code = F.array(*[F.lit(float(c)) for c in codes])
+    named = votes.groupBy("subject_id", "label").agg(FR.majority(counts).alias("_class")).select(
+        F.element_at(code, F.col("label").cast("int") + 1).alias("actual"), F.element_at(code, F.col("_class") + 1).alias("predicted"))
+    cells = A.crosstab_full(named.filter("predicted IS NOT NULL"), "actual", "predicted",
+                            levels=named.select(F.col("actual").alias("_l")).distinct())
+    row = Window.partitionBy("actual")
+    wrong = F.sum(F.when(F.col("actual") != F.col("predicted"), F.col("n")).otherwise(0)).over(row)
+    return cells.select(F.lit(target).alias("target"), "actual", "predicted", "n",
+                        F.try_divide(wrong, F.sum("n").over(row)).alias("class_error"))
+
+
+def forest_oob_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which classes the rating forest and the dementia forest confuse, judged by the trees that never saw a subject."""
+    train, _ = _split_subjects(model_rows(spark, base_dir))
+    return (_oob_confusion(train, "cdr", RATINGS, RATINGS, "cdr")
+            .unionByName(_oob_confusion(train, "dementia", DEMENTIA, (1, 2), "dementia")))
+
+
+# ---------------------------------------------------------------------------------------------
+# Quality on subjects that the models have not seen
+
+
+def _heldout_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """model, cdr and predicted for every test subject and both rating models."""
+    train, test = _split_subjects(model_rows(spark, base_dir))
+    lda = fit_lda(train, "cdr", PREDICTORS).posterior_frame(test, ["subject_id", "cdr"])
+    forest = _rating_votes(_forest(train, "cdr", RATINGS), test, ["subject_id", "cdr"])
+    return (lda.select(F.lit("lda").alias("model"), "cdr", "predicted")
+            .unionByName(forest.select(F.lit("forest").alias("model"), "cdr", "predicted")))
+
+
+def heldout_rating_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality per model and rating on unseen subjects, and whether it beats always naming the commonest rating."""
+    report = M.class_quality(_heldout_ratings(spark, base_dir), "predicted", "cdr", by=["model"])
+    return report.select("model", "cdr", (F.col("tp") + F.col("fn")).alias("n_actual"),
+                         (F.col("tp") + F.col("fp")).alias("n_predicted"), F.col("tp").alias("n_correct"),
+                         "sensitivity", "specificity", "ppv", "npv", "balanced_accuracy",
+                         "accuracy", "acc_low", "acc_high", "nir", "kappa", "nir_p")
+
+
+def heldout_rating_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted against actual rating counts per model on unseen subjects, empty cells included."""
+    # One row per model and pair of ratings.
+    cells = _heldout_ratings(spark, base_dir).groupBy("model", "predicted", F.col("cdr").alias("actual")).agg(
+        F.count(F.lit(1)).alias("n")).checkpoint()
+    levels = F.array_distinct(F.concat(F.collect_set("predicted"), F.collect_set("actual")))
+    grid = (cells.agg(levels.alias("_levels"))
+            .select(F.explode(F.array(F.lit("lda"), F.lit("forest"))).alias("model"), "_levels")
+            .select("model", F.explode("_levels").alias("predicted"), "_levels")
+            .select("model", "predicted", F.explode("_levels").alias("actual")))
+    return grid.join(cells, ["model", "predicted", "actual"], "left").select(
+        "model", "predicted", "actual", F.coalesce("n", F.lit(0).cast("long")).alias("n"))
+
+
+def _dementia_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """model, sample, dementia and score: both models on the test subjects, discriminant analysis on its own too."""
+    train, test = _split_subjects(model_rows(spark, base_dir))
+    sampled = train.withColumn("sample", F.lit("train")).unionByName(test.withColumn("sample", F.lit("test")))
+    lda = _lda_dementia(train, sampled).join(sampled.select("subject_id", "sample"), "subject_id")
+    forest = _forest(train, "dementia", DEMENTIA)
+    votes = forest.votes(_labelled(test, "dementia", DEMENTIA), ["dementia", "subject_id"])
+    return lda.select(F.lit("lda").alias("model"), "sample", "dementia", "score").unionByName(votes.select(
+        F.lit("forest").alias("model"), F.lit("test").alias("sample"), "dementia",
+        (F.col("votes")[0] / float(forest.trees)).alias("score")))
+
+
+def dementia_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missed patients and false alarms of the two-class models, with Demented as the positive class."""
+    called = F.when(F.col("score") >= 0.5, DEMENTIA[0]).otherwise(DEMENTIA[1])
+    counts = M.confusion_counts(_dementia_scores(spark, base_dir).withColumn("called", called), "called", "dementia",
+                                DEMENTIA[0], by=["model", "sample"])
+    return M.binary_quality(counts).select(
+        "model", "sample", F.lit(DEMENTIA[0]).alias("positive"), "tp", "fp", "tn", "fn", "sensitivity", "specificity", "ppv",
+        "npv", "balanced_accuracy", "accuracy", "acc_low", "acc_high", "nir", "kappa", "mcnemar_p")
+
+
+def heldout_roc_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC curves of both dementia models on unseen subjects, to compare them and choose a threshold."""
+    scores = _dementia_scores(spark, base_dir).filter("sample = 'test'")
+    return M.roc_points(scores, "score", "dementia", DEMENTIA[0], by=["model"])
 
 
 def compare_models_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out AUC for dementia of a two-class discriminant model and a two-class forest."""
-    rows = model_rows(spark, base_dir)
-    train, test = _split_subjects(rows)
-    lda = fit_lda(train, "dementia", PREDICTORS)
-    k = lda.classes.index("Demented")
-    lda_scores = lda.posterior_frame(test, ["subject_id", "dementia"]).select(
-        "dementia", F.col(f"_post{k}").alias("score"), F.lit("lda").alias("model"))
-    levels = ["Demented", "Nondemented"]
-    _, trees = _fit_forest(train, "dementia", levels)
-    fv = _votes(trees, test, ["subject_id", "dementia"], 2)
-    forest_scores = fv.select("dementia", (F.col("votes")[0] / float(len(trees))).alias("score"),
-                              F.lit("forest").alias("model"))
-    return M.roc_auc(lda_scores.unionByName(forest_scores), "score", "dementia", "Demented", by=["model"])
+    scores = _dementia_scores(spark, base_dir).filter("sample = 'test'")
+    return M.roc_auc(scores, "score", "dementia", DEMENTIA[0], by=["model"])

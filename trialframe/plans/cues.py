@@ -94,10 +94,13 @@ def train_cue_model(features: DataFrame, out_dir: str, seed: int = SEED, split_g
                        f"{out_dir}/test_files")
 
 
-def train_cue_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out test rows scored by the logistic cue model trained on a seeded 70% of clean rows."""
+def train_cue_classifier(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Held-out test rows scored by the logistic cue model trained on a seeded 70% of clean rows.
+
+    The model and its files go to ``target``; a rerun replaces them.
+    """
     try:
-        run = train_cue_model(feature_rows(spark, base_dir), run_folder(spark, "cue_model"))
+        run = train_cue_model(feature_rows(spark, base_dir), run_folder(spark, "cue_model", target))
     except NoTrainingRows:
         return spark.createDataFrame([], SCORED_SCHEMA)
     return C.score(run.model, run.test, ["trial_n", "cue"])
@@ -229,3 +232,28 @@ def assemble_feature_files(spark: SparkSession, files: dict[str, dict[str, str]]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*key, "cue", *FEATURES)
+
+
+def treatment_effect_by_feature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch test of every trial feature between treated and control animals, per cue.
+
+    An animal counts once, with the mean over its trials, however many it has. Fails when a trial
+    names no animal of the ``animals`` table.
+    """
+    from trialframe.operators.inference import welch_columns
+    rows = feature_rows(spark, base_dir).withColumn("animal", animal_of())
+    per = rows.groupBy("animal", "cue").agg(*[F.avg(c).alias(c) for c in FEATURES])
+    # One row per animal and cue from here on.
+    per = per.join(read_table(spark, base_dir, "animals").select("animal", "treatment"), "animal", "left").checkpoint()
+    unknown = [r["animal"] for r in per.filter("treatment IS NULL").select("animal").distinct().collect()]
+    if unknown:
+        raise ValueError(f"trials of animals that the animals table does not hold: {unknown}")
+    values = per.unpivot(["cue", "treatment"], FEATURES, "feature", "value")
+    sides = {"chabc": "ChABC", "vehicle": "Vehicle"}
+    stats = [f(F.when(F.col("treatment") == t, F.col("value"))).alias(f"{name}_{side}")
+             for side, t in sides.items() for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))]
+    grid = spark.createDataFrame([(f, c) for f in FEATURES for c in ("coke", "saline")], "feature string, cue string")
+    out = grid.join(values.groupBy("feature", "cue").agg(*stats), ["feature", "cue"], "left").fillna(0, ["n_chabc", "n_vehicle"])
+    _, _, t, dof = welch_columns(*[F.col(f"{name}_{side}") for side in sides for name in ("n", "mean", "var")])
+    return out.withColumns({"t": t, "df": dof}).select(
+        "feature", "cue", "n_chabc", "n_vehicle", "mean_chabc", "mean_vehicle", "t", "df", D.t_two_sided_p("t", "df").alias("p"))

@@ -9,14 +9,17 @@ windows, packing and per-trial feature work then run without further shuffles.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from trialframe.bands import DEFAULT, FeatureSpec
+from trialframe.bands import DEFAULT, FEATURES, FeatureSpec
 from trialframe.operators import signal as G
 from trialframe.operators.aggregates import corr_expr
 from trialframe.operators import wavelets as WV
+from trialframe.operators.classify import score
+from trialframe.plans.cues import NoTrainingRows, feature_rows, train_cue_model
 from trialframe.session import run_folder
 from trialframe.sources.lfp import REVIEW_KEY, current_reviews, ingest_samples, merge_review_batch
 from trialframe.sources.tables import read_table
@@ -35,9 +38,9 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 # Samples
 
 
-def load_lfp_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_lfp_samples(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Clean sample table (one row per recording, channel and position), written under the shared folder."""
-    return ingest_samples(_raw(spark, base_dir), run_folder(spark, "lfp_samples"))
+    return ingest_samples(_raw(spark, base_dir), run_folder(spark, "lfp_samples", target))
 
 
 LOAD_LFP_SAMPLES_SQL = """
@@ -273,11 +276,9 @@ FROM lr JOIN ru USING (recording_id, cue) GROUP BY lr.recording_id, lr.cue
 """
 
 
-def upsert_trial_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current keep/drop decision per presentation and channel, merged into a review log (latest wins)."""
-    log = f"{run_folder(spark, 'trial_reviews')}/log"
-    merge_review_batch(spark, read_table(spark, base_dir, "trial_reviews"), log)
-    return current_reviews(spark.read.parquet(log))
+def upsert_trial_reviews(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Current keep/drop decision per presentation and channel, merged into the decisions in ``target`` (latest wins)."""
+    return merge_review_batch(spark, read_table(spark, base_dir, "trial_reviews"), run_folder(spark, "trial_reviews", target))
 
 
 UPSERT_TRIAL_REVIEWS_SQL = """
@@ -381,9 +382,9 @@ def read_epoch_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(path).select(*cols)
 
 
-def build_epoch_store(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_epoch_store(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Number kept trials, attach animal and treatment, and store packed epochs by treatment, cue, region."""
-    path = f"{run_folder(spark, 'epoch_store')}/store"
+    path = f"{run_folder(spark, 'epoch_store', target)}/store"
     write_epoch_store(epoch_store_rows(spark, base_dir), path)
     return read_epoch_store(spark, path)
 
@@ -451,13 +452,13 @@ def _paired_trials(spark: SparkSession, base_dir: str) -> DataFrame:
     pair = packed.groupBy(*KEY).agg(
         F.first(F.when(F.col("channel") == "PFC", F.col("samples")), ignorenulls=True).alias("pfc"),
         F.first(F.when(F.col("channel") == "HPC", F.col("samples")), ignorenulls=True).alias("hpc"))
-    return pair.join(acc.select(*KEY, "trial_n"), KEY)
+    return pair.join(acc.select(*KEY, "trial_n", "animal", "treatment"), KEY)
 
 
 def trial_features(spark: SparkSession, base_dir: str, families: tuple[str, ...],
-                   spec: FeatureSpec = DEFAULT) -> DataFrame:
-    """Per accepted trial: keys, trial_n and the requested feature families."""
-    keys = [*KEY, "trial_n"]
+                   spec: FeatureSpec = DEFAULT, more: tuple[str, ...] = ()) -> DataFrame:
+    """Per accepted trial: keys, trial_n, ``more`` (animal, treatment) and the requested feature families."""
+    keys = [*KEY, "trial_n", *more]
     pair = _paired_trials(spark, base_dir).select(*keys, "pfc", "hpc")
     names = WV.feature_names(spec, families)
     base = StructType([f for f in pair.schema.fields if f.name in keys])
@@ -495,10 +496,10 @@ def write_feature_files(features: DataFrame, out_dir: str, spec: FeatureSpec = D
     return {cue: {name: f"{out_dir}/{name}/cue={cue}" for name in spec.families()} for cue in CUES}
 
 
-def lfp_trial_features(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT) -> DataFrame:
+def lfp_trial_features(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT, target: str | None = None) -> DataFrame:
     """Raw recordings to the labelled 66-feature trial table, also written as per-cue feature files."""
     feats = trial_features(spark, base_dir, ("power", "ispc", "pac"), spec)
-    out = run_folder(spark, "lfp_trial_features")
+    out = run_folder(spark, "lfp_trial_features", target)
     table = feats.select(*KEY, "trial_n", *spec.feature_columns())
     table.write.mode("overwrite").parquet(f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
@@ -506,6 +507,68 @@ def lfp_trial_features(spark: SparkSession, base_dir: str, spec: FeatureSpec = D
     return written
 
 
+def score_recorded_trials(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Cue predicted for every accepted presentation from its raw signal, by the saved cue model.
+
+    ``model_path`` names a model saved by the training job; without one that job runs first. Label and
+    scores are null where no model could be trained, scores also where a feature is missing.
+    """
+    features = trial_features(spark, base_dir, ("power", "ispc", "pac"), more=("animal", "treatment"))
+    keep = [*KEY, "trial_n", "animal", "treatment"]
+    if model_path is None:
+        try:
+            model_path = train_cue_model(feature_rows(spark, base_dir), run_folder(spark, "cue_model")).model_path
+        except NoTrainingRows:
+            return features.select(*keep, *[F.lit(None).cast("double").alias(c) for c in ("label", "prediction", "probability")])
+    known = None
+    for c in FEATURES:
+        ok = F.col(c).isNotNull() & ~F.isnan(c)
+        known = ok if known is None else known & ok
+    scored = score(PipelineModel.load(model_path), features.withColumn("_known", known), [*keep, "_known"])
+    probability = F.when(F.col("_known"), F.col("probability"))
+    return scored.select(*keep, "label", F.when(probability > 0.5, 1.0).when(probability.isNotNull(), 0.0).alias("prediction"),
+                         probability.alias("probability"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Responses over time
+
+
+def evoked_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean signal after each cue, sample by sample, with its standard error, per treatment and region."""
+    kept, epochs = kept_trials(spark, base_dir)
+    trials = accepted(kept, _decisions(spark, base_dir)).select(*KEY, "treatment")
+    n = F.count("value")
+    return epochs.join(trials, KEY).groupBy("treatment", "cue", "channel", "offset").agg(
+        n.alias("n_trials"), F.avg("value").alias("mean_value"), (F.stddev_samp("value") / F.sqrt(n)).alias("sem"))
+
+
+def _accepted_epochs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Packed epochs of accepted presentations: keys, channel, treatment, samples."""
+    kept, epochs = kept_trials(spark, base_dir)
+    trials = accepted(kept, _decisions(spark, base_dir)).select(*KEY, "treatment")
+    return G.pack_epochs(epochs.join(trials.select(*KEY), KEY, "left_semi")).join(trials, KEY)
+
+
+def epoch_band_power_long(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT) -> DataFrame:
+    """Normalised power per trial, region, frequency and time window, to check band edges and the early/late split."""
+    schema = ("recording_id bigint, cue string, event string, channel string, freq int, window string, band string, "
+              "norm_power double")
+    return _accepted_epochs(spark, base_dir).select(*EPOCH_KEY, "samples").mapInPandas(WV.window_power_batches(spec, EPOCH_KEY), schema)
+
+
+def mean_power_map(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT, start: int = 1400) -> DataFrame:
+    """Normalised power averaged over trials per frequency and offset from ``start`` on: the table behind a spectrogram.
+
+    Each task adds up its trials per treatment, cue and region before anything is shuffled.
+    """
+    group = ["treatment", "cue", "channel"]
+    schema = "treatment string, cue string, channel string, freq int, offset int, n bigint, total double"
+    sums = _accepted_epochs(spark, base_dir).select(*group, "samples").mapInPandas(WV.power_sum_batches(spec, group, start), schema)
+    out = sums.groupBy(*group, "freq", "offset").agg(F.sum("n").alias("n_trials"), F.sum("total").alias("_total"))
+    return out.select(*group, "freq", "offset", "n_trials", (F.col("_total") / F.col("n_trials")).alias("mean_power"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL for the epoch chain (DuckDB, over the raw tables)
 

@@ -44,25 +44,19 @@ def build_session(master: str | None = None, app_name: str = "trialframe",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (also used for ``checkpoint()``).
 
-    When the setting is unset and the session runs in local mode, a fresh scratch folder is
-    named for it. On a cluster an unset setting is an error: a machine-local folder would
-    not be visible to the executors.
+    An unset setting is an error: a machine-local folder would not be visible to the executors.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not d and sc.getCheckpointDir():
         d = sc.getCheckpointDir()
     if not d:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set: jobs that write tables need a shared folder")
-        import tempfile
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="trialframe-") + "/checkpoints")
-        d = sc.getCheckpointDir()
+        raise RuntimeError("spark.checkpoint.dir is not set: jobs that write tables need a shared folder")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of one job under the shared folder."""
-    return f"{shared_dir(spark)}/trialframe/{name}-{uuid.uuid4().hex[:12]}"
+def run_folder(spark: SparkSession, name: str, target: str | None = None) -> str:
+    """``target`` if one is named, else a fresh folder for one run of one job under the shared folder."""
+    return target or f"{shared_dir(spark)}/trialframe/{name}-{uuid.uuid4().hex[:12]}"

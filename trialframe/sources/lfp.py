@@ -40,35 +40,46 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merged_batches(spark: SparkSession, target_dir: str) -> set[str]:
+def _is_merged(spark: SparkSession, target_dir: str, batch_id: str) -> bool:
     log = _read_or_none(spark, f"{target_dir}/_merged_batches")
-    return set() if log is None else {r["batch_id"] for r in log.select("batch_id").distinct().collect()}
+    return log is not None and not log.filter(F.col("batch_id") == batch_id).isEmpty()
 
 
 def merge_sample_batch(spark: SparkSession, batch: DataFrame, target_dir: str, batch_id: str) -> bool:
-    """Upsert one arrival batch into ``<target_dir>/samples`` by (recording_id, channel, idx).
+    """Merge one arrival batch into the table that :func:`merged_samples` reads, by (recording_id, channel, idx).
 
-    New keys are inserted; keys already present are left alone. Keys whose copies disagree
-    within the batch go to ``<target_dir>/quarantine``. Returns False when the batch was
-    already merged.
+    New keys are inserted; copies with the value already held change nothing. A key whose copies
+    disagree, within the batch or with an earlier one, is quarantined for good, so the outcome does not
+    depend on the order of batches. Returns False when the batch was already merged.
     """
-    if batch_id in merged_batches(spark, target_dir):
+    if _is_merged(spark, target_dir, batch_id):
         return False
     clean, quarantine = clean_samples(batch)
+    disagreeing = quarantine.select(*SAMPLE_KEY)
     target = _read_or_none(spark, f"{target_dir}/samples")
     if target is not None:
-        # Only the batch's recordings are read from the target (partition pruning).
-        recs = [r["recording_id"] for r in clean.select("recording_id").distinct().collect()]
-        existing = target.filter(F.col("recording_id").isin(recs)).select(*SAMPLE_KEY)
-        clean = clean.join(existing, SAMPLE_KEY, "left_anti")
+        # Only the batch's recordings are read from the target.
+        held = (target.select(F.col("recording_id").cast("bigint"), "channel", "idx", F.struct("value").alias("_held"))
+                .join(clean.select("recording_id").distinct(), "recording_id", "left_semi"))
+        both = clean.join(held, SAMPLE_KEY, "left")
+        changed = F.col("_held").isNotNull() & ~F.col("_held.value").eqNullSafe(F.col("value"))
+        disagreeing = disagreeing.unionByName(both.filter(changed).select(*SAMPLE_KEY))
+        clean = both.filter("_held IS NULL").drop("_held")
+    # Disagreements are found against the table as it was, so they are written before it grows.
+    disagreeing.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{target_dir}/quarantine")
     (clean.sortWithinPartitions(*SAMPLE_KEY)
      .write.mode("append").partitionBy("recording_id").parquet(f"{target_dir}/samples"))
-    quarantine.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{target_dir}/quarantine")
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
         f"{target_dir}/_merged_batches")
     return True
 
 
+def merged_samples(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The samples merged so far, without quarantined keys."""
+    bad = spark.read.parquet(f"{target_dir}/quarantine").select(*SAMPLE_KEY)
+    return read_samples(spark, f"{target_dir}/samples").join(bad, SAMPLE_KEY, "left_anti")
+
+
 def current_reviews(reviews: DataFrame) -> DataFrame:
     """Latest decision per (recording_id, cue, event, channel); n_reviews = distinct review times.
 
@@ -81,11 +92,25 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     return g.select(*REVIEW_KEY, "_last.keep", "_last.reviewer", "_last.reviewed_at", "n_reviews")
 
 
-def merge_review_batch(spark: SparkSession, batch: DataFrame, log_dir: str) -> None:
-    """Append a batch of review rows to the review log, skipping rows it already holds."""
+def merge_review_batch(spark: SparkSession, batch: DataFrame, target_dir: str) -> DataFrame:
+    """Merge a batch of reviews into the decision table ``<target_dir>/decisions`` and return that table.
+
+    ``<target_dir>/log`` keeps every distinct review. Only the decisions of the batch's recordings are
+    written anew, so merging a batch again, or after a crash, gives the same table.
+    """
     cols = [*REVIEW_KEY, "keep", "reviewer", "reviewed_at"]
-    b = batch.select(*cols).distinct()
-    log = _read_or_none(spark, log_dir)
-    if log is not None:
-        b = b.subtract(log.select(*cols))
-    b.write.mode("append").parquet(log_dir)
+    new = batch.select(*cols).distinct()
+    log = _read_or_none(spark, f"{target_dir}/log")
+    (new if log is None else new.subtract(log.select(*cols))).write.mode("append").parquet(f"{target_dir}/log")
+    touched = spark.read.parquet(f"{target_dir}/log").join(batch.select("recording_id").distinct(), "recording_id", "left_semi")
+    (current_reviews(touched).repartition("recording_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("recording_id").parquet(f"{target_dir}/decisions"))
+    return read_decisions(spark, target_dir)
+
+
+def read_decisions(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The decision table kept by :func:`merge_review_batch`, also while it is empty."""
+    schema = ("cue string, event string, channel string, keep boolean, reviewer string, reviewed_at timestamp_ntz, "
+              "n_reviews bigint, recording_id bigint")
+    return spark.read.schema(schema).parquet(f"{target_dir}/decisions").select(
+        *REVIEW_KEY, "keep", "reviewer", "reviewed_at", "n_reviews")
