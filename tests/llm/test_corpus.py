@@ -110,6 +110,20 @@ def test_language_network_learns_and_marks_unknown(spark):
     assert byte_language.fit_language_network(table.limit(0), F.lit(True)) is None
 
 
+def test_language_stage_rejects_the_uncertain_and_names_the_unlabelled(spark):
+    texts = made_up_texts(150)
+    # Made up for the test: half of each language, so neither is likely, and texts without a label.
+    mixed = [(900, ("lorem ipsum dolor amet " * 6)[:128] + ("quick brown foxes jumps " * 6)[:128], None, "s", 1)]
+    rows = [(i, t, None if i % 10 == 4 else lang, "s", 1) for i, t, lang in texts]
+    docs = spark.createDataFrame([*rows, *mixed, (950, "12 34", "aa", "s", 1)], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert not set(got) & {900, 950} and len(got) >= 295
+    assert all(got[i] == lang for i, _, lang in texts if i in got)
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, bare, "")
+    assert kept.count() == 301 and kept.filter("lang is not null").count() == 0
+
+
 def test_toxicity_generalises_to_new_spellings(spark):
     texts = made_up_texts(80)
     rude = ["grumbulous", "grumbulent", "grumbulist", "ungrumbul"]  # made-up insults that share a stem

@@ -150,6 +150,19 @@ def fit_language_network(docs: DataFrame, usable: Column, key: str = "doc_id", t
     return train_byte_network([t for t, _ in sample], [x for _, x in sample], **settings) if sample else None
 
 
+def least_certainty(docs: DataFrame, net: ByteNetwork, usable: Column, key: str = "doc_id", text: str = "text",
+                    lang: str = "lang", per_label: int = 600) -> float:
+    """Certainty below which the network does not know a text's language; 0 without labelled ``usable`` rows.
+
+    It lies half way between a mere guess and what 99 of 100 labelled texts reach that the
+    network has not learned from. Languages count alike, however many texts they have.
+    """
+    sample = bounded_rows(docs.filter(usable & F.col(lang).isNotNull()), key, lang, per_label).select(text)
+    usual = identify_language(sample, net, text).filter(F.col("lang_pred") != UNKNOWN).agg(F.percentile("score", F.lit(0.01))).first()[0]
+    guess = 1 / len(net.languages)
+    return 0.0 if usual is None else min(usual, (guess + usual) / 2)
+
+
 def identify_language(docs: DataFrame, net: ByteNetwork | None, text: str = "text", language: str = "lang_pred",
                       score: str = "score") -> DataFrame:
     """Add the most likely language of each whole text and its probability.
