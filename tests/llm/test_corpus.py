@@ -42,6 +42,26 @@ def test_repeats_equal_a_plain_scan(spark, monkeypatch, shard):
     assert got == want
 
 
+def test_texts_around_a_common_passage_are_compared_in_small_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 3_000)
+    sizes, whole_groups = spark.sparkContext.accumulator(0), repeats.groups.whole_groups
+
+    def watched(batches, key):
+        for table, edges in whole_groups(batches, key):
+            sizes.add(int((np.diff(edges) > 3_000 // 168).sum()))
+            yield table, edges
+
+    monkeypatch.setattr(repeats.groups, "whole_groups", watched)
+    rng = np.random.default_rng(4)
+    text = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    passage, tail = text(150), text(90)
+    texts = [text(120) + passage + (tail if i % 40 == 7 else "") + text(120) for i in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    want = plain_removal({i: t.encode() for i, t in enumerate(texts)}, 100)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.remove_repeats(table).collect()}
+    assert got == want and sizes.value == 0
+
+
 def test_suffix_array_and_common_prefixes():
     data = np.frombuffer(b"banana$bananas and bananas" + b"na" * 40, np.uint8)
     ends = np.repeat([30, len(data)], [30, len(data) - 30])

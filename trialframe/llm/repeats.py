@@ -7,10 +7,11 @@ have equal anchors, so only texts around equal anchors need comparing.
 1. Anchors are dealt out by hash. Where the text around an anchor equals that around an earlier
    one as a whole, all strings with that anchor are repeats and no text is compared.
 2. The text around the anchors that are left, which stand at the edges of repeated passages, is
-   collected by anchor in shards. Each shard gets a suffix array (doubling the sorted length and
-   sorting only what is still tied), the common prefixes of neighbouring suffixes, and from
-   these the first place of each string. Shards are merged by binary search in sorted
-   fingerprints of these strings.
+   collected by anchor in shards of bounded size. Each shard gets a suffix array (doubling the
+   sorted length and sorting only what is still tied), the common prefixes of neighbouring
+   suffixes, and from these the first place of each string.
+3. Where an anchor has several shards, each lists its first strings by fingerprint, and the
+   earliest place of each fingerprint is found over all shards.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialframe.llm import groups
@@ -31,9 +32,9 @@ from trialframe.llm import textbytes as tb
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GRAM = 32
-#: Bytes of text per suffix array: of a part of one large group, and of small groups taken
+#: Bytes of text per suffix array: of one shard of an anchor's texts, and of small shards taken
 #: together, whose arrays sort fastest while they fit in a processor's cache.
-SHARD_BYTES, CACHED_BYTES = 4_000_000, 250_000
+SHARD_BYTES, CACHED_BYTES = 1_000_000, 250_000
 
 
 def _slide(x: np.ndarray, width: int, pick) -> np.ndarray:
@@ -136,12 +137,8 @@ def common_prefixes(data: np.ndarray, ends: np.ndarray, order: np.ndarray) -> np
     return (shared[last] - (place - at[last]))[order]
 
 
-def _earlier(key, start, other_key, other_start):
-    return (key < other_key) | ((key == other_key) & (start < other_start))
-
-
-def first_strings(data: np.ndarray, offsets: np.ndarray, key: np.ndarray, start: np.ndarray, length: int, prints: bool):
-    """Strings of ``length`` bytes in a shard: (place, is the first such string here, fingerprint if ``prints``).
+def first_strings(data: np.ndarray, offsets: np.ndarray, key: np.ndarray, start: np.ndarray, length: int):
+    """Strings of ``length`` bytes in a shard: (place in the shard, piece, place in its text, is the first such string here).
 
     ``key`` and ``start`` say where each piece of the shard begins in the corpus.
     """
@@ -160,31 +157,7 @@ def first_strings(data: np.ndarray, offsets: np.ndarray, key: np.ndarray, start:
     new = np.concatenate([[True], group[by][1:] != group[by][:-1]])[:len(by)]
     lead = by[np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))] if len(by) else by
     first[by] = (key[piece[by]] == key[piece[lead]]) & (at[by] == at[lead])
-    return place, piece, at, first, (tb.SpanHashes(data)(place, place + length) if prints else None)
-
-
-def repeated_strings(pieces: list[tuple], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key, start) of every string of ``length`` bytes in the shards that also starts earlier in one of them."""
-    found = [first_strings(*p, length, len(pieces) > 1) + (p[2],) for p in pieces]
-    prints, keys, starts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for _, piece, at, first, mark, key in found if len(found) > 1 else []:
-        # Merge by binary search: the earliest place of each fingerprint so far.
-        mark, one = np.unique(mark[first], return_index=True)
-        own_key, own_at = key[piece[first]][one], at[first][one]
-        slot = np.searchsorted(prints, mark)
-        known = prints[np.minimum(slot, max(len(prints) - 1, 0))] == mark if len(prints) else np.zeros(len(mark), bool)
-        old = slot[known]
-        better = _earlier(own_key[known], own_at[known], keys[old], starts[old])
-        keys[old[better]], starts[old[better]] = own_key[known][better], own_at[known][better]
-        prints, keys, starts = (np.insert(a, slot[~known], b[~known]) for a, b in ((prints, mark), (keys, own_key), (starts, own_at)))
-    out = []
-    for _, piece, at, first, mark, key in found:
-        gone = ~first
-        if len(found) > 1:
-            slot = np.searchsorted(prints, mark)
-            gone |= _earlier(keys[slot], starts[slot], key[piece], at)
-        out.append((key[piece[gone]], at[gone]))
-    return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
+    return place, piece, at, first
 
 
 def runs(key: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -213,6 +186,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     count as earlier than each other.
     """
     before = length - GRAM  # a string may begin so far ahead of its anchor
+    shard_rows = max(1, SHARD_BYTES // (before + length))
     rows = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
 
     def find(batches):
@@ -240,13 +214,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         """Anchors whose surroundings repeat an earlier one's, and those that need a comparison.
 
         Works on sorted batches with a few values carried over, so an anchor of any frequency fits.
+        The different surroundings of an anchor are numbered, and each ``shard_rows`` of them form a shard.
         """
         gram = around = None
+        seen = 0  # surroundings of the last anchor after its first
         lead, head, told = (0, 0), (0, 0), False  # first of the surroundings, first of the anchor, and whether it is out
         for b in batches:
             known = b.filter(b.column("_known"))
             yield pa.RecordBatch.from_arrays([known.column("_id"), known.column("_at"), pa.array(np.zeros(known.num_rows, np.int64)),
-                                              pa.array(np.zeros(known.num_rows, bool))], names=["_id", "_at", "_gram", "_open"])
+                                              pa.array(np.full(known.num_rows, -1))], names=["_id", "_at", "_gram", "_shard"])
             b = b.filter(pc.invert(b.column("_known")))
             if not b.num_rows:
                 continue
@@ -259,18 +235,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             lead_id, lead_at = np.where(own < 0, lead[0], ids[own]), np.where(own < 0, lead[1], at[own])
             repeat = ~other & ((ids != lead_id) | (at != lead_at))
             second = other & ~new
+            number = np.cumsum(second)
+            number = np.where(top < 0, seen + number, number - number[top])
             heads = np.unique(top[second])
             rest = np.concatenate([heads[heads >= 0], index[second]])
-            out = [(ids[repeat], at[repeat], np.zeros(repeat.sum(), np.int64), np.zeros(repeat.sum(), bool)),
-                   (ids[rest], at[rest], g[rest], np.ones(len(rest), bool))]
+            out = [(ids[repeat], at[repeat], np.zeros(repeat.sum(), np.int64), np.full(repeat.sum(), -1)),
+                   (ids[rest], at[rest], g[rest], number[rest] // shard_rows)]
             if (heads < 0).any() and not told:
-                out.append((np.array([head[0]]), np.array([head[1]]), np.array([gram]), np.array([True])))
+                out.append((np.array([head[0]]), np.array([head[1]]), np.array([gram]), np.array([0])))
             told = bool(second[top == top[-1]].any() or (told and top[-1] < 0))
-            gram, around, lead = g[-1], a[-1], (lead_id[-1], lead_at[-1])
+            gram, around, lead, seen = g[-1], a[-1], (lead_id[-1], lead_at[-1]), number[-1]
             head = (ids[top[-1]], at[top[-1]]) if top[-1] >= 0 else head
             cols = [np.concatenate([o[k] for o in out]) for k in range(4)]
             yield pa.RecordBatch.from_arrays([pa.array(cols[0].astype(np.int64)), pa.array(cols[1].astype(np.int32)),
-                                              pa.array(cols[2].astype(np.int64)), pa.array(cols[3])], names=["_id", "_at", "_gram", "_open"])
+                                              pa.array(cols[2].astype(np.int64)), pa.array(cols[3])], names=["_id", "_at", "_gram", "_shard"])
 
     def cut(batches):
         """Text around the anchors that need a comparison."""
@@ -284,24 +262,37 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 left, right = np.maximum(place - before, offsets[owner]), np.minimum(place + length, offsets[owner + 1])
                 index, ends = tb.gather(left, right - left)
                 pieces = pa.Array.from_buffers(pa.binary(), len(left), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[index])])
-                yield pa.RecordBatch.from_arrays([fields.field("_gram"), part.column("_id").take(pa.array(owner)),
-                                                  pa.array(left - offsets[owner]), pieces], names=["_gram", "_id", "_start", "_piece"])
+                group = fields.field("_gram").to_numpy().view(np.uint64) + tb.mix(fields.field("_shard").to_numpy().astype(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), fields.field("_gram"), part.column("_id").take(pa.array(owner)),
+                                                  pa.array(left - offsets[owner]), pieces], names=["_group", "_gram", "_id", "_start", "_piece"])
+
+    span_names = ["_id", "_from", "_to", "_gram", "_print"]
 
     def compare(batches):
-        for table, edges in groups.whole_groups(batches, "_gram"):
+        """Ranges that repeat earlier text of their shard, and the first strings of anchors with several shards.
+
+        The former have no ``_gram`` and a ``_print`` of their own, so that they spread over all tasks.
+        """
+        for table, edges in groups.whole_groups(batches, "_group"):
             data, offsets = tb.flat(table.column("_piece"))
-            ids, start = table.column("_id").to_numpy(), table.column("_start").to_numpy()
+            gram, ids, start = (table.column(c).to_numpy() for c in ("_gram", "_id", "_start"))
+            shared = np.isin(gram, several)
             a = 0
             while a < len(ids):
-                # Small groups together; a larger group alone, in several shards if need be.
+                # Small shards together; a larger one alone.
                 fit = edges[np.searchsorted(offsets[edges], offsets[a] + CACHED_BYTES, "right") - 1]
                 stop = int(fit if fit > a else edges[np.searchsorted(edges, a, "right")])
-                cuts = np.searchsorted(offsets[a:stop], np.arange(offsets[a], offsets[stop], SHARD_BYTES)) + a
-                shards = [(data[offsets[x]:offsets[y]], offsets[x:y + 1] - offsets[x], ids[x:y], start[x:y])
-                          for x, y in zip(cuts, [*cuts[1:], stop], strict=True) if y > x]
-                key_, at = repeated_strings(shards, length)
-                k, s, e = runs(key_, at, at + length)
-                yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(s.astype(np.int32)), pa.array(e.astype(np.int32))], names=["_id", "_from", "_to"])
+                own = data[offsets[a]:offsets[stop]]
+                place, piece, at, first = first_strings(own, offsets[a:stop + 1] - offsets[a], ids[a:stop], start[a:stop], length)
+                k, s, e = runs(ids[a:stop][piece[~first]], at[~first], at[~first] + length)
+                yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(s.astype(np.int32)), pa.array(e.astype(np.int32)),
+                                                  pa.nulls(len(k), pa.int64()), pa.array(tb.mix((k + (s << 40)).astype(np.uint64)).view(np.int64))], names=span_names)
+                tell = np.flatnonzero(first & shared[a:stop][piece]) if shared[a:stop].any() else []
+                if len(tell):
+                    prints = tb.SpanHashes(own)(place[tell], place[tell] + length)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[a:stop][piece[tell]]), pa.array(at[tell].astype(np.int32)), pa.array((at[tell] + length).astype(np.int32)),
+                         pa.array(gram[a:stop][piece[tell]]), pa.array(prints.view(np.int64))], names=span_names)
                 a = stop
 
     output = f"{key} long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + (f", {kept} binary" if kept else "")
@@ -331,13 +322,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     found = (rows.filter("_id is not null").mapInArrow(find, "_gram long, _around long, _id long, _at int, _known boolean")
              .repartition("_gram").sortWithinPartitions("_gram", "_around", "_id", "_at")
-             .mapInArrow(sort_out, "_id long, _at int, _gram long, _open boolean").checkpoint())
-    marks = found.filter("_open").groupBy("_id").agg(F.collect_set(F.struct("_at", "_gram")).alias("_marks"))
+             .mapInArrow(sort_out, "_id long, _at int, _gram long, _shard long").checkpoint())
+    # Anchors with several shards are few: each has more than shard_rows different surroundings.
+    several = np.array([r[0] for r in found.filter("_shard > 0").select("_gram").distinct().collect()], np.int64)
+    marks = found.filter("_shard >= 0").groupBy("_id").agg(F.collect_set(F.struct("_at", "_gram", "_shard")).alias("_marks"))
     keyed = rows.filter("_id is not null")  # both joins below read the same shuffle of the texts
-    pieces = (keyed.join(marks, "_id").mapInArrow(cut, "_gram long, _id long, _start long, _piece binary")
-              .repartition("_gram").sortWithinPartitions("_gram"))
-    spans = (pieces.mapInArrow(compare, "_id long, _from int, _to int")
-             .union(found.filter("not _open").select("_id", (F.col("_at") - before).alias("_from"), (F.col("_at") + length).alias("_to")))
+    pieces = (keyed.join(marks, "_id").mapInArrow(cut, "_group long, _gram long, _id long, _start long, _piece binary")
+              .repartition("_group").sortWithinPartitions("_group"))
+    compared = pieces.mapInArrow(compare, "_id long, _from int, _to int, _gram long, _print long")
+    if len(several):
+        place = F.struct("_id", "_from")
+        compared = (compared.withColumn("_first", F.min(place).over(Window.partitionBy("_gram", "_print")))
+                    .filter(F.col("_gram").isNull() | (place > F.col("_first"))))
+    spans = (compared.select("_id", "_from", "_to")
+             .union(found.filter("_shard < 0").select("_id", (F.col("_at") - before).alias("_from"), (F.col("_at") + length).alias("_to")))
              .groupBy("_id").agg(F.collect_list(F.struct("_from", "_to")).alias("_spans")))
     whole = rows.filter("_id is null").withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType))
     return keyed.join(spans, "_id", "left").unionByName(whole).mapInArrow(remove, output)
