@@ -54,6 +54,23 @@ def test_dropout_varies_by_seed_and_row_but_repeats(spark, vocab):
     assert len({tuple(x) for x in first}) > 3
 
 
+def test_dropout_draws_anew_for_every_occurrence(spark, vocab):
+    text = "understanding " * 3000
+    got = pieces.encode_with_dropout(table(spark, [text]), vocab, rate=0.1).first().pieces
+    mark = int(vocab.table(pieces._hash_all([b" "]))[0])
+    starts = [i for i, p in enumerate(got) if p == mark or vocab.bytes[vocab.starts[p]] == 32]
+    assert len({tuple(got[a:b]) for a, b in zip(starts, starts[1:], strict=False)}) > 20
+
+    # Sharing work must not change what each occurrence would get alone.
+    data = np.frombuffer(("the international " * 50 + "ab" * 60).encode(), np.uint8)
+    words = pieces.Words(data, np.array([0, len(data)]))
+    keys = np.arange(1, len(words.text_of) + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    flat, at, which = pieces.encode_occurrences(words, keys, vocab, 0.1)
+    alone, alone_at = pieces.encode_words(words.data, words.first[words.word_of], words.last[words.word_of], keys, vocab, 0.1)
+    for i, w in enumerate(which):
+        assert flat[at[w]:at[w + 1]].tolist() == alone[alone_at[i]:alone_at[i + 1]].tolist()
+
+
 def test_merging_in_step_equals_the_agenda(vocab):
     rng = np.random.default_rng(1)
     symbols = [int(vocab.table(pieces._hash_all([c.encode()]))[0]) for c in "aeinrst hodlu"]

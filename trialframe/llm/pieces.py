@@ -1,13 +1,15 @@
 """Encoding texts into the pieces of a merge-type vocabulary with seeded dropout, and decoding them.
 
 Merging starts from the characters of a word and joins the best adjacent pair again and again.
-With dropout a candidate merge is skipped for good if a hash of the seed, the word, its draw
-and the merge's place falls below a threshold, so a text gets a varied but repeatable
-segmentation. Every segmentation decodes to the same text: a character that is not in the
+With dropout a candidate merge is skipped for good if a hash of the seed, the row, the word's
+number in the text and the merge's place falls below a threshold, so every occurrence of a word
+gets a segmentation of its own, and a rerun repeats it. Every segmentation decodes to the same text: a character that is not in the
 vocabulary is written as its bytes, and a space is put before each text and taken off again.
 
 Pieces never run from one word into the space before the next, so words are independent. A
-worker encodes each distinct (word, draw) of a slice of texts once, all of them in step.
+worker encodes each distinct word of a slice of texts once without dropout. This also serves the
+occurrences that skip none of the merges met on the way; the others are encoded one by one. All
+words of a slice are merged in step.
 """
 
 from __future__ import annotations
@@ -94,7 +96,7 @@ class Words:
     each occurrence; ``first`` and ``last`` are the distinct words' places in ``data``.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, salt: np.ndarray | None = None):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
         lengths = np.diff(offsets)
         full = np.flatnonzero(lengths)
         starts = offsets[full] + np.arange(len(full))
@@ -108,9 +110,6 @@ class Words:
         ends = np.append(at[1:], len(self.data))
         self.text_of = full[np.searchsorted(starts, at, "right") - 1]
         hashes = tb.SpanHashes(self.data)(at, ends)
-        if salt is not None:
-            nth = np.arange(len(at)) - np.searchsorted(self.text_of, self.text_of)
-            hashes = tb.mix(hashes + salt(self.text_of, nth))
         self.hashes, one, self.word_of = np.unique(hashes, return_index=True, return_inverse=True)
         self.first, self.last = at[one], ends[one]
 
@@ -128,14 +127,22 @@ class Characters:
         self.count = np.searchsorted(self.at, self.offsets[1:]) - self.begin
 
 
-def _skipped(key, start, middle, end, rate: float):
-    """Whether dropout skips the merge of characters [start, middle) and [middle, end) of a word."""
-    place = (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
-    return (tb.mix(key ^ tb.mix(place)) >> np.uint64(11)).astype(np.float64) < rate * 2.0**53
+def _place_hash(start, middle, end) -> np.ndarray:
+    """Hash of the merge of characters [start, middle) and [middle, end) of a word."""
+    return tb.mix((start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64))
 
 
-def merge_by_agenda(symbols: list[int], key: np.uint64, vocab: Vocabulary, rate: float) -> tuple[list[int], list[int]]:
-    """Merge one word with a priority queue; returns symbol ids and the character where each starts."""
+def _skipped(key, place: np.ndarray, rate: float) -> np.ndarray:
+    """Whether dropout skips the merges with these place hashes in the occurrences with these keys."""
+    return (tb.mix(key ^ place) >> np.uint64(11)).astype(np.float64) < rate * 2.0**53
+
+
+def merge_by_agenda(symbols: list[int], key: np.uint64, vocab: Vocabulary, rate: float,
+                    met: list | None = None) -> tuple[list[int], list[int]]:
+    """Merge one word with a priority queue; returns symbol ids and the character where each starts.
+
+    The place hashes of all candidate merges are added to ``met``.
+    """
     places, n = vocab.merge_places(), len(symbols)
     ids, start = list(symbols), list(range(n))
     before, after, end = list(range(-1, n - 1)), [*range(1, n), -1], list(range(1, n + 1))
@@ -144,10 +151,12 @@ def merge_by_agenda(symbols: list[int], key: np.uint64, vocab: Vocabulary, rate:
     def offer(pairs: list[tuple[int, int]]) -> None:
         found = [(places.get(ids[a] << 32 | ids[b]) if ids[a] >= 0 and ids[b] >= 0 else None, a, b) for a, b in pairs]
         found = [x for x in found if x[0] is not None]
-        if found and rate > 0:
+        if found and (rate > 0 or met is not None):
             a, b = np.array([x[1] for x in found]), np.array([x[2] for x in found])
-            skip = _skipped(key, a, b, np.array([end[x] for x in b]), rate)
-            found = [x for x, s in zip(found, skip, strict=True) if not s]
+            place = _place_hash(a, b, np.array([end[x] for x in b]))
+            if met is not None:
+                met.append(place)
+            found = [x for x, s in zip(found, _skipped(key, place, rate), strict=True) if not s]
         for place, a, b in found:
             heapq.heappush(agenda, (place, a, b, end[b]))
 
@@ -164,28 +173,33 @@ def merge_by_agenda(symbols: list[int], key: np.uint64, vocab: Vocabulary, rate:
     return [ids[i] for i in left], left
 
 
-def merge_in_step(ids: np.ndarray, counts: np.ndarray, keys: np.ndarray, vocab: Vocabulary, rate: float):
+def merge_in_step(ids: np.ndarray, counts: np.ndarray, keys: np.ndarray, vocab: Vocabulary, rate: float,
+                  met: list | None = None):
     """Merge many short words at once, the best pair of each word per step.
 
     ``ids`` (words, width) holds symbols, -2 beyond a word's end. Returns final ids, the
-    character where each symbol starts, and the number of symbols of each word.
+    character where each symbol starts, and the number of symbols of each word. All candidate
+    merges are added to ``met`` as arrays (word, place hash).
     """
     n, width = ids.shape
     out, out_at, out_n = np.full((n, width), -2, np.int32), np.zeros((n, width), np.int32), counts.copy()
     edge = np.broadcast_to(np.arange(width + 1, dtype=np.int32), (n, width + 1)).copy()
 
-    def offers(left, right, a, b, c, key):
+    def offers(left, right, a, b, c, row):
         place = np.full(left.shape, _NONE, np.int32)
         at = np.nonzero((left >= 0) & (right >= 0))
         found = vocab.merges(left[at].astype(np.uint64) << np.uint64(32) | right[at].astype(np.uint64))
         ok = found >= 0
-        if rate > 0:
-            ok[ok] = ~_skipped(key[at[0]][ok], a[at][ok], b[at][ok], c[at][ok], rate)
+        if rate > 0 or met is not None:
+            word, where = row[at[0]][ok], _place_hash(a[at][ok], b[at][ok], c[at][ok])
+            if met is not None:
+                met.append((word, where))
+            ok[ok] = ~_skipped(keys[word], where, rate)
         place[tuple(x[ok] for x in at)] = found[ok]
         return place
 
     rows = np.arange(n)
-    best = offers(ids[:, :-1], ids[:, 1:], edge[:, :-2], edge[:, 1:-1], edge[:, 2:], keys)
+    best = offers(ids[:, :-1], ids[:, 1:], edge[:, :-2], edge[:, 1:-1], edge[:, 2:], rows)
     while len(rows):
         m = ids.shape[1]
         j = best.argmin(axis=1) if m > 1 else np.zeros(len(rows), int)
@@ -194,7 +208,7 @@ def merge_in_step(ids: np.ndarray, counts: np.ndarray, keys: np.ndarray, vocab:
         if not live.all():
             over = rows[~live]
             out[over, :m], out_at[over, :m] = ids[~live], edge[~live, :-1]
-            rows, ids, edge, best, keys, j, place = rows[live], ids[live], edge[live], best[live], keys[live], j[live], place[live]
+            rows, ids, edge, best, j, place = rows[live], ids[live], edge[live], best[live], j[live], place[live]
             if not len(rows):
                 break
         k = np.arange(len(rows))
@@ -209,15 +223,19 @@ def merge_in_step(ids: np.ndarray, counts: np.ndarray, keys: np.ndarray, vocab:
             r, s = k[there], side[there]
             if len(r):
                 best[r, s] = offers(ids[r, s][:, None], ids[r, s + 1][:, None], edge[r, s][:, None],
-                                    edge[r, s + 1][:, None], edge[r, s + 2][:, None], keys[r])[:, 0]
+                                    edge[r, s + 1][:, None], edge[r, s + 2][:, None], rows[r])[:, 0]
     return out, out_at, out_n
 
 
-def encode_words(words: Words, keys: np.ndarray, vocab: Vocabulary, rate: float) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all distinct words, concatenated, and the offsets of each word in them."""
-    chars = Characters(words.data, words.first, words.last)
+def encode_words(data: np.ndarray, first: np.ndarray, last: np.ndarray, keys: np.ndarray, vocab: Vocabulary, rate: float,
+                 met: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of the words at [first, last), concatenated, and the offsets of each word in them.
+
+    All candidate merges are added to ``met`` as arrays (word, place hash).
+    """
+    chars = Characters(data, first, last)
     symbols = vocab.table(tb.SpanHashes(chars.data)(chars.at[:-1], chars.at[1:]))
-    n = len(words.first)
+    n = len(first)
     parts, low = [], 0
     for width in _WIDTHS:
         some = np.flatnonzero((chars.count > low) & (chars.count <= width))
@@ -227,13 +245,19 @@ def encode_words(words: Words, keys: np.ndarray, vocab: Vocabulary, rate: float)
                 continue
             inside = np.arange(width) < chars.count[rows, None]
             at = np.minimum(chars.begin[rows, None] + np.arange(width), len(symbols) - 1)
+            own_met = None if met is None else []
             ids, place, count = merge_in_step(np.where(inside, symbols[at], -2).astype(np.int32), chars.count[rows],
-                                              keys[rows], vocab, rate)
+                                              keys[rows], vocab, rate, own_met)
+            if own_met:
+                met += [(rows[word], where) for word, where in own_met]
             used = np.arange(width) < count[:, None]
             parts.append((np.repeat(rows, count), ids[used], (chars.begin[rows, None] + place)[used]))
     for row in np.flatnonzero(chars.count > low):
         own = symbols[chars.begin[row]:chars.begin[row] + chars.count[row]].tolist()
-        ids, place = merge_by_agenda(own, keys[row], vocab, rate)
+        own_met = None if met is None else []
+        ids, place = merge_by_agenda(own, keys[row], vocab, rate, own_met)
+        if own_met:
+            met += [(np.full(len(where), row), where) for where in own_met]
         parts.append((np.full(len(ids), row), np.array(ids, np.int32), chars.begin[row] + np.array(place)))
     if not parts:
         return np.zeros(0, np.int32), np.zeros(n + 1, np.int64)
@@ -249,6 +273,33 @@ def encode_words(words: Words, keys: np.ndarray, vocab: Vocabulary, rate: float)
     return flat.astype(np.int32), offsets
 
 
+def encode_occurrences(words: Words, keys: np.ndarray, vocab: Vocabulary, rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece ids of all segmentations needed, their offsets, and the segmentation of each occurrence of a word.
+
+    ``keys`` has a key for each occurrence. One that skips no merge met without dropout ends like that.
+    """
+    n = len(words.first)
+    met: list | None = [] if rate > 0 else None
+    flat, at = encode_words(words.data, words.first, words.last, np.zeros(n, np.uint64), vocab, 0.0, met)
+    if not met:
+        return flat, at, words.word_of
+    word, where = (np.concatenate(x) for x in zip(*met, strict=True))
+    where = where[np.argsort(word, kind="stable")]
+    count = np.bincount(word, minlength=n)
+    begin = np.cumsum(count) - count
+    varied = np.zeros(len(keys), bool)
+    for some in np.array_split(np.arange(len(keys)), len(keys) // 50_000 + 1):
+        own = words.word_of[some]
+        index, _ = tb.gather(begin[own], count[own])
+        owner = np.repeat(some, count[own])
+        varied[owner[_skipped(keys[owner], where[index], rate)]] = True
+    own = words.word_of[varied]
+    more, more_at = encode_words(words.data, words.first[own], words.last[own], keys[varied], vocab, rate)
+    which = words.word_of.copy()
+    which[varied] = n + np.arange(len(own))
+    return np.concatenate([flat, more]), np.concatenate([at, at[-1] + more_at[1:]]), which
+
+
 def decode_ids(ids: np.ndarray, ends: np.ndarray, vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of the texts whose piece ids end at ``ends``, without the space put before each."""
     index, at = tb.gather(vocab.starts[ids], vocab.sizes[ids])
@@ -259,18 +310,19 @@ def decode_ids(ids: np.ndarray, ends: np.ndarray, vocab: Vocabulary) -> tuple[np
     return vocab.bytes[index[kept]], ends - np.concatenate([[0], np.cumsum(full)])
 
 
-def encode_with_dropout(docs: DataFrame, vocab: Vocabulary, rate: float = 0.1, seed: int = 11, draws: int = 8,
+def encode_with_dropout(docs: DataFrame, vocab: Vocabulary, rate: float = 0.1, seed: int = 11,
                         key: str = "doc_id", text: str = "text", pieces: str = "pieces",
-                        lossless: str | None = None) -> DataFrame:
+                        lossless: str | None = None, copy: str | None = None) -> DataFrame:
     """Add the piece ids of each whole text, skipping each candidate merge with probability ``rate``.
 
-    An occurrence of a word takes one of ``draws`` segmentations, picked by a hash of the seed,
-    the row's key and the word's number in the text. Rate 0 gives the plain segmentation. A
-    null text gives null and an empty text an empty array. Repeated rows get equal pieces. With
+    Merges are drawn anew for every occurrence of a word, by a hash of the seed, the row's key and
+    the word's number in the text. Rate 0 gives the plain segmentation. A null text gives null
+    and an empty text an empty array. Repeated rows get equal pieces, unless ``copy`` names a
+    column of whole numbers that tells them apart; it is left out of the result. With
     ``lossless``, a column of that name tells whether decoding the pieces gives the text back.
     Input columns named like the results are replaced.
     """
-    keep = [c for c in docs.columns if c not in (pieces, lossless)]
+    keep = [c for c in docs.columns if c not in (pieces, lossless, copy)]
     schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(pieces, T.ArrayType(T.IntegerType()))]
                           + ([T.StructField(lossless, T.BooleanType())] if lossless else []))
     start = np.uint64(seed * 2 + 1) * np.uint64(0x9E3779B1)
@@ -281,10 +333,12 @@ def encode_with_dropout(docs: DataFrame, vocab: Vocabulary, rate: float = 0.1, s
                 data, offsets = tb.flat(part.column(text))
                 names, name_at = tb.flat(part.column(key).cast(pa.string()))
                 row_key = tb.SpanHashes(names)(name_at[:-1], name_at[1:]) ^ start
-                salt = (lambda text_of, nth: tb.mix(row_key[text_of] + nth.astype(np.uint64)) % np.uint64(draws)) if rate > 0 else None
-                words = Words(data, offsets, salt)
-                flat, at = encode_words(words, tb.mix(words.hashes ^ start), vocab, rate)
-                index, ends = tb.gather(at[words.word_of], np.diff(at)[words.word_of])
+                if copy:
+                    row_key = row_key ^ tb.mix(part.column(copy).to_numpy().astype(np.uint64))
+                words = Words(data, offsets)
+                nth = np.arange(len(words.text_of)) - np.searchsorted(words.text_of, words.text_of)
+                flat, at, which = encode_occurrences(words, tb.mix(row_key[words.text_of] + nth.astype(np.uint64)), vocab, rate)
+                index, ends = tb.gather(at[which], np.diff(at)[which])
                 ends = ends[np.searchsorted(words.text_of, np.arange(part.num_rows + 1))].astype(np.int32)
                 nulls = part.column(text).is_null()
                 ids = flat[index]
@@ -297,7 +351,7 @@ def encode_with_dropout(docs: DataFrame, vocab: Vocabulary, rate: float = 0.1, s
                     extra.append(pa.array(same, pa.bool_()))
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in keep], *extra], names=schema.names)
 
-    return docs.select(*keep).mapInArrow(run, schema)
+    return docs.select(*keep, *([copy] if copy else [])).mapInArrow(run, schema)
 
 
 def decode_pieces(encoded: DataFrame, vocab: Vocabulary, pieces: str = "pieces", text: str = "decoded") -> DataFrame:
