@@ -156,6 +156,15 @@ def test_toxicity_generalises_to_new_spellings(spark):
     assert score[0] > 0.5 > 0.3 > score[1] and score[2] == score[3] == 0
 
 
+def test_copies_of_a_document_get_different_pieces(spark):
+    text = "understanding international organisations " * 5
+    docs = spark.createDataFrame([(1, text, "en", "s", 1)] * 6 + [(2, None, None, "s", 1)], "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.training_pieces(spark, docs, "").collect()
+    assert len(got) == 7 and len({tuple(r.pieces) for r in got if r.doc_id == 1}) == 6 and all(r.lossless for r in got)
+    again = corpus_pipeline.training_pieces(spark, docs.repartition(3), "").collect()
+    assert sorted(map(str, got)) == sorted(map(str, again))
+
+
 def test_pipeline_stages_keep_columns_and_clean_texts(spark):
     rows = [(i, f"{t} {i} " + " ".join(f"w{i}x{k}" for k in range(20)), lang, f"s{i % 2}", 1) for i, t, lang in made_up_texts(20)]
     rows += [(100, rows[0][1], "aa", "s0", 1), (101, None, "aa", None, None), (102, "!!", "bb", "s1", 2), rows[1]]
