@@ -79,12 +79,21 @@ def test_boilerplate_is_judged_per_site(spark):
     rows += [(50 + i, "b", f"Menu\nother {i}") for i in range(3)] + [(90, None, "Menu"), (91, "a", None), (92, "a", "Menu"), (92, "a", "")]
     table = spark.createDataFrame(rows, "doc_id long, site string, text string")
     got = {(r.doc_id, r.text): r.n_dropped for r in site_lines.drop_site_boilerplate(table, F.col("site")).collect()}
-    assert got[(0, "story 0\n\nrare")] == 1 and got[(5, "story 5")] == 1 and got[(50, "Menu\nother 0")] == 0
+    assert got[(0, "story 0\n\nrare")] == 1 and got[(5, "story 5")] == 1 and got[(50, "other 0")] == 1
     assert got[(90, "Menu")] == 0 and got[(91, None)] == 0 and (92, "") in got
     html = "<html><head><style>p{}</style><title>T</title></head><body><p>One <b>two</b></p><!-- x --><div>A &amp; B</div></body></html>"
     assert spark.range(1).select(site_lines.visible_lines(F.lit(html))).first()[0] == "T\nOne two\nA & B"
 
 
+def test_boilerplate_of_small_sites(spark):
+    rows = [(i, "four", f"Menu\nstory {i}" + ("\ntwice" if i < 2 else "")) for i in range(4)]
+    rows += [(10, "copy", "Title\nstory"), (11, "copy", "Title\nstory"), (20, "one", "Menu\nstory")]
+    table = spark.createDataFrame(rows, "doc_id long, site string, text string")
+    got = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(table, F.col("site")).collect()}
+    assert got == {0: "story 0\ntwice", 1: "story 1\ntwice", 2: "story 2", 3: "story 3",
+                   10: "Title\nstory", 11: "Title\nstory", 20: "Menu\nstory"}
+
+
 def test_mixing_meets_target_shares(spark):
     rows = [(i, "big" if i % 10 else "small", "x" * 10, -1) for i in range(20_000)] + [(None, None, None, 0)]
     table = spark.createDataFrame(rows, "doc_id long, source string, text string, copy int")

@@ -43,8 +43,9 @@ def drop_site_boilerplate(docs: DataFrame, host: Column, text: str = "text", key
                           max_ratio: float = 0.1, min_pages: int = 5, counts: bool = True) -> DataFrame:
     """Drop the lines that stand on more than ``max_ratio`` of the pages of their host.
 
-    A line counts once per page, compared without outer white space. A line must also stand on
-    at least ``min_pages`` pages, so small sites do not lose the text they merely repeat once.
+    A line counts once per page, compared without outer white space. A line on fewer than
+    ``min_pages`` pages says little by its share alone: it goes only if it stands on more than
+    half of the pages, and on two that differ, so a page does not vanish because it has a copy.
     The lines that pass for one host are few: at most its mean lines per page / ``max_ratio``.
 
     Output: the input columns with the remaining lines in ``text`` and, if ``counts``,
@@ -55,16 +56,16 @@ def drop_site_boilerplate(docs: DataFrame, host: Column, text: str = "text", key
     rows = docs.withColumn("_host_key", F.when(host.isNotNull(), F.xxhash64(host)))
     lines = F.split(F.col(text), "\n", -1)
     page = (rows.filter(F.col("_host_key").isNotNull())
-            .select("_host_key", F.array_distinct(F.transform(lines, _line_key)).alias("_lines")))
+            .select("_host_key", F.xxhash64(text).alias("_page"), F.array_distinct(F.transform(lines, _line_key)).alias("_lines")))
     # One entry per distinct line and a null entry that counts the page itself.
     entries = F.concat(F.array(F.lit(None).cast("long")), F.coalesce(F.array_compact("_lines"), F.array().cast("array<long>")))
     shared_dir(docs.sparkSession)
-    seen = (page.select("_host_key", F.explode(entries).alias("_line"))
-            .groupBy("_host_key", "_line").agg(F.count(F.lit(1)).alias("_n"))
-            .filter((F.col("_n") >= min_pages) | F.col("_line").isNull())).checkpoint()
+    seen = (page.select("_host_key", "_page", F.explode(entries).alias("_line"))
+            .groupBy("_host_key", "_line").agg(F.count(F.lit(1)).alias("_n"), (F.min("_page") != F.max("_page")).alias("_differ"))
+            .filter((F.col("_n") >= min_pages) | F.col("_differ") | F.col("_line").isNull())).checkpoint()
     total = seen.filter(F.col("_line").isNull()).select("_host_key", F.col("_n").alias("_pages"))
     common = (seen.filter(F.col("_line").isNotNull()).join(total, "_host_key")
-              .filter(F.col("_n") > F.lit(float(max_ratio)) * F.col("_pages"))
+              .filter(F.col("_n") > F.when(F.col("_n") >= min_pages, float(max_ratio)).otherwise(max(0.5, max_ratio)) * F.col("_pages"))
               .groupBy("_host_key").agg(F.collect_list("_line").alias("_common")))
     joined = attach_by_key(rows, common, "_host_key", "_common", F.struct(key, text))
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_common", _line_key(x)), F.lit(False)))
