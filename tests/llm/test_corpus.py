@@ -124,6 +124,14 @@ def test_search_recall_and_order(spark):
     assert hits / (75 * 20) >= 0.9 and {r.query_id for r in got} == set(range(0, 1500, 20))
 
 
+@pytest.mark.parametrize("n", [5, 20, 40])
+def test_search_of_small_tables_finds_enough(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = scan_search.nearest_by_inner_product(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(n), min(20, n - 1))
+
+
 def made_up_texts(n):
     rng = np.random.default_rng(8)
     words = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["quick", "brown", "foxes", "jumps"]}

@@ -31,12 +31,18 @@ DOUBT = 2.1
 
 @dataclass
 class ListIndex:
-    """Centroids of the lists (rotated), the rotation, and the length that rows are brought to."""
+    """Centroids of the lists (rotated), the rotation, and the length that rows are brought to.
+
+    A query looks into the nearest ``probes`` lists, and into more while these hold fewer than
+    ``enough`` rows by ``counts``, the rows of each list.
+    """
 
     centroids: np.ndarray
     rotation: np.ndarray
     length: float
     probes: int
+    counts: np.ndarray | None = None
+    enough: int = 0
 
     def rows(self, x: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(self.length**2 - (x * x).sum(axis=1), 0))
@@ -53,6 +59,14 @@ class ListIndex:
         d = self.distances(queries)
         mask = np.zeros(d.shape, bool)
         np.put_along_axis(mask, np.argpartition(d, self.probes - 1, axis=1)[:, :self.probes], True, axis=1)
+        few = np.flatnonzero(mask @ self.counts < self.enough) if self.counts is not None else []
+        if len(few):
+            order = np.argsort(d[few], axis=1, kind="stable")
+            held = self.counts[order]
+            wanted = np.cumsum(held, axis=1) - held < self.enough
+            more = np.zeros(wanted.shape, bool)
+            np.put_along_axis(more, order, wanted, axis=1)
+            mask[few] |= more
         return mask
 
 
@@ -140,6 +154,7 @@ def nearest_by_inner_product(rows: DataFrame, is_query: Column, key: str = "vec_
     The lists are fitted on about ``sample_rows`` rows and hold every row. Their number follows
     the square root of the table and a query looks into the nearest ``probe_share`` of them,
     which suits embeddings without clear clusters; with clusters a far smaller share will do.
+    Where these lists hold fewer than ``k`` other rows, the next nearest ones are added.
     A task holds at most about ``shard_rows`` rows and ``query_rows`` queries: neighbouring
     small lists share a shard, and a large list is dealt over several by the rows' keys.
     """
@@ -171,6 +186,7 @@ def nearest_by_inner_product(rows: DataFrame, is_query: Column, key: str = "vec_
     counts = np.zeros(len(index.centroids), np.int64)
     for value, count in listed.groupBy("_list").count().collect():
         counts[value] = count
+    index.counts, index.enough = counts, k + 1  # a query is a row too
     blocks = np.maximum(1, -(-counts // shard_rows))
     first, shard, filled = np.zeros(len(counts), np.int64), 0, 0
     for i in np.argsort(blocks > 1, kind="stable"):
