@@ -11,6 +11,7 @@ from trialframe.llm.mixing import mix_to_weights
 from trialframe.llm.ngram_join import link_similar_texts
 from trialframe.llm.piece_counts import count_pieces
 from trialframe.llm.pieces import encode_with_dropout, load_vocabulary
+from trialframe.llm.repeat_trees import remove_repeated_passages
 from trialframe.llm.repeats import remove_repeats
 from trialframe.llm.scan_search import nearest_by_inner_product
 from trialframe.llm.site_lines import drop_site_boilerplate, host_of, visible_lines
@@ -84,3 +85,9 @@ def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that appeared earlier in the corpus."""
     return remove_repeats(read_table(spark, base_dir, "documents"))
+
+
+def documents_without_known_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and digest of what is left of every document without passages of 13 words that an earlier document has."""
+    left = remove_repeated_passages(read_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
