@@ -19,6 +19,7 @@ CASES = [
     (cohort.visit_density, cohort.VISIT_DENSITY_SQL),
     (cohort.visit_box_summary, cohort.VISIT_BOX_SUMMARY_SQL),
     (cohort.visit_pair_density, cohort.VISIT_PAIR_DENSITY_SQL),
+    (cohort.visit_pair_panel, cohort.VISIT_PAIR_PANEL_SQL),
     (cohort.visit_corr_matrix, cohort.VISIT_CORR_MATRIX_SQL),
     (cohort.visit_corr_by_cohort, cohort.VISIT_CORR_BY_COHORT_SQL),
     (nuclei.nuclei_long, nuclei.NUCLEI_LONG_SQL),

@@ -91,6 +91,14 @@ class LDAModel:
                 cols.append(F.lit(None).cast("double").alias(f"{prefix}{j + 1}"))
         return cols
 
+    def axes_table(self, spark: SparkSession) -> DataFrame:
+        """Weight of every predictor on every discriminant axis, and the share of the between-class variance along it."""
+        lam, A, _ = self.axes()
+        shares = np.clip(lam, 0, None) / (np.clip(lam, 0, None).sum() or np.nan)
+        rows = [(j + 1, p, float(A[i, j]), None if np.isnan(shares[j]) else float(shares[j]))
+                for j in range(A.shape[1]) for i, p in enumerate(self.predictors)]
+        return spark.createDataFrame(rows, "axis int, predictor string, coef double, share double")
+
     def fit_table(self, spark: SparkSession) -> DataFrame:
         label_type = DoubleType() if all(isinstance(c, (int, float)) for c in self.classes) else StringType()
         rows = [(float(c) if label_type == DoubleType() else c, p, float(self.means[k, j]), float(self.coef[k, j]),

@@ -294,13 +294,21 @@ FROM g CROSS JOIN r LEFT JOIN c ON c.cohort = g.cohort AND c.bin = g.bin
 
 def visit_qq_normal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normal Q-Q table of nwbv per cohort, with the quartile line."""
-    return S.qq_normal(visits(spark, base_dir, ["cohort", "nwbv"]), "nwbv", "cohort")
+    return S.qq_normal(visits(spark, base_dir, ["cohort", "nwbv"]), "nwbv", "cohort").drop("fit", "lower", "upper")
+
+
+def baseline_qq_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Are the scan measures normal at the first visit? Q-Q tables of three measures per cohort with a 95% band, in one job."""
+    measures = ["etiv", "nwbv", "asf"]
+    b = baseline(visits(spark, base_dir, ["visit", "cohort", *measures]))
+    long = b.select("cohort", *[F.col(m).cast("double") for m in measures]).unpivot("cohort", measures, "measure", "value")
+    return S.qq_normal(long, "value", ["measure", "cohort"]).drop("line_slope", "line_intercept")
 
 
 def rate_qq_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normal Q-Q table of the yearly atrophy rates per cohort, to check normality before comparing cohorts."""
     rates = subject_rates(visits(spark, base_dir, ["subject_id", "cohort", "mr_delay", "nwbv"]))
-    return S.qq_normal(rates, "rate", "cohort")
+    return S.qq_normal(rates, "rate", "cohort").drop("fit", "lower", "upper")
 
 
 def visit_density(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -365,6 +373,22 @@ SELECT cohort, age_bin::INTEGER AS age_bin, nwbv_bin::INTEGER AS nwbv_bin, count
 """
 
 
+def visit_pair_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole pair plot of the visit table as numbers: 20 x 20 bins of every pair of numeric columns per cohort."""
+    return S.pair_panel(visits(spark, base_dir, ["cohort", *VISIT_NUMERIC]), VISIT_NUMERIC, "cohort")
+
+
+VISIT_PAIR_PANEL_SQL = """
+WITH v AS (SELECT row_number() OVER () AS k, * FROM (SELECT DISTINCT * FROM visits)),
+l AS (""" + "\nUNION ALL ".join(f"SELECT k, cohort, {i} AS o, '{c}' AS name, {c}::DOUBLE AS x FROM v WHERE {c} IS NOT NULL"
+                                 for i, c in enumerate(VISIT_NUMERIC)) + """),
+r AS (SELECT name, min(x) AS lo, max(x) AS hi FROM l GROUP BY name),
+b AS (SELECT l.*, (CASE WHEN hi = lo THEN 0 WHEN x = hi THEN 19 ELSE floor(20 * (x - lo) / (hi - lo)) END)::INTEGER AS bin FROM l JOIN r USING (name))
+SELECT a.name AS x, c.name AS y, a.cohort, a.bin AS x_bin, c.bin AS y_bin, count(*)::BIGINT AS n, avg(a.x) AS mean_x, avg(c.x) AS mean_y
+FROM b a JOIN b c ON a.k = c.k AND a.o <= c.o GROUP BY ALL
+"""
+
+
 def visit_group_ellipse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Centroid and covariance ellipse of age against nwbv per clinical rating."""
     v = visits(spark, base_dir, ["cdr", "age", "nwbv"])

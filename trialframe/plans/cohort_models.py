@@ -58,6 +58,11 @@ def cdr_lda_project(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("subject_id", "cdr", *model.projection_columns(3))
 
 
+def cdr_lda_axes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which predictors separate the ratings, and how much of the separation each discriminant axis carries."""
+    return fit_lda(model_rows(spark, base_dir), "cdr", PREDICTORS).axes_table(spark)
+
+
 def lda_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-rating and overall quality of the discriminant predictions."""
     return M.classification_report(cdr_lda_predict(spark, base_dir), "predicted", "cdr")

@@ -115,7 +115,7 @@ def _clean_positions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def channel_median_by_recording(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact median of the non-null values per recording and channel, ranked only near the middle."""
+    """Exact median of the non-null values per recording and channel, with only values near it shuffled and ranked."""
     from trialframe.operators.summaries import exact_quantiles
     s = _clean_positions(spark, base_dir)
     keys = s.groupBy("recording_id", "channel").agg(F.count("value").cast("bigint").alias("n"))
