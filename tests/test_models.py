@@ -20,25 +20,37 @@ def grown(spark):
     return df, forest.fit_forest(df, "key", 2, seed=5, trees=12, bags=4)
 
 
+def votes_by_tree(model, row):
+    return [int(tree.predict(row["features"])) for m in model.models for tree in m.trees]
+
+
 def test_votes_follow_the_trees(grown):
     df, model = grown
-    got = {(r["key"], r["tree"]): r["vote"] for r in model.tree_votes(df, ["key"]).collect()}
-    assert len(got) == 300 * 12
+    got = {r["key"]: r["votes"] for r in model.votes(df, ["key"]).collect()}
+    assert len(got) == 300
     for row in df.limit(20).collect():
-        for b, m in enumerate(model.models):
-            for t, tree in enumerate(m.trees):
-                assert got[(row["key"], 3 * b + t)] == tree.predict(row["features"])
+        votes = votes_by_tree(model, row)
+        assert got[row["key"]] == [votes.count(0), votes.count(1)]
 
 
 def test_left_out_rows_and_error(grown):
     df, model = grown
-    votes = model.out_of_bag(df, ["key", "label"])
-    share = votes.agg(F.avg(F.col("vote").isNotNull().cast("double"))).first()[0]
-    assert share == pytest.approx(math.exp(-1), abs=0.06)
-    curve = {r["trees"]: r for r in forest.out_of_bag_curve(votes, "key", "label", 2).groupBy("trees").agg(
+    got = {r["key"]: r["votes"] for r in model.votes(df, ["key"], left_out=True).collect()}
+    assert sum(map(sum, got.values())) / (300 * 12) == pytest.approx(math.exp(-1), abs=0.06)
+    in_bag = df.select("key", F.array(*[forest.bag_count(5, F.lit(b), "key") for b in range(4)]).alias("n"))
+    in_bag = {r["key"]: r["n"] for r in in_bag.collect()}
+    wrong, seen = [0] * 12, [0] * 12
+    for row in df.collect():
+        counts = [0, 0]
+        for t, vote in enumerate(votes_by_tree(model, row)):
+            counts[vote] += in_bag[row["key"]][t // 3] == 0
+            seen[t] += max(counts) > 0
+            wrong[t] += max(counts) > 0 and counts.index(max(counts)) != row["label"]
+        assert got[row["key"]] == counts
+    curve = {r["trees"]: (r["n"], r["wrong"]) for r in model.out_of_bag_curve(df).groupBy("trees").agg(
         F.sum("n_classified").alias("n"), F.sum("n_wrong").alias("wrong")).collect()}
-    assert sorted(curve) == list(range(1, 13))
-    assert curve[12]["n"] > curve[1]["n"] and curve[12]["wrong"] / curve[12]["n"] < 0.3
+    assert curve == {t + 1: (seen[t], wrong[t]) for t in range(12)}
+    assert wrong[-1] / seen[-1] < 0.3
     assert sum(model.importances()) == pytest.approx(1) and min(model.importances()[:2]) > max(model.importances()[2:])
 
 

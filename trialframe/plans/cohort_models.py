@@ -155,8 +155,7 @@ def cdr_forest_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 def cdr_forest_oob_error(spark: SparkSession, base_dir: str, trees: int = FOREST_TREES) -> DataFrame:
     """Out-of-bag error of the rating forest as trees are added (t = 1..trees), overall and per rating."""
     train, _ = _split_subjects(model_rows(spark, base_dir))
-    votes = _forest(train, "cdr", RATINGS, trees).out_of_bag(_labelled(train, "cdr", RATINGS), ["subject_id", "label"])
-    curve = FR.out_of_bag_curve(votes, "subject_id", "label", len(RATINGS))
+    curve = _forest(train, "cdr", RATINGS, trees).out_of_bag_curve(_labelled(train, "cdr", RATINGS))
 
     def error(of) -> Column:
         return F.try_divide(F.sum(F.when(of, F.col("n_wrong"))), F.sum(F.when(of, F.col("n_classified"))))
@@ -167,10 +166,9 @@ def cdr_forest_oob_error(spark: SparkSession, base_dir: str, trees: int = FOREST
 
 def _oob_confusion(train: DataFrame, col: str, levels, codes, target: str) -> DataFrame:
     labelled = _labelled(train, col, levels)
-    votes = _forest(train, col, levels).out_of_bag(labelled, ["subject_id", "label"])
-    counts = F.array(*[F.count_if(F.col("vote") == k) for k in range(len(levels))])
+    votes = _forest(train, col, levels).votes(labelled, ["subject_id", "label"], left_out=True)
     code = F.array(*[F.lit(float(c)) for c in codes])
-    named = votes.groupBy("subject_id", "label").agg(FR.majority(counts).alias("_class")).select(
+    named = votes.select("label", FR.majority("votes").alias("_class")).select(
         F.element_at(code, F.col("label").cast("int") + 1).alias("actual"), F.element_at(code, F.col("_class") + 1).alias("predicted"))
     cells = A.crosstab_full(named.filter("predicted IS NOT NULL"), "actual", "predicted",
                             levels=named.select(F.col("actual").alias("_l")).distinct())
