@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
+        return v
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
@@ -38,7 +38,12 @@ def rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[cols].itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (not isinstance(x, (list, tuple, dict)) and pd.isna(x)) else x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    # Rounding serves the order alone, so that values that differ in their last digits stay in line.
+    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), 0 if x is None else _rounded(x)) for x in r))
+
+
+def _rounded(x):
+    return float(f"{round(x, 6):.9g}") if isinstance(x, float) and math.isfinite(x) else x
 
 
 def assert_same(spark_df, base_dir: str, sql: str, rel_tol: float = 1e-6):

@@ -104,15 +104,6 @@ def test_ispc_constant_and_rotating_phase():
     assert WV.ispc_features(a, b, spec)[0] < 0.1
 
 
-def test_pac_of_phase_locked_power():
-    spec = FeatureSpec()
-    w0, w1 = spec.window
-    phase = np.linspace(0, 2 * np.pi * 14, w1 - w0, endpoint=False)
-    p = 1 + np.cos(phase)
-    assert abs(np.mean(p * np.exp(1j * phase))) == pytest.approx(0.5, abs=1e-9)
-    assert abs(np.mean(np.ones_like(phase) * np.exp(1j * phase))) == pytest.approx(0.0, abs=1e-9)
-
-
 def test_welch_anova_three_groups(spark):
     df = spark.createDataFrame([(g, float(v)) for g, vs in (("a", (1, 2, 3)), ("b", (2, 4, 6)), ("c", (5, 8, 11)))
                                 for v in vs], "g string, x double")

@@ -42,6 +42,7 @@ CASES = [
     (recordings.rejection_report, recordings.REJECTION_REPORT_SQL),
     (recordings.recording_catalog, recordings.RECORDING_CATALOG_SQL),
     (recordings.apply_trial_reviews, recordings.APPLY_TRIAL_REVIEWS_SQL),
+    (recordings.review_agreement, recordings.REVIEW_AGREEMENT_SQL),
     (recordings.review_key_mismatches, recordings.REVIEW_KEY_MISMATCHES_SQL),
     (recordings.trial_counts_by_condition, recordings.TRIAL_COUNTS_BY_CONDITION_SQL),
     (cohort.visit_group_ellipse, cohort.VISIT_GROUP_ELLIPSE_SQL),

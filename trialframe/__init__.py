@@ -4,7 +4,7 @@ Subpackages
 -----------
 sources    reading tables and files, typed CSV scans, sinks, idempotent upserts
 functions  column expressions: text tokens, sample indices, distribution tails and quantiles
-operators  DataFrame -> DataFrame building blocks (relational, windows, signal, statistics, models)
+operators  DataFrame -> DataFrame building blocks (aggregates, windows, signal, statistics, models)
 plans      named jobs that combine operators over a folder of tables
 streaming  file-stream scoring and running metrics with Structured Streaming
 """

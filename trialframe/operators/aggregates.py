@@ -82,3 +82,10 @@ def dedup_last(df: DataFrame, key: list[str], order: str, value_cols: list[str])
     s = F.struct(*[F.col(c) for c in value_cols])
     out = df.groupBy(*key).agg(F.max_by(s, F.col(order)).alias("_v"), F.min(order).alias(f"first_{order}"))
     return out.select(*key, f"first_{order}", "_v.*")
+
+
+def merge_suffixed(a: DataFrame, b: DataFrame, on: list[str], suffixes: tuple[str, str]) -> DataFrame:
+    """Inner equi-join in which columns that both sides have get a suffix."""
+    both = (set(a.columns) & set(b.columns)) - set(on)
+    left, right = (df.withColumnsRenamed({c: c + end for c in both}) for df, end in zip((a, b), suffixes, strict=True))
+    return left.join(right, on)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from trialframe.bands import DEFAULT, FEATURES, FeatureSpec
+from trialframe.functions.distributions import t_two_sided_p
 from trialframe.operators import signal as G
-from trialframe.operators.aggregates import corr_expr
+from trialframe.operators.aggregates import corr_expr, merge_suffixed
 from trialframe.operators import wavelets as WV
 from trialframe.operators.classify import score
 from trialframe.plans.cues import NoTrainingRows, feature_rows, train_cue_model
@@ -419,6 +420,29 @@ def review_key_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     return no_decision.unionByName(no_trial).select(*REVIEW_KEY, "problem")
 
 
+def compare_channel_reviews(decisions: DataFrame) -> DataFrame:
+    """Presentations reviewed in both regions, with both decisions side by side; ``agree`` is null where one was skipped."""
+    pfc, hpc = (decisions.filter(F.col("channel") == c).select(*KEY, "keep", "reviewer") for c in ("PFC", "HPC"))
+    both = merge_suffixed(pfc, hpc, KEY, ("_pfc", "_hpc"))
+    return both.select("*", (F.col("keep_pfc") == F.col("keep_hpc")).alias("agree"),
+                       (F.col("reviewer_pfc") == F.col("reviewer_hpc")).alias("same_reviewer"))
+
+
+def review_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Do reviewers judge both regions of a presentation alike? One bad region drops a whole trial, so these deserve a second look."""
+    return compare_channel_reviews(_decisions(spark, base_dir))
+
+
+REVIEW_AGREEMENT_SQL = """
+WITH d AS (SELECT recording_id, cue, event, channel, keep, reviewer FROM trial_reviews
+           QUALIFY row_number() OVER (PARTITION BY recording_id, cue, event, channel
+                                      ORDER BY reviewed_at DESC, reviewer DESC, keep DESC NULLS LAST) = 1)
+SELECT p.recording_id, p.cue, p.event, p.keep AS keep_pfc, p.reviewer AS reviewer_pfc, h.keep AS keep_hpc, h.reviewer AS reviewer_hpc,
+       p.keep = h.keep AS agree, p.reviewer = h.reviewer AS same_reviewer
+FROM d p JOIN d h USING (recording_id, cue, event) WHERE p.channel = 'PFC' AND h.channel = 'HPC'
+"""
+
+
 def trial_counts_by_condition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept and accepted trials for every treatment and cue, zero for empty combinations."""
     kept, _ = kept_trials(spark, base_dir)
@@ -432,6 +456,41 @@ def trial_counts_by_condition(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce(F.col("n_accepted"), F.lit(0)).cast("bigint").alias("n_accepted")))
 
 
+def curated_trial_samples(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The reviewed trials of the epoch store as plain samples, both regions side by side, for analysis elsewhere.
+
+    Trials are told apart by recording, cue and marker name, as trial labels repeat across recordings.
+    """
+    store = build_epoch_store(spark, base_dir, target)
+    trials = accepted(store, _decisions(spark, base_dir))
+    regions = [F.max(F.when(F.col("channel") == c, F.col("samples"))).alias(c.lower()) for c in ("PFC", "HPC")]
+    paired = trials.groupBy(*KEY, "trial_n", "animal", "treatment").agg(*regions)
+    unpacked = paired.select(*KEY, "trial_n", "animal", "treatment", F.posexplode(F.arrays_zip("pfc", "hpc")).alias("offset", "_v"))
+    time_ms = (F.col("offset") - DEFAULT.event_offset) * (1000.0 / DEFAULT.fs)
+    return unpacked.select(*KEY, "offset", "trial_n", "animal", "treatment", time_ms.alias("time_ms"), "_v.pfc", "_v.hpc")
+
+
+FILE_ROLES = ("PFC", "HPC", "REF", *CUES)
+
+
+def delivery_report(file_names: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Which recording has which of its five files, and which are missing, by the names of a delivery alone.
+
+    ``file_names`` holds names like ``<recording_id>_<role>.csv``. Every recording that is registered or
+    named by a file gets one row per role, with a null ``file_name`` where the file is missing.
+    """
+    name = F.col("file_name")
+    parts = file_names.select(name, F.regexp_extract(name, r"^([0-9]+)_", 1).try_cast("bigint").alias("recording_id"),
+                              F.regexp_extract(name, r"^[0-9]+_(.*)[.]csv$", 1).alias("_role")).filter("recording_id IS NOT NULL")
+    per_role = F.array(*[F.struct(F.lit(r).alias("role"), F.min(F.when(F.col("_role") == r, name)).alias("file_name")) for r in FILE_ROLES])
+    delivered = parts.groupBy("recording_id").agg(per_role.alias("_files"))
+    known = recordings.filter("recording_id IS NOT NULL").select("recording_id").distinct().withColumn("_known", F.lit(True))
+    none = F.array(*[F.struct(F.lit(r).alias("role"), F.lit(None).cast("string").alias("file_name")) for r in FILE_ROLES])
+    files = known.join(delivered, "recording_id", "full").withColumn("_files", F.coalesce("_files", none))
+    return files.select("recording_id", F.inline("_files"), F.coalesce("_known", F.lit(False)).alias("registered"),
+                        F.forall("_files", lambda f: f["file_name"].isNotNull()).alias("complete"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Wavelet features
 
@@ -544,9 +603,9 @@ def evoked_average(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _accepted_epochs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Packed epochs of accepted presentations: keys, channel, treatment, samples."""
+    """Packed epochs of accepted presentations: keys, channel, animal, treatment, samples."""
     kept, epochs = kept_trials(spark, base_dir)
-    trials = accepted(kept, _decisions(spark, base_dir)).select(*KEY, "treatment")
+    trials = accepted(kept, _decisions(spark, base_dir)).select(*KEY, "animal", "treatment")
     return G.pack_epochs(epochs.join(trials.select(*KEY), KEY, "left_semi")).join(trials, KEY)
 
 
@@ -569,6 +628,61 @@ def mean_power_map(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAU
     return out.select(*group, "freq", "offset", "n_trials", (F.col("_total") / F.col("n_trials")).alias("mean_power"))
 
 
+def response_sheet(epochs: DataFrame, animals: DataFrame, spec: FeatureSpec = DEFAULT) -> DataFrame:
+    """Mean normalised power of packed epochs: one line per animal and cue, one column per region, band and time window.
+
+    Every animal has both lines, also without trials. The columns follow from the band settings, not from the data.
+    """
+    keys = [*EPOCH_KEY, "animal"]
+    schema = ("recording_id bigint, cue string, event string, channel string, animal string, freq int, window string, band string, "
+              "norm_power double")
+    power = epochs.select(*keys, "samples").mapInPandas(WV.window_power_batches(spec, keys), schema)
+    name = F.concat_ws("_", F.lower("channel"), "band", F.substring("window", 1, 1))
+    first = (F.col("freq") == spec.low.freqs[0]) & (F.col("window") == "early")
+    # At most 32 rows per animal and cue. Both tables below come from it.
+    means = power.groupBy("animal", "cue", "channel", name.alias("name")).agg(
+        F.avg("norm_power").alias("value"), F.count_if(first).alias("_trials")).checkpoint()
+    names = [n for region in spec.regions for n in spec.power_features(region)]
+    wide = means.groupBy("animal", "cue").pivot("name", names).agg(F.first("value"))
+    trials = means.filter(F.col("channel") == "PFC").groupBy("animal", "cue").agg(F.sum("_trials").alias("_trials"))
+    lines = animals.select("animal", "treatment", F.explode(F.array(*[F.lit(c) for c in CUES])).alias("cue"))
+    return lines.join(trials, ["animal", "cue"], "left").join(wide, ["animal", "cue"], "left").select(
+        "animal", "cue", "treatment", F.coalesce("_trials", F.lit(0)).alias("n_trials"), *names)
+
+
+def animal_response_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sheet that goes into group statistics: each animal's mean response to each cue over its accepted trials."""
+    return response_sheet(_accepted_epochs(spark, base_dir), read_table(spark, base_dir, "animals"))
+
+
+def power_contrast(epochs: DataFrame, spec: FeatureSpec = DEFAULT, start: int = 1400) -> DataFrame:
+    """Difference in decibels between the responses to coke and to saline per treatment, region, frequency and offset.
+
+    Each task adds up the decibels of its trials per animal before anything is shuffled. An animal counts
+    at a point where it has trials of both cues.
+    """
+    group = ["treatment", "animal", "cue", "channel"]
+    schema = "treatment string, animal string, cue string, channel string, freq int, n array<bigint>, total array<double>"
+    sums = epochs.select(*group, "samples").mapInPandas(WV.decibel_sum_batches(spec, group, start), schema)
+    points = sums.select(*group, "freq", F.posexplode(F.arrays_zip("n", "total")).alias("_at", "_s"))
+    point = ["treatment", "channel", "freq", "_at"]
+
+    def mean(cue: str):
+        of = F.col("cue") == cue
+        return F.try_divide(F.sum(F.when(of, F.col("_s.total"))), F.sum(F.when(of, F.col("_s.n"))))
+    by_animal = points.groupBy(*point, "animal").agg((mean("coke") - mean("saline")).alias("diff")).filter("diff IS NOT NULL")
+    out = by_animal.groupBy(*point).agg(F.count("diff").alias("n_animals"), F.avg("diff").alias("diff_db"), F.stddev_samp("diff").alias("_sd"))
+    t = F.when((F.col("n_animals") > 1) & (F.col("_sd") > 0), F.col("diff_db") * F.sqrt("n_animals") / F.col("_sd"))
+    out = out.withColumn("t", t)
+    return out.select("treatment", "channel", "freq", (F.col("_at") + start).alias("offset"), "n_animals", "diff_db", "t",
+                      F.when(F.col("t").isNotNull(), t_two_sided_p(F.col("t"), F.col("n_animals") - 1)).alias("p"))
+
+
+def cue_power_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where in time and frequency the brain responds differently to coke than to saline, with animals as the units."""
+    return power_contrast(_accepted_epochs(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL for the epoch chain (DuckDB, over the raw tables)
 
