@@ -85,13 +85,28 @@ def test_boilerplate_is_judged_per_site(spark):
     assert spark.range(1).select(site_lines.visible_lines(F.lit(html))).first()[0] == "T\nOne two\nA & B"
 
 
-def test_boilerplate_of_small_sites(spark):
-    rows = [(i, "four", f"Menu\nstory {i}" + ("\ntwice" if i < 2 else "")) for i in range(4)]
-    rows += [(10, "copy", "Title\nstory"), (11, "copy", "Title\nstory"), (20, "one", "Menu\nstory")]
+def test_boilerplate_has_one_rule_for_sites_of_every_size(spark):
+    rows = [(i, "thirty", f"story {i}" + ("\nmenu" if i < 4 else "") + ("\npair" if i in (7, 8) else "")) for i in range(30)]
+    rows += [(100, "copy", "Title\nstory"), (101, "copy", "Title\nstory"), (102, "one", "Menu\nstory"), (103, "two", "Menu\na"), (104, "two", "Menu\nb")]
     table = spark.createDataFrame(rows, "doc_id long, site string, text string")
     got = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(table, F.col("site")).collect()}
-    assert got == {0: "story 0\ntwice", 1: "story 1\ntwice", 2: "story 2", 3: "story 3",
-                   10: "Title\nstory", 11: "Title\nstory", 20: "Menu\nstory"}
+    assert all(got[i] == f"story {i}" + ("\npair" if i in (7, 8) else "") for i in range(30))  # 4 of 30 is over a tenth, 2 of 30 is not
+    assert [got[i] for i in range(100, 105)] == ["Title\nstory", "Title\nstory", "Menu\nstory", "a", "b"]
+
+
+def test_boilerplate_equals_a_plain_count_per_site(spark):
+    rng = np.random.default_rng(1)  # made-up lines, some of them common on one site and rare on another
+    rows = [(i, None if i % 40 == 0 else f"site{int(rng.integers(0, 6)) ** 2 // 6}", "\n".join(f" l{int(x)} " if x % 3 else f"l{int(x)}" for x in rng.geometric(0.08, rng.integers(0, 9))))
+            for i in range(300)]
+    got = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(spark.createDataFrame(rows, "doc_id long, site string, text string"), F.col("site")).collect()}
+    pages = {}
+    for _, site, text in rows:
+        pages.setdefault(site, []).append(text)
+    for i, site, text in rows:
+        def stays(line):
+            having = [t for t in pages[site] if line.strip() in {x.strip() for x in t.split("\n")}]
+            return not line.strip() or not (len(having) > 0.1 * len(pages[site]) and len(set(having)) > 1)
+        assert got[i] == (text if site is None else "\n".join(x for x in text.split("\n") if stays(x)))
 
 
 def test_mixing_meets_target_shares(spark):
@@ -173,13 +188,25 @@ def test_toxicity_generalises_to_new_spellings(spark):
     assert score[0] > 0.5 > 0.3 > score[1] and score[2] == score[3] == 0
 
 
-def test_copies_of_a_document_get_different_pieces(spark):
+def test_copies_of_a_document_get_different_pieces_and_stay_apart(spark, scratch_dir):
     text = "understanding international organisations " * 5
-    docs = spark.createDataFrame([(1, text, "en", "s", 1)] * 6 + [(2, None, None, "s", 1)], "doc_id long, text string, lang string, source string, n_chars long")
-    got = corpus_pipeline.training_pieces(spark, docs, "").collect()
-    assert len(got) == 7 and len({tuple(r.pieces) for r in got if r.doc_id == 1}) == 6 and all(r.lossless for r in got)
-    again = corpus_pipeline.training_pieces(spark, docs.repartition(3), "").collect()
-    assert sorted(map(str, got)) == sorted(map(str, again))
+    docs = spark.createDataFrame([(1, text, "en", "s", 1)] * 6 + [(2, None, None, "s", 1)] * 2, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.repartition(4).write.parquet(f"{scratch_dir}/mixed")
+    mixed = spark.read.parquet(f"{scratch_dir}/mixed")
+    made = corpus_pipeline.training_pieces(spark, mixed, "")
+    got = made.collect()
+    assert len(got) == 8 and len({tuple(r.pieces) for r in got if r.doc_id == 1}) == 6 and all(r.lossless for r in got)
+    assert made.collect() == got  # the same rows in the same order
+    assert "Exchange" not in made._jdf.queryExecution().executedPlan().toString()
+
+
+def test_toxic_word_at_the_start_of_a_long_text_is_learned(spark):
+    long = " ".join(t for _, t, _ in made_up_texts(60))[:10_000]
+    docs = spark.createDataFrame([(i, ("vexatory " if i % 2 else "") + long[i * 7:] + long[:i * 7]) for i in range(60)], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    fresh = spark.createDataFrame([(0, "lorem vexatory ipsum"), (1, "lorem ipsum dolor")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(fresh, model).collect()}
+    assert score[0] > 0.5 > score[1]
 
 
 def test_pipeline_stages_keep_columns_and_clean_texts(spark):

@@ -110,7 +110,7 @@ def plain_count(text: str, vocab, scores, byte_score) -> int:
 def test_piece_counts_equal_plain_dynamic_programming(spark, vocab):
     scores = piece_counts.rank_scores(vocab)
     byte_score = float(scores[np.isfinite(scores)].min()) - 10
-    texts = [t for t in TEXTS if t is None or len(t) < 1000]
+    texts = [*TEXTS, "漢字仮名交じり文を空白なしで書く" * 60, "unbrokenrunofletters" * 90]
     got = {r.doc_id: (r.n_pieces, r.n_words) for r in piece_counts.count_pieces(table(spark, texts), vocab).collect()}
     for i, text in enumerate(texts):
         assert got[i][0] == plain_count(text, vocab, scores, byte_score), text

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialframe.llm import textbytes as tb
-from trialframe.llm.sampling import bounded_rows, first_of_each
+from trialframe.llm.sampling import bounded_rows, whole_texts
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -84,8 +84,8 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nd
 
 def train_byte_network(texts: list[str], labels: list[str], window: int = 128, widths: tuple[int, ...] = (2, 3, 4),
                        vector: int = 8, filters: int = 12, epochs: int = 6, batch: int = 64,
-                       windows_per_text: int = 4, rate: float = 0.01, seed: int = 5) -> ByteNetwork:
-    """Fit the network with Adam on windows spread over each text; the same inputs give the same weights."""
+                       rate: float = 0.01, seed: int = 5) -> ByteNetwork:
+    """Fit the network with Adam on all windows of each text; the same inputs give the same weights."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     code = {x: i for i, x in enumerate(languages)}
@@ -95,7 +95,6 @@ def train_byte_network(texts: list[str], labels: list[str], window: int = 128, w
         windows, _, filled = cut_windows(raw, np.array([0, len(raw)]), window)
         use = np.flatnonzero(filled >= min(16, len(raw)))
         if len(use):
-            use = use[np.unique(np.linspace(0, len(use) - 1, windows_per_text).astype(int))]
             X.append(windows[use])
             y += [code[label]] * len(use)
     X, y = np.concatenate(X), np.array(y)
@@ -140,13 +139,13 @@ def train_byte_network(texts: list[str], labels: list[str], window: int = 128, w
 
 
 def fit_language_network(docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                         per_label: int = 600, longest: int = 2000, **settings) -> ByteNetwork | None:
-    """Train on up to ``per_label`` texts of each language among the ``usable`` rows; None without any.
+                         per_label: int = 600, characters: int = 500_000, **settings) -> ByteNetwork | None:
+    """Train on whole texts of the ``usable`` rows: of each language about ``per_label``, or fewer with ``characters`` in all; None without any.
 
     Rows with a null language or a text without letters teach nothing.
     """
     rows = docs.filter(usable & F.col(lang).isNotNull())
-    sample = first_of_each(bounded_rows(rows, key, lang, per_label), key, text, lang, per_label, longest)
+    sample = whole_texts(bounded_rows(rows, key, lang, per_label), text, lang, characters)
     return train_byte_network([t for t, _ in sample], [x for _, x in sample], **settings) if sample else None
 
 

@@ -4,7 +4,8 @@ The best segmentation of a word maximises the sum of its pieces' log-probabiliti
 at a character depends only on the characters before, so words that share a prefix share the
 scores. The distinct words of a slice of texts form a trie, which is worked through level by
 level: each node is scored once from its ancestors, and the node where a word ends holds the
-word's piece count.
+word's piece count. Very long words, as in languages written without spaces, share no prefix
+worth a level of its own and are scored one after the other.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from trialframe.llm.pieces import Characters, Vocabulary, Words
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+#: Characters of the longest words that enter the trie, and characters of longer ones handled at a time.
+TRIE_DEPTH, BLOCK = 64, 50_000
+
+
 def rank_scores(vocab: Vocabulary) -> np.ndarray:
     """Log-probabilities by piece id under Zipf's law: the k-th piece in merge order has weight 1 / k.
 
@@ -46,7 +51,9 @@ def count_word_pieces(words: Words, vocab: Vocabulary, scores: np.ndarray, byte_
     single = vocab.table(spans(chars.at[:-1], chars.at[1:]))
     node = {0: np.zeros(n, np.int32)}  # of each word, for the last levels
     best, count = {0: np.zeros(1)}, {0: np.zeros(1, np.int64)}
-    alive, depth = np.arange(n), 0
+    for row in np.flatnonzero(chars.count > TRIE_DEPTH):
+        result[row] = _count_long_word(chars, int(chars.begin[row]), int(chars.count[row]), spans, vocab, scores, byte_score)
+    alive, depth = np.flatnonzero(chars.count <= TRIE_DEPTH), 0
     while len(alive):
         depth += 1
         alive = alive[chars.count[alive] >= depth]
@@ -82,6 +89,32 @@ def count_word_pieces(words: Words, vocab: Vocabulary, scores: np.ndarray, byte_
     return result
 
 
+def _count_long_word(chars: Characters, begin: int, n: int, spans: tb.SpanHashes, vocab: Vocabulary, scores: np.ndarray,
+                     byte_score: float) -> int:
+    """Number of pieces of one word of ``n`` characters; pieces are looked up for a block of characters at once."""
+    best, count = [0.0] * (n + 1), [0] * (n + 1)
+    for low in range(0, n, BLOCK):
+        ends = np.arange(low + 1, min(n, low + BLOCK) + 1)
+        options: list[list] = [[] for _ in ends]
+        for length in range(1, vocab.longest + 1):
+            whole = ends[ends >= length]
+            piece = vocab.table(spans(chars.at[begin + whole - length], chars.at[begin + whole]))
+            hit = np.flatnonzero(piece >= 0)
+            for end, score in zip(whole[hit].tolist(), scores[piece[hit]].tolist(), strict=True):
+                options[end - low - 1].append((length, score))
+        sizes = np.diff(chars.at[begin + low:begin + low + len(ends) + 1]).tolist()
+        for end, size, found in zip(ends.tolist(), sizes, options, strict=True):
+            top, pieces = -np.inf, 0
+            if not found or found[0][0] != 1:
+                top, pieces = best[end - 1] + size * byte_score, count[end - 1] + size
+            for length, score in found:
+                s, c = best[end - length] + score, count[end - length] + 1
+                if s > top or (s == top and c < pieces):
+                    top, pieces = s, c
+            best[end], count[end] = top, pieces
+    return count[n]
+
+
 def count_pieces(docs: DataFrame, vocab: Vocabulary, scores: np.ndarray | None = None, text: str = "text",
                  count: str = "n_pieces", words: str = "n_words") -> DataFrame:
     """Add the number of pieces and of words of each whole text.

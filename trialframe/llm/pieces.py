@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE = 32
 _NONE = np.int32(2**31 - 1)
 _WIDTHS = (6, 10, 16, 32, 64)
+_MASK = 2**64 - 1
 
 
 class Vocabulary:
@@ -137,6 +138,13 @@ def _skipped(key, place: np.ndarray, rate: float) -> np.ndarray:
     return (tb.mix(key ^ place) >> np.uint64(11)).astype(np.float64) < rate * 2.0**53
 
 
+def _mixed(h: int) -> int:
+    """``textbytes.mix`` of one plain integer."""
+    h = (h ^ h >> 33) * 0xFF51AFD7ED558CCD & _MASK
+    h = (h ^ h >> 33) * 0xC4CEB9FE1A85EC53 & _MASK
+    return h ^ h >> 33
+
+
 def merge_by_agenda(symbols: list[int], key: np.uint64, vocab: Vocabulary, rate: float,
                     met: list | None = None) -> tuple[list[int], list[int]]:
     """Merge one word with a priority queue; returns symbol ids and the character where each starts.
@@ -147,20 +155,22 @@ def merge_by_agenda(symbols: list[int], key: np.uint64, vocab: Vocabulary, rate:
     ids, start = list(symbols), list(range(n))
     before, after, end = list(range(-1, n - 1)), [*range(1, n), -1], list(range(1, n + 1))
     agenda: list[tuple[int, int, int, int]] = []
+    seen: list[int] = []
+    own, limit = int(key), rate * 2.0**53
 
-    def offer(pairs: list[tuple[int, int]]) -> None:
-        found = [(places.get(ids[a] << 32 | ids[b]) if ids[a] >= 0 and ids[b] >= 0 else None, a, b) for a, b in pairs]
-        found = [x for x in found if x[0] is not None]
-        if found and (rate > 0 or met is not None):
-            a, b = np.array([x[1] for x in found]), np.array([x[2] for x in found])
-            place = _place_hash(a, b, np.array([end[x] for x in b]))
-            if met is not None:
-                met.append(place)
-            found = [x for x, s in zip(found, _skipped(key, place, rate), strict=True) if not s]
-        for place, a, b in found:
-            heapq.heappush(agenda, (place, a, b, end[b]))
-
-    offer([(i, i + 1) for i in range(n - 1)])
+    def offer(a: int, b: int) -> None:
+        found = places.get(ids[a] << 32 | ids[b]) if ids[a] >= 0 and ids[b] >= 0 else None
+        if found is None:
+            return
+        if rate > 0 or met is not None:
+            where = _mixed((a << 42 ^ b << 21 ^ end[b]) & _MASK)
+            seen.append(where)
+            if _mixed(own ^ where) >> 11 < limit:
+                return
+        heapq.heappush(agenda, (found, a, b, end[b]))
+
+    for i in range(n - 1):
+        offer(i, i + 1)
     while agenda:
         place, a, b, stop = heapq.heappop(agenda)
         if start[a] < 0 or after[a] != b or end[b] != stop or start[b] < 0:
@@ -168,7 +178,12 @@ def merge_by_agenda(symbols: list[int], key: np.uint64, vocab: Vocabulary, rate:
         ids[a], end[a], after[a], start[b] = int(vocab.id_at[place]), stop, after[b], -1
         if after[b] >= 0:
             before[after[b]] = a
-        offer([x for x in ((before[a], a), (a, after[a])) if x[0] >= 0 and x[1] >= 0])
+        if before[a] >= 0:
+            offer(before[a], a)
+        if after[a] >= 0:
+            offer(a, after[a])
+    if met is not None and seen:
+        met.append(np.array(seen, np.uint64))
     left = [i for i in range(n) if start[i] >= 0]
     return [ids[i] for i in left], left
 

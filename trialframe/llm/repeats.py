@@ -263,8 +263,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 index, ends = tb.gather(left, right - left)
                 pieces = pa.Array.from_buffers(pa.binary(), len(left), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[index])])
                 group = fields.field("_gram").to_numpy().view(np.uint64) + tb.mix(fields.field("_shard").to_numpy().astype(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), fields.field("_gram"), part.column("_id").take(pa.array(owner)),
-                                                  pa.array(left - offsets[owner]), pieces], names=["_group", "_gram", "_id", "_start", "_piece"])
+                yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), fields.field("_gram"), fields.field("_several"),
+                                                  part.column("_id").take(pa.array(owner)), pa.array(left - offsets[owner]), pieces],
+                                                 names=["_group", "_gram", "_several", "_id", "_start", "_piece"])
 
     span_names = ["_id", "_from", "_to", "_gram", "_print"]
 
@@ -276,7 +277,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         for table, edges in groups.whole_groups(batches, "_group"):
             data, offsets = tb.flat(table.column("_piece"))
             gram, ids, start = (table.column(c).to_numpy() for c in ("_gram", "_id", "_start"))
-            shared = np.isin(gram, several)
+            shared = table.column("_several").to_numpy()
             a = 0
             while a < len(ids):
                 # Small shards together; a larger one alone.
@@ -323,14 +324,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     found = (rows.filter("_id is not null").mapInArrow(find, "_gram long, _around long, _id long, _at int, _known boolean")
              .repartition("_gram").sortWithinPartitions("_gram", "_around", "_id", "_at")
              .mapInArrow(sort_out, "_id long, _at int, _gram long, _shard long").checkpoint())
-    # Anchors with several shards are few: each has more than shard_rows different surroundings.
-    several = np.array([r[0] for r in found.filter("_shard > 0").select("_gram").distinct().collect()], np.int64)
-    marks = found.filter("_shard >= 0").groupBy("_id").agg(F.collect_set(F.struct("_at", "_gram", "_shard")).alias("_marks"))
+    open_ = found.filter("_shard >= 0")
+    several = bool(found.filter("_shard > 0").limit(1).count())
+    told = F.max("_shard").over(Window.partitionBy("_gram")) > 0 if several else F.lit(False)
+    marks = open_.withColumn("_several", told).groupBy("_id").agg(F.collect_set(F.struct("_at", "_gram", "_shard", "_several")).alias("_marks"))
     keyed = rows.filter("_id is not null")  # both joins below read the same shuffle of the texts
-    pieces = (keyed.join(marks, "_id").mapInArrow(cut, "_group long, _gram long, _id long, _start long, _piece binary")
+    pieces = (keyed.join(marks, "_id").mapInArrow(cut, "_group long, _gram long, _several boolean, _id long, _start long, _piece binary")
               .repartition("_group").sortWithinPartitions("_group"))
     compared = pieces.mapInArrow(compare, "_id long, _from int, _to int, _gram long, _print long")
-    if len(several):
+    if several:
         place = F.struct("_id", "_from")
         compared = (compared.withColumn("_first", F.min(place).over(Window.partitionBy("_gram", "_print")))
                     .filter(F.col("_gram").isNull() | (place > F.col("_first"))))

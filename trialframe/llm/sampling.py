@@ -5,14 +5,14 @@ Only training uses these samples. Applying a model always covers whole tables an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def bounded_rows(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """The rows whose hashed key falls in a label's share; about 1.5 * ``per_label`` rows of each label.
 
-    Adds ``_place``, the hash that ``first_of_each`` sorts by.
+    Adds ``_place``, the hash that ``whole_texts`` sorts by.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect() if r[0] is not None}
     whole = float(1 << 53)
@@ -24,19 +24,13 @@ def bounded_rows(rows: DataFrame, key: str, label: str, per_label: int) -> DataF
             .filter(F.col(label).isNotNull() & (F.col("_place") < share)))
 
 
-def middle_of(text: str, longest: int) -> Column:
-    """At most ``longest`` characters from the middle of a text."""
-    start = F.greatest(F.lit(1), F.floor((F.length(text) - longest) / 2) + 1)
-    return F.substring(F.col(text), start.cast("int"), F.lit(longest))
+def whole_texts(rows: DataFrame, text: str, label: str, characters: int) -> list[tuple]:
+    """(text, label) of whole texts of each label in the order of ``_place``, up to ``characters`` characters per label.
 
-
-def first_of_each(rows: DataFrame, key: str, text: str, label: str, per_label: int, longest: int) -> list[tuple]:
-    """(text, label) of up to ``per_label`` rows of each label in the order of ``_place``; at most ``longest`` characters each."""
-    found = rows.select("_place", key, middle_of(text, longest), label).collect()
-    taken: dict = {}
-    out = []
-    for _, _, sample, value in sorted(found, key=lambda r: (r[0], str(r[1]), r[2] or "")):
-        if sample and taken.get(value, 0) < per_label:
-            taken[value] = taken.get(value, 0) + 1
-            out.append((sample, value))
-    return out
+    A text longer than a quarter of that is passed over. So the driver holds few long texts or many short ones.
+    """
+    so_far = Window.partitionBy(label).orderBy("_place", text).rowsBetween(Window.unboundedPreceding, 0)
+    # A label's window holds the sampled rows alone.
+    found = (rows.select("_place", text, label, F.length(text).alias("_n")).filter(F.col("_n").between(1, characters // 4))
+             .withColumn("_so_far", F.sum("_n").over(so_far)).filter(F.col("_so_far") <= characters).orderBy(label, "_place", text))
+    return [(r[0], r[1]) for r in found.select(text, label).collect()]

@@ -40,18 +40,18 @@ def _line_key(line: Column) -> Column:
 
 
 def drop_site_boilerplate(docs: DataFrame, host: Column, text: str = "text", key: str = "doc_id",
-                          max_ratio: float = 0.1, min_pages: int = 5, counts: bool = True) -> DataFrame:
-    """Drop the lines that stand on more than ``max_ratio`` of the pages of their host.
+                          max_ratio: float = 0.1, counts: bool = True) -> DataFrame:
+    """Drop the lines that stand on more than ``max_ratio`` of the pages of their host, on two that differ at least.
 
-    A line counts once per page, compared without outer white space. A line on fewer than
-    ``min_pages`` pages says little by its share alone: it goes only if it stands on more than
-    half of the pages, and on two that differ, so a page does not vanish because it has a copy.
+    A line counts once per page, compared without outer white space. A page does not vanish
+    because it has copies: without another page that has the line, too, it stays.
     The lines that pass for one host are few: at most its mean lines per page / ``max_ratio``.
 
     Output: the input columns with the remaining lines in ``text`` and, if ``counts``,
     ``n_lines`` and ``n_dropped`` (they replace input columns of those names). Every row stays:
     null texts stay null, a text of boilerplate alone becomes empty, blank lines are kept, and
-    rows without a host are left as they are. Each repeat of a row counts as a page.
+    rows without a host are left as they are. Each repeat of a row counts as a page. Input columns
+    must not be named ``_host_key``, ``_common``, ``_slot`` or ``_kept``.
     """
     rows = docs.withColumn("_host_key", F.when(host.isNotNull(), F.xxhash64(host)))
     lines = F.split(F.col(text), "\n", -1)
@@ -62,10 +62,10 @@ def drop_site_boilerplate(docs: DataFrame, host: Column, text: str = "text", key
     shared_dir(docs.sparkSession)
     seen = (page.select("_host_key", "_page", F.explode(entries).alias("_line"))
             .groupBy("_host_key", "_line").agg(F.count(F.lit(1)).alias("_n"), (F.min("_page") != F.max("_page")).alias("_differ"))
-            .filter((F.col("_n") >= min_pages) | F.col("_differ") | F.col("_line").isNull())).checkpoint()
+            .filter(F.col("_differ") | F.col("_line").isNull())).checkpoint()
     total = seen.filter(F.col("_line").isNull()).select("_host_key", F.col("_n").alias("_pages"))
     common = (seen.filter(F.col("_line").isNotNull()).join(total, "_host_key")
-              .filter(F.col("_n") > F.when(F.col("_n") >= min_pages, float(max_ratio)).otherwise(max(0.5, max_ratio)) * F.col("_pages"))
+              .filter(F.col("_n") > float(max_ratio) * F.col("_pages"))
               .groupBy("_host_key").agg(F.collect_list("_line").alias("_common")))
     joined = attach_by_key(rows, common, "_host_key", "_common", F.struct(key, text))
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_common", _line_key(x)), F.lit(False)))

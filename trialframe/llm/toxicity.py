@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialframe.llm import textbytes as tb
-from trialframe.llm.sampling import bounded_rows, first_of_each
+from trialframe.llm.sampling import bounded_rows, whole_texts
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -166,8 +166,8 @@ def train_subword_bag(texts: list[str], toxic: list[int], bits: int = 17, vector
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                 per_label: int = 2000, longest: int = 2500, **settings) -> SubwordBag | None:
-    """Train on up to ``per_label`` texts of each label; None unless both labels 0 and 1 occur.
+                 per_label: int = 2000, characters: int = 3_000_000, **settings) -> SubwordBag | None:
+    """Train on whole texts: of each label about ``per_label``, or fewer with ``characters`` in all; None unless labels 0 and 1 occur.
 
     ``labels`` has one row per labelled key; of repeated keys the highest label counts. The
     keys to learn from are picked first, so only their texts leave the documents.
@@ -175,7 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     each = labels.filter(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("_label"))
     picked = bounded_rows(each, key, "_label", per_label)
     rows = docs.select(key, text).join(F.broadcast(picked), key)
-    sample = first_of_each(rows, key, text, "_label", per_label, longest)
+    sample = whole_texts(rows, text, "_label", characters)
     if len({x for _, x in sample}) < 2:
         return None
     return train_subword_bag([t for t, _ in sample], [int(x) for _, x in sample], **settings)
