@@ -32,5 +32,5 @@ def whole_texts(rows: DataFrame, text: str, label: str, characters: int) -> list
     so_far = Window.partitionBy(label).orderBy("_place", text).rowsBetween(Window.unboundedPreceding, 0)
     # A label's window holds the sampled rows alone.
     found = (rows.select("_place", text, label, F.length(text).alias("_n")).filter(F.col("_n").between(1, characters // 4))
-             .withColumn("_so_far", F.sum("_n").over(so_far)).filter(F.col("_so_far") <= characters).orderBy(label, "_place", text))
-    return [(r[0], r[1]) for r in found.select(text, label).collect()]
+             .withColumn("_so_far", F.sum("_n").over(so_far)).filter(F.col("_so_far") <= characters))
+    return [(r[1], r[2]) for r in sorted(found.select("_place", text, label).collect())]
