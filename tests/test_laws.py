@@ -7,6 +7,7 @@ import pytest
 from conftest import sf_dir
 from pyspark.sql import functions as F
 
+from trialframe.operators import inference
 from trialframe.plans import cohort, cohort_models, nuclei
 from trialframe.sources.tables import NUCLEUS_COLUMNS
 
@@ -82,3 +83,23 @@ def test_ranked_measurements(spark):
     top = sorted(nuclei.top_contributing_variables(spark, BASE).collect(), key=lambda r: r["rank"])
     assert [r.variable for r in top] == sorted(contrib, key=lambda v: (-contrib[v], v))[:10]
     assert [r["rank"] for r in top] == list(range(1, 11))
+
+
+def test_regression_on_several_terms(spark):
+    rng = np.random.default_rng(7)
+    x = np.column_stack([rng.normal(70, 8, 60), rng.integers(0, 2, 60), rng.normal(size=60)])
+    y = 3 + x @ [0.1, -2.0, 0.5] + rng.normal(size=60)
+    table = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y, strict=True)] + [(1.0, None, 2.0, 3.0)], "a double, b double, c double, y double")
+    X = np.column_stack([np.ones(60), x])
+    beta, rss = np.linalg.lstsq(X, y, rcond=None)[:2]
+    error = np.sqrt(rss[0] / 56 * np.diag(np.linalg.inv(X.T @ X)))
+    got = {r.term: r for r in inference.multiple_regression(table, "y", ["a", "b", "c"]).collect()}
+    for k, term in enumerate(["intercept", "a", "b", "c"]):
+        assert (got[term].estimate, got[term].std_error, got[term].t) == pytest.approx((beta[k], error[k], beta[k] / error[k]))
+        assert got[term].n == 60 and got[term].r_squared == pytest.approx(1 - rss[0] / ((y - y.mean()) ** 2).sum())
+    with pytest.raises(ValueError, match="dependent"):
+        inference.multiple_regression(table.withColumn("d", F.col("a") - 2 * F.col("c")), "y", ["a", "c", "d"])
+    with pytest.raises(ValueError, match="rows"):
+        inference.multiple_regression(table.limit(4), "y", ["a", "b", "c"])
+    terms = {r.term: r.estimate for r in cohort.adjusted_atrophy_rates(spark, BASE).collect()}
+    assert set(terms) == {"intercept", "converted", "demented", "age", "sex_m", "educ"} and terms["demented"] < 0

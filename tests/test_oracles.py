@@ -45,6 +45,7 @@ CASES = [
     (recordings.review_agreement, recordings.REVIEW_AGREEMENT_SQL),
     (recordings.review_key_mismatches, recordings.REVIEW_KEY_MISMATCHES_SQL),
     (recordings.trial_counts_by_condition, recordings.TRIAL_COUNTS_BY_CONDITION_SQL),
+    (cohort.dementia_free_survival, cohort.DEMENTIA_FREE_SURVIVAL_SQL),
     (cohort.visit_group_ellipse, cohort.VISIT_GROUP_ELLIPSE_SQL),
     (cohort.visits_profile, cohort.VISITS_PROFILE_SQL),
     (cues.cue_feature_profile, cues.CUE_FEATURE_PROFILE_SQL),

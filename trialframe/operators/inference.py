@@ -9,6 +9,7 @@ rows is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,3 +175,40 @@ def pearson_test(df: DataFrame, x: str, y: str, z: float = 1.959964) -> DataFram
             .withColumn("p", F.when(ok_t, D.t_two_sided_p(F.col("t"), F.col("df"))))
             .withColumn("ci_low", F.when(ok_ci & edge, F.col("r")).when(ok_ci, F.tanh(F.atanh(F.col("r")) - half)))
             .withColumn("ci_high", F.when(ok_ci & edge, F.col("r")).when(ok_ci, F.tanh(F.atanh(F.col("r")) + half))))
+
+
+def multiple_regression(df: DataFrame, y: str, terms: list[str]) -> DataFrame:
+    """Least-squares regression on several terms: term, estimate, std_error, t, p, n and r_squared per term and for the intercept.
+
+    One aggregate of means and covariances; only these reach the driver. Rows with a null in any column are
+    left out. Fails when there are too few rows or the terms are linearly dependent.
+    """
+    k = len(terms)
+    columns = [*terms, y]
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
+    pairs = [(i, j) for i in range(k + 1) for j in range(i, k + 1)]
+    found = rows.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+                     *[F.covar_samp(columns[i], columns[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    n = found["n"]
+    if n < k + 2:
+        raise ValueError(f"a regression on {k} terms needs {k + 2} rows, there are {n}")
+    cov = np.zeros((k + 1, k + 1))
+    for i, j in pairs:
+        cov[i, j] = cov[j, i] = found[f"c{i}_{j}"]
+    mean = np.array([found[f"m{i}"] for i in range(k + 1)])
+    inner, size = cov[:k, :k], np.sqrt(np.diag(cov)[:k])
+    if not size.all() or np.linalg.matrix_rank(inner / np.outer(size, size), tol=1e-10) < k:
+        raise ValueError("the terms are linearly dependent, so the regression has no unique solution")
+    inverse = np.linalg.inv(inner) / (n - 1)
+    slopes = np.linalg.solve(inner, cov[:k, k])
+    left = max(0.0, (n - 1) * (cov[k, k] - slopes @ cov[:k, k]))
+    dof = n - k - 1
+    spread = np.array([1 / n + mean[:k] @ inverse @ mean[:k], *np.diag(inverse)])
+    error = np.sqrt(left / dof * spread)
+    fit = 1 - left / ((n - 1) * cov[k, k]) if cov[k, k] > 0 else None
+    out = df.sparkSession.createDataFrame(
+        [(t, float(b), float(e), n, None if fit is None else float(fit)) for t, b, e in
+         zip(["intercept", *terms], [mean[k] - slopes @ mean[:k], *slopes], error, strict=True)],
+        "term string, estimate double, std_error double, n long, r_squared double")
+    return out.withColumn("t", F.try_divide("estimate", "std_error")).select(
+        "term", "estimate", "std_error", "t", D.t_two_sided_p(F.col("t"), F.lit(dof)).alias("p"), "n", "r_squared")

@@ -11,7 +11,7 @@ rows, so a subject with an outsized share of rows does not pin one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialframe.operators import aggregates as A
@@ -441,6 +441,55 @@ def pairwise_bonferroni_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.pairwise_welch(m, "cohort", 0.05)
 
 
+def adjusted_atrophy_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Do demented subjects lose brain volume faster even after allowing for age, sex and education?
+
+    Regression of the yearly rate; both cohorts are compared with Nondemented. Fails without a unique solution.
+    """
+    rows = subject_model_rows(visits(spark, base_dir)).filter(F.col("cohort").isin("Nondemented", "Converted", "Demented"))
+    coded = rows.select("rate", *[(F.col("cohort") == c).cast("int").alias(c.lower()) for c in ("Converted", "Demented")], "age",
+                        (F.col("sex") == "M").cast("int").alias("sex_m"), "educ")
+    return I.multiple_regression(coded, "rate", ["converted", "demented", "age", "sex_m", "educ"])
+
+
+def dementia_free_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long do subjects who start without dementia stay free of it? Kaplan-Meier curve per sex.
+
+    A subject ends on the first day with a rating above 0 (an event) or on its last day (left early).
+    """
+    v = visits(spark, base_dir, ["subject_id", "sex", "mr_delay", "cdr"])
+    # The first day with its highest rating, the first day with dementia and the last day, in one aggregate.
+    subjects = v.groupBy("subject_id", "sex").agg(
+        F.min(F.struct("mr_delay", (-F.col("cdr")).alias("low"))).alias("_start"),
+        F.min(F.when(F.col("cdr") > 0, F.col("mr_delay"))).alias("_event"), F.max("mr_delay").alias("_last")).filter("_start.low = 0")
+    day = (F.coalesce("_event", "_last") - F.col("_start.mr_delay")).alias("day")
+    days = subjects.groupBy("sex", day).agg(F.count(F.lit(1)).alias("_ended"), F.count("_event").alias("n_events"))
+    # At most one row per sex and day of the study.
+    so_far = Window.partitionBy("sex").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("sex").orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    risk = days.withColumn("n_at_risk", F.sum("_ended").over(later))
+    left = F.col("n_at_risk") - F.col("n_events")
+    none_left = F.max((left == 0).cast("int")).over(so_far) == 1
+    survival = F.when(none_left, 0.0).otherwise(F.exp(F.sum(F.log(F.try_divide(left, F.col("n_at_risk")))).over(so_far)))
+    spread = F.sqrt(F.sum(F.try_divide("n_events", F.col("n_at_risk") * left)).over(so_far))
+    out = risk.withColumn("survival", survival).withColumn("std_error", F.when(F.col("survival") > 0, F.col("survival") * spread))
+    return out.filter("n_events > 0").select("sex", "day", "n_at_risk", "n_events", "survival", "std_error")
+
+
+DEMENTIA_FREE_SURVIVAL_SQL = """
+WITH v AS (SELECT DISTINCT * FROM visits), s AS (SELECT subject_id, sex, min(mr_delay) AS start FROM v GROUP BY ALL),
+f AS (SELECT v.subject_id, v.sex, max(CASE WHEN mr_delay = start THEN cdr END) AS first_cdr,
+             coalesce(min(CASE WHEN cdr > 0 THEN mr_delay END), max(mr_delay)) - min(start) AS day, max(cdr) > 0 AS event
+      FROM v JOIN s USING (subject_id, sex) GROUP BY ALL HAVING first_cdr = 0),
+e AS (SELECT sex, day, count(*) AS n_events FROM f WHERE event GROUP BY ALL),
+r AS (SELECT e.*, (SELECT count(*) FROM f WHERE f.sex = e.sex AND f.day >= e.day) AS n_at_risk FROM e),
+k AS (SELECT *, product(1 - n_events / n_at_risk) OVER w AS survival,
+             sum(CASE WHEN n_at_risk > n_events THEN n_events / (n_at_risk * (n_at_risk - n_events)) END) OVER w AS spread
+      FROM r WINDOW w AS (PARTITION BY sex ORDER BY day))
+SELECT sex, day, n_at_risk, n_events, survival, CASE WHEN survival > 0 THEN survival * sqrt(spread) END AS std_error FROM k
+"""
+
+
 def ols_summary(df: DataFrame, y: str, x: str) -> DataFrame:
     """Simple regression summary: coefficients, errors, t, p, R^2, F and residual quantiles.
 

@@ -238,6 +238,8 @@ def dementia_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     called = F.when(F.col("score") >= 0.5, DEMENTIA[0]).otherwise(DEMENTIA[1])
     counts = M.confusion_counts(_dementia_scores(spark, base_dir).withColumn("called", called), "called", "dementia",
                                 DEMENTIA[0], by=["model", "sample"])
+    judged = spark.createDataFrame([("lda", "train"), ("lda", "test"), ("forest", "test")], "model string, sample string")
+    counts = judged.join(counts, ["model", "sample"], "left").fillna(0)  # also without any test subject
     return M.binary_quality(counts).select(
         "model", "sample", F.lit(DEMENTIA[0]).alias("positive"), "tp", "fp", "tn", "fn", "sensitivity", "specificity", "ppv",
         "npv", "balanced_accuracy", "accuracy", "acc_low", "acc_high", "nir", "kappa", "mcnemar_p")
@@ -252,4 +254,6 @@ def heldout_roc_curves(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_models_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out AUC for dementia of a two-class discriminant model and a two-class forest."""
     scores = _dementia_scores(spark, base_dir).filter("sample = 'test'")
-    return M.roc_auc(scores, "score", "dementia", DEMENTIA[0], by=["model"])
+    found = M.roc_auc(scores, "score", "dementia", DEMENTIA[0], by=["model"])
+    models = spark.createDataFrame([("lda",), ("forest",)], "model string")
+    return models.join(found, "model", "left").fillna(0, ["n_pos", "n_neg"])  # also without any test subject

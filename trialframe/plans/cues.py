@@ -73,12 +73,14 @@ def train_cue_model(features: DataFrame, out_dir: str, seed: int = SEED, split_g
                     train_share: float = 0.7, shards: int = STREAM_SHARDS) -> CueModelRun:
     """Fit the cue classifier and leave its artefacts under ``out_dir``.
 
-    Writes the quarantined rows, the fitted pipeline (for batch and stream scoring) and the
+    Writes all rows once, the quarantined ones, the fitted pipeline (for batch and stream scoring) and the
     test split as ``shards`` headed CSV files in the stream layout (trial_n, features, cue).
     Rows are split by their whole content; with ``split_group`` (e.g. an animal column) whole
     groups are.
     """
-    clean, quarantine = split_clean(features)
+    # The rows are read for the quarantine, the class order, the fit and the test files.
+    features.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    clean, quarantine = split_clean(features.sparkSession.read.parquet(f"{out_dir}/rows"))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     classes = class_order(clean)
     if not classes:

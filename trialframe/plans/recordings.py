@@ -2,7 +2,7 @@
 reviews and wavelet features.
 
 Tables: ``lfp_samples`` (long samples), ``cue_events`` (marker lines), ``recordings``,
-``animals`` (a fixed, 16-row dimension: the only table broadcast by hint) and
+``animals`` (a small dimension) and
 ``trial_reviews``. The epoch chain partitions epoch rows by presentation once; the
 windows, packing and per-trial feature work then run without further shuffles.
 """
@@ -196,9 +196,7 @@ def catalog(recordings: DataFrame, animals: DataFrame) -> DataFrame:
     ephys = F.try_element_at(F.filter(tokens, lambda t: t.startswith("Ephys")), F.lit(1))
     r = recordings.select("recording_id", "session_name", animal.alias("animal"), cue_day.alias("cue_day"),
                           ephys.alias("ephys"), "started_at", "fs_hz")
-    # animals is a fixed 16-row dimension: broadcasting it is bounded.
-    a = F.broadcast(animals.select("animal", "treatment"))
-    return r.join(a, "animal", "left")
+    return r.join(animals.select("animal", "treatment"), "animal", "left")
 
 
 def checked_catalog(recordings: DataFrame, animals: DataFrame) -> DataFrame:

@@ -56,6 +56,10 @@ def start_signal_monitor(samples: DataFrame, recordings: DataFrame, report_dir:
 
     Each delivery writes the seconds it touched as one partition; a delivery that is repeated after a
     restart replaces its own partition. Samples of unknown recordings are left out.
+
+    A late copy of a sample must not count twice, so the state of every second (about 250 bytes) is kept for
+    good. For long runs let ``spark.sql.streaming.stateStore.providerClass`` name the RocksDB provider, which
+    keeps it on disk instead of in executor memory.
     """
     fs = recordings.select("recording_id", "fs_hz")
     placed = samples.join(fs, "recording_id").select(
