@@ -8,10 +8,15 @@ falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Modules that are shipped to Python workers refer to this one, so it goes with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def build_session(master: str | None = None, app_name: str = "trialframe",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
