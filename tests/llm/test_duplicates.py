@@ -70,6 +70,26 @@ def test_vectors_equal_comparing_every_pair(spark, block_rows):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
 
 
+def test_equal_vectors_are_compared_once(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(60, 16))
+    x[30:40] = x[20:30] + 0.02 * rng.normal(size=(10, 16))
+    owner = np.concatenate([np.arange(60), np.full(3000, 20), np.full(40, 31)])  # most rows repeat one vector
+    ids = rng.permutation(len(owner))
+    table = spark.createDataFrame([(int(i), x[o].tolist()) for i, o in zip(ids, owner, strict=True)], "vec_id long, embedding array<double>")
+    distinct = lattice.with_first_equal(table, "vec_id", "embedding")
+    assert distinct.filter("vec_id = _first").count() == 60  # what goes on to be compared
+    assert {r._copies for r in distinct.collect()} == {1, 41, 3001}
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = u @ u.T >= 0.95
+    copies = np.bincount(owner)
+    links = near @ copies - 1
+    first = np.array([ids[owner == o].min() for o in range(60)])
+    low = reachable(first.tolist(), [(first[a], first[b]) for a, b in zip(*np.nonzero(near), strict=True)])
+    got = {r.vec_id: (r.n_links, r.component_id) for r in lattice.link_near_duplicates(table).collect()}
+    assert got == {i: (links[o], low[first[o]]) for i, o in zip(ids, owner, strict=True)}
+
+
 def test_lattice_decoding_finds_the_nearest_point():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(300, 8)) * 2

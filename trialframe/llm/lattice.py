@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trialframe.llm import groups
 from trialframe.llm import textbytes as tb
 from trialframe.llm import vectors as V
+from trialframe.llm.small_side import attach_by_key
 from trialframe.session import shared_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -118,6 +119,19 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarra
     return label[members], members
 
 
+def with_first_equal(good: DataFrame, key: str, vector: str) -> DataFrame:
+    """Adds ``_first``, the smallest key whose vector is the same, and ``_copies``, the number of keys that share it.
+
+    ``good`` holds one row per key. Vectors are told apart by two 64-bit hashes, so copies are counted before
+    the shuffle and a vector that a third of all rows repeat is one row in it.
+    """
+    marked = good.withColumn("_same", F.struct(F.xxhash64(vector), F.xxhash64(F.lit(7), vector)))
+    held = marked.groupBy("_same").agg(F.min(key).alias("_low"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    shared = held.select("_same", F.array("_low", "_n").alias("_held"))
+    return (attach_by_key(marked, shared, "_same", "_held", spread_by=key)
+            .select(key, vector, F.coalesce(F.col("_held")[0], key).alias("_first"), F.coalesce(F.col("_held")[1], F.lit(1)).alias("_copies")))
+
+
 def link_near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.95,
                          probes: int = 4, scale: float | None = None, miss: float = 1e-3, block_rows: int = 4096,
                          seed: int = 21) -> DataFrame:
@@ -128,7 +142,7 @@ def link_near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "em
     an unusual length or hold null or non-finite components link with nothing. Of rows that
     repeat a key one is used; rows without a key are left out.
 
-    Cells get finer with the eighth root of the table and the number of tables follows, so that
+    Equal vectors are compared once, as one row that counts for all of them. Cells get finer with the eighth root of the table and the number of tables follows, so that
     a pair at the threshold is missed with a chance of at most ``miss``. A cell or component of
     over ``block_rows`` vectors is compared in pairs of blocks by separate tasks, and a task
     returns a forest of links or counts, never all pairs. All links within the found components
@@ -140,7 +154,8 @@ def link_near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "em
     size = V.dimension(rows, vector)
     good = (V.usable(keyed, vector, size).groupBy(F.col(key).cast("long").alias(key)).agg(F.min(vector).alias("_vector")))
     kind = good.schema["_vector"].dataType.elementType.simpleString()
-    good = good.checkpoint()
+    members = with_first_equal(good.checkpoint(), key, "_vector").checkpoint()
+    good = members.filter(F.col(key) == F.col("_first")).select(key, "_vector", "_copies")
     n = good.count()
     scale = scale or 5.0 * max(1.0, n / 50_000) ** 0.125
     tables = _tables(max(size, 1), threshold, scale, probes, miss, seed)
@@ -177,21 +192,28 @@ def link_near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "em
     def count(batches):
         for table, edges in groups.whole_groups(batches, "_meet"):
             x, ids = _unit(table.column("_vector"), size), table.column(key).to_numpy()
-            block, number = table.column("_block").to_numpy(), np.zeros(len(ids), np.int64)
+            block, number, copies = table.column("_block").to_numpy(), np.zeros(len(ids), np.int64), table.column("_copies").to_numpy()
             for start, stop in zip(edges[:-1], edges[1:], strict=True):
-                same = (block[start:stop] == block[start]).all()
+                same, weight = (block[start:stop] == block[start]).all(), copies[start:stop]
                 for a, b, cosine in _pairs_of(x[start:stop], block[start:stop]):
                     near = cosine >= threshold
-                    number[start + a] += near.sum(axis=1) - (near[np.arange(len(a)), a] if same else 0)
+                    if same:
+                        near[np.arange(len(a)), a] = False
+                    number[start + a] += near @ weight[b]
                     if not same:
-                        number[start + b] += near.sum(axis=0)
+                        number[start + b] += weight[a] @ near
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(number)], names=[key, "_count"])
 
     links = gathered(good.mapInArrow(cells, f"{key} long, _cell long"), "_cell").mapInArrow(link, "a long, b long")
     found = groups.components(links).select(F.col("member").alias(key), F.col("component").alias("component_id")).checkpoint()
     numbers = (gathered(found, "component_id").mapInArrow(count, f"{key} long, _count long")
                .groupBy(key).agg(F.sum("_count").alias("n_links")))
-    return (keys.join(found, key, "left").join(numbers, key, "left")
+    # One array per linked vector; its copies may be a third of all rows.
+    outcome = found.join(numbers, key, "left").select(F.col(key).alias("_first"), F.array("component_id", F.coalesce("n_links", F.lit(0))).alias("_found"))
+    told = (attach_by_key(members.select(key, "_first", "_copies"), outcome, "_first", "_found", spread_by=key)
+            .select(key, F.coalesce(F.col("_found")[0], "_first").alias("component_id"),
+                    (F.coalesce(F.col("_found")[1], F.lit(0)) + F.col("_copies") - 1).alias("n_links")))
+    return (keys.join(told, key, "left")
             .select(key, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", key).alias("component_id"),
                     (F.coalesce("component_id", key) == F.col(key)).alias("kept")))
