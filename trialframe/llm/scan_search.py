@@ -11,6 +11,7 @@ row to the same length, so vectors need not be normalised.
 
 from __future__ import annotations
 
+import itertools
 import sys
 from dataclasses import dataclass
 
@@ -155,13 +156,13 @@ def nearest_by_inner_product(rows: DataFrame, is_query: Column, key: str = "vec_
     the square root of the table and a query looks into the nearest ``probe_share`` of them,
     which suits embeddings without clear clusters; with clusters a far smaller share will do.
     Where these lists hold fewer than ``k`` other rows, the next nearest ones are added.
-    A task holds at most about ``shard_rows`` rows and ``query_rows`` queries: neighbouring
-    small lists share a shard, and a large list is dealt over several by the rows' keys.
+    Neighbouring small lists share a shard of about ``shard_rows`` rows, and a large list is dealt
+    over several by the rows' keys. Every row is sent to its shard once; a task holds one shard
+    while the queries pass by it, ``query_rows`` at a time. Rows that repeat a key all take part.
     """
     spark = rows.sparkSession
     shared_dir(spark)
     size = V.dimension(rows, vector)
-    result = f"query_id long, {key} long, score double"
     good = V.usable(rows.filter(F.col(key).isNotNull()), vector, size).select(
         F.col(key).cast("long").alias(key), F.col(vector).alias("_vector"), F.coalesce(is_query, F.lit(False)).alias("_asks"))
     norm = F.sqrt(F.aggregate("_vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
@@ -194,7 +195,6 @@ def nearest_by_inner_product(rows: DataFrame, is_query: Column, key: str = "vec_
             shard, filled = shard + 1, 0
         first[i] = shard
         shard, filled = (shard + blocks[i], 0) if blocks[i] > 1 else (shard, filled + counts[i])
-    parts = max(1, -(-asking // query_rows))
 
     def send(batches):
         """One row per query and shard that holds a list which it probes."""
@@ -208,26 +208,42 @@ def nearest_by_inner_product(rows: DataFrame, is_query: Column, key: str = "vec_
             pairs = np.unique(np.repeat(query, each) * np.int64(shard + 1) + at)
             query, at = pairs // (shard + 1), pairs % (shard + 1)
             yield pa.RecordBatch.from_arrays([b.column(key).take(pa.array(query)), b.column("_vector").take(pa.array(query)),
-                                              pa.array(at)], names=["query_id", "_vector", "_shard"])
+                                              pa.array(at)], names=[key, "_vector", "_shard"])
 
     layout = spark.createDataFrame([(i, int(f), int(b)) for i, (f, b) in enumerate(zip(first, blocks, strict=True))],
                                    "_list int, _first long, _blocks int")
     placed = (listed.join(F.broadcast(layout), "_list")  # one row per list
-              .select(key, "_vector", (F.col("_first") + F.pmod(F.xxhash64(key), F.col("_blocks"))).alias("_shard"))
-              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+              .select(key, "_vector", (F.col("_first") + F.pmod(F.xxhash64(key), F.col("_blocks"))).alias("_shard"), F.lit(False).alias("_asks")))
     kind = good.schema["_vector"].dataType.elementType.simpleString()
-    asked = (listed.filter("_asks").select(key, "_vector").mapInArrow(send, f"query_id long, _vector array<{kind}>, _shard long")
-             .withColumn("_part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")))
-
-    def search(there: pa.Table, asks: pa.Table) -> pa.Table:
-        if not there.num_rows or not asks.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), key: pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        x, q = V.matrix(there.column("_vector"), size), V.matrix(asks.column("_vector"), size)
-        ids, query_ids = there.column(key).to_numpy(), asks.column("query_id").to_numpy()
-        i, j, score = scan_lists(index, x, ids, q, query_ids, k)
-        return pa.table({"query_id": query_ids[i], key: ids[j], "score": score})
-
-    near = placed.groupBy("_shard", "_part").cogroup(asked.groupBy("_shard", "_part")).applyInArrow(search, result)
+    asked = (listed.filter("_asks").select(key, "_vector").mapInArrow(send, f"{key} long, _vector array<{kind}>, _shard long")
+             .withColumn("_asks", F.lit(True)))
+
+    def search(batches):
+        """Batches are sorted by shard, with its rows ahead of its queries."""
+        there, asks, shard = [], [], None
+
+        def scan():
+            held, asked = pa.Table.from_batches(there), pa.Table.from_batches(asks)
+            ids, query_ids = held.column(key).to_numpy(), asked.column(key).to_numpy()
+            i, j, score = scan_lists(index, V.matrix(held.column("_vector"), size), ids, V.matrix(asked.column("_vector"), size), query_ids, k)
+            return pa.RecordBatch.from_arrays([pa.array(query_ids[i]), pa.array(ids[j]), pa.array(score)], names=["query_id", key, "score"])
+
+        for b in batches:
+            place = 2 * b.column("_shard").to_numpy() + b.column("_asks").to_numpy(zero_copy_only=False)
+            for start, stop in itertools.pairwise([*np.flatnonzero(np.diff(place, prepend=-1)), len(place)]):
+                if place[start] // 2 != shard:
+                    if there and asks:
+                        yield scan()
+                    there, asks, shard = [], [], place[start] // 2
+                (asks if place[start] % 2 else there).append(b.slice(start, stop - start))
+                if there and sum(map(len, asks)) >= query_rows:
+                    yield scan()
+                    asks = []
+        if there and asks:
+            yield scan()
+
+    near = (placed.unionByName(asked).repartition("_shard").sortWithinPartitions("_shard", "_asks")
+            .mapInArrow(search, f"query_id long, {key} long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return (near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", key, "score"))
