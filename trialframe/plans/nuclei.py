@@ -6,14 +6,18 @@ are column expressions. The PCA jobs use distinct rows with every measurement pr
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialframe.operators import aggregates as A
+from trialframe.operators.classify import logistic_pipeline, score, seeded_split
 from trialframe.operators.pca import contrib_table, cos2_table, fit_correlation_pca
+from trialframe.session import shared_dir
 from trialframe.sources.tables import NUCLEUS_COLUMNS, complete_rows, nuclei
 
 SIGN_COLUMN = "radius_mean"
+SEED = 1234
 
 
 def pca_input(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,6 +71,37 @@ def top_contributing_variables(spark: SparkSession, base_dir: str, k: int = 10)
             .select(F.col("rank").cast("int"), "variable", "contrib_12"))
 
 
+def classify_by_components(samples: DataFrame, columns: list[str], threshold: float = 0.9, seed: int = SEED) -> DataFrame:
+    """Held-out samples with the probability of 'M' from a logistic model on principal components.
+
+    70% of the ids train: they alone give means, deviations, components and coefficients. The fewest components that
+    explain ``threshold`` of the variance are used. Samples split by id, so a change of unit moves none. Predictions are
+    null where fewer than two training samples have a diagnosis.
+    """
+    split = seeded_split(samples, ["id"], seed)
+    train = split.filter((F.col("split") == "train") & F.col("diagnosis").isin("B", "M"))
+    test = split.filter("split = 'test'")
+    model = fit_correlation_pca(train, columns, sign_col=columns[0])
+    if not len(model.eigenvalues):
+        return test.select("id", "diagnosis", F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("p_malignant"),
+                           F.lit(0).alias("n_components"))
+    share = np.cumsum(model.eigenvalues) / model.eigenvalues.sum()
+    k = min(int(np.searchsorted(share, threshold - 1e-12)) + 1, len(share))
+    names = [f"pc{i + 1}" for i in range(k)]
+    # The fit passes over its rows many times; they are projected once.
+    shared_dir(samples.sparkSession)
+    placed = split.select("id", "diagnosis", "split", *model.score_columns(k)).checkpoint()
+    fitted = logistic_pipeline(names, ["B", "M"], "diagnosis").fit(placed.filter((F.col("split") == "train") & F.col("diagnosis").isin("B", "M")))
+    scored = score(fitted, placed.filter("split = 'test'"), ["id", "diagnosis"])
+    return scored.select("id", "diagnosis", F.when(F.col("probability") > 0.5, "M").otherwise("B").alias("predicted"),
+                         F.col("probability").alias("p_malignant"), F.lit(k).alias("n_components"))
+
+
+def diagnosis_from_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malignant or benign, told from principal components of the thirty correlated measurements, for samples held out."""
+    return classify_by_components(pca_input(spark, base_dir), NUCLEUS_COLUMNS)
+
+
 def nuclei_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct sample and measurement, nulls kept."""
     return nuclei(spark, base_dir).unpivot(["id", "diagnosis"], NUCLEUS_COLUMNS, "variable", "value")

@@ -20,6 +20,7 @@ from trialframe.operators import signal as G
 from trialframe.operators.aggregates import corr_expr, merge_suffixed
 from trialframe.operators import wavelets as WV
 from trialframe.operators.classify import score
+from trialframe.operators.spectrum import mean_spectrum
 from trialframe.plans.cues import NoTrainingRows, feature_rows, train_cue_model
 from trialframe.session import run_folder
 from trialframe.sources.lfp import REVIEW_KEY, current_reviews, ingest_samples, merge_review_batch
@@ -110,6 +111,11 @@ SELECT recording_id, channel, prev + 1 AS gap_start, idx - prev - 1 AS gap_lengt
 """
 
 
+def recording_spectrum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Power from 1 to 100 Hz of every recording and channel: shows mains hum and the rhythm that dominates."""
+    return mean_spectrum(_raw(spark, base_dir), read_table(spark, base_dir, "recordings"))
+
+
 def _clean_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     s = G.sample_keys_status(_raw(spark, base_dir))
     return s.filter(~F.col("_disagree")).select("recording_id", "channel", "idx", "value")
