@@ -54,6 +54,26 @@ def test_left_out_rows_and_error(grown):
     assert sum(model.importances()) == pytest.approx(1) and min(model.importances()[:2]) > max(model.importances()[2:])
 
 
+@pytest.mark.parametrize("part_rows", [1_000_000, 60])
+def test_trees_know_their_sample(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(forest, "PART_ROWS", part_rows)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(400, 3))
+    rows = [(str(i), *map(float, r), float(rng.integers(0, 3))) for i, r in enumerate(x)]  # classes without any pattern
+    df = VectorAssembler(inputCols=list("abc"), outputCol="features").transform(
+        spark.createDataFrame(rows, "key string, a double, b double, c double, label double"))
+    model = forest.fit_forest(df, "key", 3, seed=2, trees=4, bags=2)
+    assert bool(model.layout.tops) == (part_rows == 60)
+    every = {r["key"]: r["votes"] for r in model.votes(df, ["key"]).collect()}
+    free = {r["key"]: r["votes"] for r in model.votes(df, ["key"], left_out=True).collect()}
+    for key, *_, label in rows:
+        held = [a - b for a, b in zip(every[key], free[key], strict=True)]
+        assert sum(every[key]) == 4 and held[int(label)] == sum(held)
+    if part_rows == 60:
+        assert model.table.groupBy("_tree").count().filter("count >= 5").count() == 4
+        assert every[rows[0][0]] == [votes_by_tree(model, df.filter("key = '0'").first()).count(c) for c in range(3)]
+
+
 def test_bag_counts_are_poisson(spark):
     n = spark.range(40_000).select(F.col("id").cast("string").alias("k")).select(forest.bag_count(1, F.lit(3), "k").alias("n"))
     got = {r["n"]: r["count"] / 40_000 for r in n.groupBy("n").count().collect()}
