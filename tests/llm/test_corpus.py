@@ -220,3 +220,16 @@ def test_pipeline_stages_keep_columns_and_clean_texts(spark):
         if k == 2:
             assert sorted(r.doc_id for r in docs.collect()) == list(range(40))
     assert docs.filter("not lossless").count() == 0 and docs.count() > 0
+
+
+def test_certainty_is_judged_by_every_text(spark):
+    # Made-up texts. Ten English ones are nonsense, which a small sample could miss or overrate.
+    rows = [(i, "the cat sat on the mat" if i % 2 else "der hund lief durch den wald", "en" if i % 2 else "de") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    net = byte_language.train_byte_network([t for _, t, _ in rows[:60]], [x for *_, x in rows[:60]])
+    odd = spark.createDataFrame([(1000 + i, "qz", "en") for i in range(10)], docs.schema)
+    scores = sorted(r["score"] for r in byte_language.identify_language(docs.union(odd), net).collect())
+    usual = int(scores[len(scores) // 100] * 10_000) / 10_000
+    for per_label in (1000, 2):  # a small number gives weights, and leaves out no text
+        got = byte_language.least_certainty(docs.union(odd), net, F.lit(True), per_label=per_label)
+        assert got == pytest.approx(min(usual, (0.5 + usual) / 2), abs=1e-4)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,10 +154,17 @@ def least_certainty(docs: DataFrame, net: ByteNetwork, usable: Column, key: str
     """Certainty below which the network does not know a text's language; 0 without labelled ``usable`` rows.
 
     It lies half way between a mere guess and what 99 of 100 labelled texts reach that the
-    network has not learned from. Languages count alike, however many texts they have.
+    network has not learned from. All of these texts are read. Those of a language with over 1.5 * ``per_label``
+    share the weight of that many, so languages count much alike. The certainty they reach is counted in steps of 0.0001.
     """
-    sample = bounded_rows(docs.filter(usable & F.col(lang).isNotNull()), key, lang, per_label).select(text)
-    usual = identify_language(sample, net, text).filter(F.col("lang_pred") != UNKNOWN).agg(F.percentile("score", F.lit(0.01))).first()[0]
+    rows = docs.filter(usable & F.col(lang).isNotNull()).select(text, lang)
+    steps = (identify_language(rows, net, text).filter(F.col("lang_pred") != UNKNOWN)
+             .groupBy(lang, F.floor(F.col("score") * 10_000).alias("_step")).agg(F.count(F.lit(1)).alias("_n")))
+    # At most 10,001 rows per language from here on.
+    weight = F.least(F.lit(1.0), 1.5 * per_label / F.sum("_n").over(Window.partitionBy(lang)))
+    weighed = steps.withColumn("_weight", F.col("_n") * weight).groupBy("_step").agg(F.sum("_weight").alias("_weight"))
+    share = F.sum("_weight").over(Window.orderBy("_step")) / F.sum("_weight").over(Window.partitionBy())
+    usual = weighed.withColumn("_share", share).filter("_share >= 0.01").agg(F.min("_step") / 10_000).first()[0]
     guess = 1 / len(net.languages)
     return 0.0 if usual is None else min(usual, (guess + usual) / 2)
 
