@@ -9,12 +9,13 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
 
-from trialframe.operators.signal import sample_keys_status
+from trialframe.operators import sample_blocks as SB
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,16 +34,15 @@ def mean_spectrum(samples: DataFrame, recordings: DataFrame, highest: int = 100)
     are left out.
     """
     rates = recordings.filter(F.col("fs_hz") > 2 * highest).groupBy("recording_id").agg(F.max("fs_hz").alias("fs_hz"))
-    second = F.floor(F.col("idx") / F.col("fs_hz")).alias("_second")
-    dealt = samples.join(rates, "recording_id").select("*", second).repartition("recording_id", "channel", "_second")
-    known = sample_keys_status(dealt, ["_second", "fs_hz"]).filter(~F.col("_disagree") & F.col("value").isNotNull() & ~F.isnan("value"))
-    whole = (known.groupBy("recording_id", "channel", "_second", "fs_hz").agg(F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("_rows"))
-             .filter(F.size("_rows") == F.col("fs_hz")))
 
-    @F.pandas_udf("array<double>")
-    def spectrum(signals: pd.Series) -> pd.Series:
-        return signals.map(lambda x: power_at(np.asarray(x, float), highest))
-
-    powers = whole.select("recording_id", "channel", F.posexplode(spectrum(F.col("_rows.value"))).alias("_at", "_power"))
+    def spectra(second, channels):
+        for channel, p in channels.items():
+            signal = p.value[~p.disagree & (p.n_values > 0) & ~np.isnan(p.value)]
+            if len(signal) > 2 * highest:
+                yield [pa.array([channel]), pa.array([len(signal)]), pa.array([power_at(signal, highest)], pa.list_(pa.float64()))]
+    columns = [StructField("channel", StringType()), StructField("_n", LongType()), StructField("_powers", ArrayType(DoubleType()))]
+    seconds = SB.pack_samples(samples.join(rates, "recording_id"), F.floor(F.col("idx") / F.col("fs_hz")))
+    whole = SB.map_blocks(seconds, spectra, columns).join(rates, "recording_id").filter("_n = fs_hz")
+    powers = whole.select("recording_id", "channel", F.posexplode("_powers").alias("_at", "_power"))
     return (powers.groupBy("recording_id", "channel", (F.col("_at") + 1).alias("freq"))
             .agg(F.count(F.lit(1)).alias("n_blocks"), F.avg("_power").alias("power")))
