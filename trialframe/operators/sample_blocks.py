@@ -133,5 +133,7 @@ def map_blocks(packed: DataFrame, judge, columns: list[StructField]) -> DataFram
                     part = [a.slice(start, BLOCK) for a in arrays]
                     ids = pa.repeat(pa.scalar(recording, id_type), len(part[0]))
                     yield pa.RecordBatch.from_arrays([ids, *part], names=names)
-    return (packed.repartition("recording_id", "_block").sortWithinPartitions("recording_id", "_block", "channel")
+    # Packed rows are small for the samples they hold, so the partition count is not left to their size.
+    n_parts = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (packed.repartition(n_parts, "recording_id", "_block").sortWithinPartitions("recording_id", "_block", "channel")
             .select("recording_id", "_block", "channel", *PACKED).mapInArrow(run, StructType([key, *columns])))

@@ -1,21 +1,30 @@
 """Continuous recordings to epochs: sample cleaning, channel alignment, event windows, RMS and artifacts.
 
-Layout: samples are long rows ``(recording_id, channel, idx, value)``. Aligning channels is a
-grouped aggregate per ``(recording_id, idx)`` with one conditional aggregate per channel,
-which also collapses re-sent copies, so re-referencing costs a single shuffle.
+Layout: samples are long rows ``(recording_id, channel, idx, value)``. They are shuffled in packed blocks
+of one recording and index range, so collapsing re-sent copies and aligning channels happen where
+a whole block lies, and a long recording spreads over many blocks instead of one task.
 
 Cutting epochs is an interval join: each event window ``[c - before, c + after)`` is exploded
-to the fixed-width index buckets it touches (at most two when the bucket is as wide as the
-window), and samples carry ``idx div bucket``; the equi-join on ``(recording_id, bucket)`` never
-compares a sample with an event of another bucket. Sample rows are hash-partitioned by
-``(recording_id, bucket)`` before alignment, so the alignment aggregate and the join share
-one shuffle, and a long recording spreads over many buckets instead of one task.
+to the fixed-width index buckets it touches, and packed samples carry ``idx div bucket``; the equi-join on
+``(recording_id, bucket)`` never compares a sample with an event of another bucket. The packed samples
+of a window are then shuffled once, by presentation.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+from trialframe.operators import sample_blocks as SB
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHANNELS = ("PFC", "HPC", "REF")
 PRESENTATION_KEY = ["recording_id", "cue", "event"]
@@ -26,28 +35,27 @@ EPOCH_KEY = PRESENTATION_KEY + ["channel"]
 # Samples
 
 
-def sample_keys_status(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    """One row per (recording_id, channel, idx): copies, value and whether copies disagree."""
-    g = raw.groupBy("recording_id", "channel", "idx", *(extra or [])).agg(
-        F.count(F.lit(1)).alias("_copies"), F.count("value").alias("_nv"),
-        F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    disagree = ((F.col("_nv") > 0) & (F.col("_nv") < F.col("_copies"))) | (F.col("_lo") != F.col("_hi"))
-    return g.withColumn("_disagree", F.coalesce(disagree, F.lit(False))).withColumn("value", F.col("_hi"))
+def sample_keys_status(raw: DataFrame, block: int = SB.BLOCK) -> DataFrame:
+    """One row per (recording_id, channel, idx): copies, those with a value, the value and whether copies disagree."""
+    def collapse(at, channels):
+        for channel, p in channels.items():
+            idx = pa.array(p.idx, mask=np.full(len(p.idx), at is None))
+            yield [pa.repeat(pa.scalar(channel, pa.string()), len(p.idx)), idx, pa.array(p.copies), pa.array(p.n_values),
+                   pa.array(p.value, mask=p.n_values == 0), pa.array(p.disagree)]
+    columns = [StructField("channel", StringType()), *[StructField(c, LongType()) for c in ("idx", "_copies", "_nv")],
+               StructField("value", DoubleType()), StructField("_disagree", BooleanType())]
+    return SB.map_blocks(SB.pack_samples(raw, SB.index_block(block)), collapse, columns)
 
 
 def clean_samples(raw: DataFrame, block: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): one row per key whose copies agree; keys whose copies disagree.
 
-    Rows are hash-partitioned by (recording_id, channel, idx div block) before collapsing
-    copies, so a writer holds whole index blocks of a recording: files stay few and bounded
-    even for a very long recording, and no recording lands in one task.
+    A task holds whole index blocks of a recording, so a writer leaves few files even for a very long
+    recording, and no recording lands in one task.
     """
-    blk = (F.col("idx") / F.lit(block)).cast("long")
-    parted = raw.withColumn("_block", blk).repartition("recording_id", "channel", "_block")
-    s = sample_keys_status(parted, [F.col("_block")])
+    s = sample_keys_status(raw, block)
     clean = s.filter(~F.col("_disagree")).select("recording_id", "channel", "idx", "value")
-    quarantine = s.filter(F.col("_disagree")).select("recording_id", "channel", "idx",
-                                                     F.col("_copies").cast("bigint").alias("copies"))
+    quarantine = s.filter(F.col("_disagree")).select("recording_id", "channel", "idx", F.col("_copies").alias("copies"))
     return clean, quarantine
 
 
@@ -61,28 +69,26 @@ def write_samples(clean: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("recording_id").parquet(path))
 
 
-def aligned_channels(raw: DataFrame, keys: list[str] | None = None, channels=CHANNELS) -> DataFrame:
-    """One row per (recording_id, idx[, keys]) with ``<ch>`` values and ``has_<ch>`` flags.
+def aligned_channels(raw: DataFrame, channels=CHANNELS) -> DataFrame:
+    """One row per (recording_id, idx) of the ``channels`` with ``<ch>`` values and ``has_<ch>`` flags.
 
     Re-sent copies collapse; a key whose copies disagree counts as absent for its channel.
     """
-    keys = list(keys or [])
-    aggs = []
-    for ch in channels:
-        is_ch = F.col("channel") == ch
-        c = ch.lower()
-        aggs += [F.count_if(is_ch).alias(f"_n_{c}"), F.count(F.when(is_ch, F.col("value"))).alias(f"_nv_{c}"),
-                 F.min(F.when(is_ch, F.col("value"))).alias(f"_lo_{c}"),
-                 F.max(F.when(is_ch, F.col("value"))).alias(f"_hi_{c}")]
-    g = raw.groupBy("recording_id", *keys, "idx").agg(*aggs)
-    cols = [F.col("recording_id"), *[F.col(k) for k in keys], F.col("idx")]
+    def align(at, found):
+        idx = np.unique(np.concatenate([p.idx for p in found.values()]))
+        out = [pa.array(idx, mask=np.full(len(idx), at is None))]
+        for ch in channels:
+            value, known, has = np.zeros(len(idx)), np.zeros(len(idx), bool), np.zeros(len(idx), bool)
+            if ch in found:
+                p = found[ch][~found[ch].disagree]
+                place = np.searchsorted(idx, p.idx)
+                value[place], known[place], has[place] = p.value, p.n_values > 0, True
+            out += [pa.array(value, mask=~known), pa.array(has)]
+        yield out
+    columns = [StructField("idx", LongType())]
     for ch in channels:
-        c = ch.lower()
-        n, nv, lo, hi = (F.col(f"_{x}_{c}") for x in ("n", "nv", "lo", "hi"))
-        disagree = F.coalesce(((nv > 0) & (nv < n)) | (lo != hi), F.lit(False))
-        present = (n > 0) & ~disagree
-        cols += [F.when(present, hi).alias(c), present.alias(f"has_{c}")]
-    return g.select(*cols)
+        columns += [StructField(ch.lower(), DoubleType()), StructField(f"has_{ch.lower()}", BooleanType())]
+    return SB.map_blocks(SB.pack_samples(raw.filter(F.col("channel").isin(*channels)), SB.index_block()), align, columns)
 
 
 def rereference(raw: DataFrame, ref: str = "REF", targets=("PFC", "HPC")) -> DataFrame:
@@ -138,62 +144,54 @@ def epoch_windows(pres: DataFrame, before: int, length: int, bucket: int) -> Dat
     t = pres.filter(F.col("center_idx").isNotNull()).withColumn("_start", F.col("center_idx") - before)
     first = F.floor(F.col("_start") / bucket).cast("long")
     last = F.floor((F.col("_start") + (length - 1)) / bucket).cast("long")
-    return t.select(*PRESENTATION_KEY, "center_idx", "_start", F.explode(F.sequence(first, last)).alias("_bucket"))
+    return t.select(*PRESENTATION_KEY, "_start", F.explode(F.sequence(first, last)).alias("_block"))
 
 
-def epoch_positions(raw: DataFrame, pres: DataFrame, before: int = 2000, length: int = 4000,
-                    bucket: int | None = None, channels=CHANNELS) -> DataFrame:
-    """Aligned channel values at every position of every timed presentation's window.
+def packed_epochs(raw: DataFrame, pres: DataFrame, before: int = 2000, length: int = 4000,
+                  ref: str = "REF", targets=("PFC", "HPC"), bucket: int = 500) -> DataFrame:
+    """Re-referenced epochs of every full presentation: one row per presentation and channel with its ``samples``.
 
-    Columns: recording_id, cue, event, center_idx, _start, idx, <ch>, has_<ch>, _valid (all set).
+    A presentation is full when every position of its window has a value in all channels
+    (targets and reference); short ones produce no rows. Columns: recording_id, cue, event,
+    channel, _start (position of the first sample), samples.
     """
-    bucket = bucket or length
+    chans = tuple(targets) + (ref,)
     win = epoch_windows(pres, before, length, bucket)
-    # Windows cover little of a long recording: samples elsewhere leave before the shuffle where
-    # the touched buckets are few enough for Spark to broadcast them.
-    touched = win.select("recording_id", "_bucket").distinct()
-    samples = (raw.withColumn("_bucket", F.floor(F.col("idx") / bucket).cast("long"))
-               .join(touched, ["recording_id", "_bucket"], "left_semi").repartition("recording_id", "_bucket"))
-    pos = aligned_channels(samples, ["_bucket"], channels)
-    j = pos.join(win, ["recording_id", "_bucket"])
-    j = j.filter((F.col("idx") >= F.col("_start")) & (F.col("idx") < F.col("_start") + length))
-    valid = None
-    for ch in channels:
-        c = ch.lower()
-        ok = F.col(f"has_{c}") & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-        valid = ok if valid is None else valid & ok
-    return j.withColumn("_valid", F.coalesce(valid, F.lit(False))).drop("_bucket")
+    samples = SB.pack_samples(raw.filter(F.col("channel").isin(*chans)), SB.index_block(bucket))
+    # The work per byte is high (windows, FFTs), so the partition count is pinned to the session's
+    # shuffle parallelism rather than coalesced by size.
+    n_parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*PRESENTATION_KEY, "_start"]
+    dealt = (samples.join(win, ["recording_id", "_block"])
+             .select(*keys, "channel", *SB.PACKED).repartition(n_parts, *PRESENTATION_KEY).sortWithinPartitions(*keys, "channel"))
+    schema = StructType([*dealt.schema.fields[:3], StructField("channel", StringType()), StructField("_start", LongType()),
+                         StructField("samples", ArrayType(DoubleType()))])
+    types = [f.dataType for f in schema.fields[:3]]
+
+    def cut(batches):
+        for key, found in SB.whole_blocks(batches, len(keys)):
+            start, signal = key[-1], {}
+            for ch, p in found.items():
+                inside = (p.idx >= start) & (p.idx < start + length) & ~p.disagree & (p.n_values > 0) & ~np.isnan(p.value)
+                if inside.sum() == length:
+                    signal[ch] = p.value[inside]
+            if len(signal) == len(chans):
+                rows = [pa.repeat(pa.scalar(k, to_arrow_type(t)), len(targets)) for k, t in zip(key, types)]
+                samples = pa.ListArray.from_arrays(pa.array(np.arange(len(targets) + 1, dtype=np.int32) * length),
+                                                   pa.array(np.concatenate([signal[t] - signal[ref] for t in targets])))
+                yield pa.RecordBatch.from_arrays([*rows, pa.array(targets), pa.repeat(start, len(targets)), samples], names=schema.names)
+    return dealt.mapInArrow(cut, schema)
 
 
 def extract_epochs(raw: DataFrame, pres: DataFrame, before: int = 2000, length: int = 4000,
                    ref: str = "REF", targets=("PFC", "HPC")) -> DataFrame:
-    """Re-referenced epochs of every full presentation: one row per presentation, channel and offset.
+    """The epochs of :func:`packed_epochs` as one row per presentation, channel and offset.
 
-    A presentation is full when every position of its window has a value in all channels
-    (targets and reference); short ones produce no rows. Columns: recording_id, cue, event,
-    channel, offset, idx, value.
+    Columns: recording_id, cue, event, channel, offset, idx, value.
     """
-    chans = tuple(targets) + (ref,)
-    j = epoch_positions(raw, pres, before, length, channels=chans)
-    # Epoch rows are shuffled once, by presentation. The completeness count, the per-epoch
-    # windows, packing and flags downstream all reuse this partitioning. The work per byte is
-    # high (windows, FFTs), so the partition count is pinned to the session's shuffle
-    # parallelism rather than coalesced by size.
-    n_parts = int(j.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    j = j.repartition(n_parts, *PRESENTATION_KEY)
-    n_valid = F.sum(F.col("_valid").cast("int")).over(Window.partitionBy(*PRESENTATION_KEY))
-    rows = j.withColumn("_nvalid", n_valid).filter(F.col("_nvalid") == length)
-    r = ref.lower()
-    items = F.array(*[F.struct(F.lit(t).alias("channel"), (F.col(t.lower()) - F.col(r)).alias("value"))
-                      for t in targets])
-    return rows.select(*PRESENTATION_KEY, (F.col("idx") - F.col("_start")).cast("int").alias("offset"),
-                       "idx", F.inline(items)).select(*PRESENTATION_KEY, "channel", "offset", "idx", "value")
-
-
-def pack_epochs(epochs: DataFrame, key: list[str] = EPOCH_KEY) -> DataFrame:
-    """Long epoch rows to one row per key with ``samples`` = values in offset order."""
-    s = F.sort_array(F.collect_list(F.struct(F.col("offset"), F.col("value"))))
-    return epochs.groupBy(*key).agg(F.transform(s, lambda x: x["value"]).alias("samples"))
+    packed = packed_epochs(raw, pres, before, length, ref, targets)
+    return packed.select(*EPOCH_KEY, "_start", F.posexplode("samples").alias("offset", "value")).select(
+        *EPOCH_KEY, "offset", (F.col("_start") + F.col("offset")).alias("idx"), "value")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -240,6 +238,28 @@ def flag_artifacts(rms: DataFrame, k: float = 1.8, key: list[str] = EPOCH_KEY) -
                       F.col("first_flagged").cast("int"), F.col("last_flagged").cast("int"))
 
 
+def packed_artifacts(epochs: DataFrame, size: int = 500, k: float = 1.8) -> DataFrame:
+    """:func:`flag_artifacts` of the :func:`sliding_rms` of packed epochs, without a row per sample."""
+    def flags(batches):
+        for batch in batches:
+            found = []
+            for samples in batch.column("samples"):
+                squares = np.square(samples.values.to_numpy())
+                so_far, n = np.cumsum(squares), len(squares)
+                ahead = np.append(so_far[size - 1:], np.full(min(size - 1, n), so_far[-1]))[:n]
+                rms = np.sqrt(np.maximum(ahead - so_far + squares, 0.0) / np.minimum(size, n - np.arange(n)))
+                median = float(np.median(rms))
+                above = np.flatnonzero(rms > k * median)
+                found.append((median, k * median, len(above), *((int(above[0]), int(above[-1])) if len(above) else (None, None))))
+            types = (pa.float64(), pa.float64(), pa.int64(), pa.int32(), pa.int32())
+            columns = [pa.array(c, t) for c, t in zip(zip(*found), types)] if found else [pa.array([], t) for t in types]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=schema.names)
+    rows = epochs.select(*EPOCH_KEY, "samples")
+    schema = StructType([*rows.schema.fields[:-1], StructField("median_rms", DoubleType()), StructField("threshold", DoubleType()),
+                         StructField("n_flagged", LongType()), StructField("first_flagged", IntegerType()), StructField("last_flagged", IntegerType())])
+    return rows.mapInArrow(flags, schema)
+
+
 def trial_status(pres: DataFrame, epochs: DataFrame, flags: DataFrame) -> DataFrame:
     """'short' (no epoch), 'artifact' (a flagged channel) or 'kept' for every timed presentation."""
     have = epochs.select(*PRESENTATION_KEY).distinct().withColumn("_has", F.lit(True))

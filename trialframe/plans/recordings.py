@@ -3,26 +3,28 @@ reviews and wavelet features.
 
 Tables: ``lfp_samples`` (long samples), ``cue_events`` (marker lines), ``recordings``,
 ``animals`` (a small dimension) and
-``trial_reviews``. The epoch chain partitions epoch rows by presentation once; the
-windows, packing and per-trial feature work then run without further shuffles.
+``trial_reviews``. Epochs travel as packed rows, one per presentation and channel.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from trialframe.bands import DEFAULT, FEATURES, FeatureSpec
 from trialframe.functions.distributions import t_two_sided_p
+from trialframe.operators import sample_blocks as SB
 from trialframe.operators import signal as G
 from trialframe.operators.aggregates import corr_expr, merge_suffixed
 from trialframe.operators import wavelets as WV
 from trialframe.operators.classify import score
 from trialframe.operators.spectrum import mean_spectrum
 from trialframe.plans.cues import NoTrainingRows, feature_rows, train_cue_model
-from trialframe.session import run_folder
+from trialframe.session import run_folder, shared_dir
 from trialframe.sources.lfp import REVIEW_KEY, current_reviews, ingest_samples, merge_review_batch
 from trialframe.sources.tables import read_table
 
@@ -77,26 +79,29 @@ FROM k GROUP BY recording_id, channel
 """
 
 
-def gap_runs(positions: DataFrame, keys: list[str], block: int = 1 << 16) -> DataFrame:
-    """Runs of missing positions between the first and last present idx: keys..., gap_start, gap_length.
+def gap_runs(samples: DataFrame, keys: list[str], block: int = SB.BLOCK) -> DataFrame:
+    """Runs of missing positions between the first and last present idx: keys (recording and channel), gap_start, gap_length.
 
-    Gaps inside an index block come from a window over that block only; gaps that straddle
-    blocks come from a window over the per-block (min, max) list. No window ever holds a
+    Gaps inside an index block are found where the block lies; gaps that straddle
+    blocks come from a window over the per-block (first, last) list. No task ever holds a
     whole recording, however long it runs.
     """
-    blk = (F.col("idx") / F.lit(block)).cast("long")
-    p = positions.select(*keys, "idx").withColumn("_blk", blk)
-    p = p.repartition(*keys, "_blk").dropDuplicates([*keys, "_blk", "idx"])
-    w = Window.partitionBy(*keys, "_blk").orderBy("idx")
-    inner = (p.withColumn("_prev", F.lag("idx").over(w))
-             .filter(F.col("idx") - F.col("_prev") > 1)
-             .select(*keys, (F.col("_prev") + 1).alias("gap_start"), (F.col("idx") - F.col("_prev") - 1).alias("gap_length")))
-    ends = p.groupBy(*keys, "_blk").agg(F.min("idx").alias("_lo"), F.max("idx").alias("_hi"))
-    wb = Window.partitionBy(*keys).orderBy("_blk")
-    across = (ends.withColumn("_prev", F.lag("_hi").over(wb))
-              .filter(F.col("_lo") - F.col("_prev") > 1)
-              .select(*keys, (F.col("_prev") + 1).alias("gap_start"), (F.col("_lo") - F.col("_prev") - 1).alias("gap_length")))
-    return inner.unionByName(across)
+    def gaps(at, channels):
+        """Gaps within the block, and a row with its first and last position."""
+        for channel, p in channels.items():
+            if at is not None:
+                after = np.flatnonzero(np.diff(p.idx) > 1)
+                start, length = p.idx[after] + 1, p.idx[after + 1] - p.idx[after] - 1
+                yield [pa.repeat(channel, len(after) + 1), pa.array(np.append(start, p.idx[0])), pa.array(np.append(length, p.idx[-1])),
+                       pa.array(np.append(np.zeros(len(after), bool), True))]
+    columns = [StructField("channel", StringType()), StructField("gap_start", LongType()), StructField("gap_length", LongType()), StructField("_ends", BooleanType())]
+    # Both kinds of rows are read; written once, they cost one pass over the samples.
+    shared_dir(samples.sparkSession)
+    found = SB.map_blocks(SB.pack_samples(samples.withColumn("value", F.lit(0.0)), SB.index_block(block)), gaps, columns).checkpoint()
+    previous = F.lag("gap_length").over(Window.partitionBy(*keys).orderBy("gap_start"))
+    across = (found.filter("_ends").withColumn("_prev", previous).filter(F.col("gap_start") - F.col("_prev") > 1)
+              .select(*keys, (F.col("_prev") + 1).alias("gap_start"), (F.col("gap_start") - F.col("_prev") - 1).alias("gap_length")))
+    return found.filter("NOT _ends").drop("_ends").unionByName(across)
 
 
 def recording_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,11 +303,8 @@ FROM d GROUP BY ALL
 # Epochs and rejection
 
 
-def _epochs(spark: SparkSession, base_dir: str, pres: DataFrame | None = None) -> DataFrame:
-    pres = pres if pres is not None else _presentations(spark, base_dir)
-    # Epoch rows come out hash-partitioned by presentation; the RMS window, packing and
-    # per-trial pairing all reuse that partitioning.
-    return G.extract_epochs(_raw(spark, base_dir), pres)
+def _epochs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.extract_epochs(_raw(spark, base_dir), _presentations(spark, base_dir))
 
 
 def extract_epochs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -328,10 +330,10 @@ def epoch_rms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _status(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Presentations, their packed epochs and the status of each."""
     pres = _presentations(spark, base_dir)
-    ep = _epochs(spark, base_dir, pres)
-    flags = G.flag_artifacts(G.sliding_rms(ep, 500), 1.8)
-    return pres, ep, G.trial_status(pres, ep, flags)
+    ep = G.packed_epochs(_raw(spark, base_dir), pres)
+    return pres, ep, G.trial_status(pres, ep, G.packed_artifacts(ep, 500, 1.8))
 
 
 def reject_artifact_trials(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,7 +354,7 @@ def rejection_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kept_trials(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(kept presentations with trial numbers, labels and treatment; their epoch rows)."""
+    """(kept presentations with trial numbers, labels and treatment; the packed epochs of all presentations)."""
     pres, ep, status = _status(spark, base_dir)
     kept = (status.filter(F.col("status") == "kept").select(*KEY)
             .join(pres.select(*KEY, "first_seq"), KEY))
@@ -367,8 +369,7 @@ def kept_trials(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFram
 def epoch_store_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Packed epochs of kept presentations: one row per presentation and channel."""
     kept, ep = kept_trials(spark, base_dir)
-    packed = G.pack_epochs(ep)
-    return (packed.join(kept, KEY)
+    return (ep.join(kept, KEY)
             .select(*KEY, "channel", "trial", "trial_n", "animal", "treatment", "samples"))
 
 
@@ -511,8 +512,7 @@ def _paired_trials(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted trials with both regions' packed epochs on one row: keys, trial_n, pfc, hpc."""
     kept, ep = kept_trials(spark, base_dir)
     acc = accepted(kept, _decisions(spark, base_dir))
-    packed = G.pack_epochs(ep.join(acc.select(*KEY), KEY, "left_semi"))
-    pair = packed.groupBy(*KEY).agg(
+    pair = ep.join(acc.select(*KEY), KEY, "left_semi").groupBy(*KEY).agg(
         F.first(F.when(F.col("channel") == "PFC", F.col("samples")), ignorenulls=True).alias("pfc"),
         F.first(F.when(F.col("channel") == "HPC", F.col("samples")), ignorenulls=True).alias("hpc"))
     return pair.join(acc.select(*KEY, "trial_n", "animal", "treatment"), KEY)
@@ -602,7 +602,8 @@ def evoked_average(spark: SparkSession, base_dir: str) -> DataFrame:
     kept, epochs = kept_trials(spark, base_dir)
     trials = accepted(kept, _decisions(spark, base_dir)).select(*KEY, "treatment")
     n = F.count("value")
-    return epochs.join(trials, KEY).groupBy("treatment", "cue", "channel", "offset").agg(
+    values = epochs.join(trials, KEY).select("treatment", "cue", "channel", F.posexplode("samples").alias("offset", "value"))
+    return values.groupBy("treatment", "cue", "channel", "offset").agg(
         n.alias("n_trials"), F.avg("value").alias("mean_value"), (F.stddev_samp("value") / F.sqrt(n)).alias("sem"))
 
 
@@ -610,7 +611,7 @@ def _accepted_epochs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Packed epochs of accepted presentations: keys, channel, animal, treatment, samples."""
     kept, epochs = kept_trials(spark, base_dir)
     trials = accepted(kept, _decisions(spark, base_dir)).select(*KEY, "animal", "treatment")
-    return G.pack_epochs(epochs.join(trials.select(*KEY), KEY, "left_semi")).join(trials, KEY)
+    return epochs.drop("_start").join(trials, KEY)
 
 
 def epoch_band_power_long(spark: SparkSession, base_dir: str, spec: FeatureSpec = DEFAULT) -> DataFrame:
