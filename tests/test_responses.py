@@ -57,6 +57,15 @@ def test_contrast_compares_animals(spark, epochs):
     assert again.diff_db == pytest.approx(r.diff_db, rel=1e-9)
 
 
+def test_sums_of_decibels_do_not_grow_with_trials(spark, epochs):
+    table, _ = epochs
+    many = table.filter("event != 'flat'").withColumn("recording_id", F.explode(F.sequence(F.lit(1), F.lit(12)))).repartition(40)
+    sums = recordings.decibel_sums(many, SPEC, start=3390).withColumn("trials", F.col("n")[0])
+    for r in sums.groupBy("animal", "cue", "channel", "freq").agg(F.count("n").alias("rows"), F.sum("trials").alias("trials")).collect():
+        assert r.rows <= recordings.SHARES
+        assert r.trials == (24 if r.cue == "coke" and r.animal != "rat5" else 12)
+
+
 def test_unpacked_trials_equal_the_cut_epochs(spark):
     base = sf_dir("sf0.01")
     got = recordings.curated_trial_samples(spark, base).cache()

@@ -660,16 +660,32 @@ def animal_response_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     return response_sheet(_accepted_epochs(spark, base_dir), read_table(spark, base_dir, "animals"))
 
 
+#: Tasks that share the trials of one animal, cue and region.
+SHARES = 4
+
+
+def decibel_sums(epochs: DataFrame, spec: FeatureSpec = DEFAULT, start: int = 1400) -> DataFrame:
+    """Decibels added up over the trials of an animal, cue and region: one row per frequency and share, with arrays over the offsets.
+
+    The trials of a group go to ``SHARES`` tasks at most, so the number of rows depends on the animals, not on the trials or tasks.
+    """
+    group = ["treatment", "animal", "cue", "channel"]
+    schema = "treatment string, animal string, cue string, channel string, freq int, n array<bigint>, total array<double>"
+    # The work per byte is high, so the partition count is pinned rather than coalesced by size.
+    n_parts = int(epochs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*KEY), F.lit(SHARES))
+    return (epochs.repartition(n_parts, *group, share).select(*group, "samples")
+            .mapInPandas(WV.decibel_sum_batches(spec, group, start), schema))
+
+
 def power_contrast(epochs: DataFrame, spec: FeatureSpec = DEFAULT, start: int = 1400) -> DataFrame:
     """Difference in decibels between the responses to coke and to saline per treatment, region, frequency and offset.
 
-    Each task adds up the decibels of its trials per animal before anything is shuffled. An animal counts
+    Sums per animal are shuffled as arrays, and all of a frequency meet in one task. An animal counts
     at a point where it has trials of both cues.
     """
-    group = ["treatment", "animal", "cue", "channel"]
-    schema = "treatment string, animal string, cue string, channel string, freq int, n array<bigint>, total array<double>"
-    sums = epochs.select(*group, "samples").mapInPandas(WV.decibel_sum_batches(spec, group, start), schema)
-    points = sums.select(*group, "freq", F.posexplode(F.arrays_zip("n", "total")).alias("_at", "_s"))
+    sums = decibel_sums(epochs, spec, start).repartition("treatment", "channel", "freq")
+    points = sums.select("treatment", "animal", "cue", "channel", "freq", F.posexplode(F.arrays_zip("n", "total")).alias("_at", "_s"))
     point = ["treatment", "channel", "freq", "_at"]
 
     def mean(cue: str):
