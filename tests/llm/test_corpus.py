@@ -85,6 +85,12 @@ def test_boilerplate_is_judged_per_site(spark):
     assert spark.range(1).select(site_lines.visible_lines(F.lit(html))).first()[0] == "T\nOne two\nA & B"
 
 
+def test_only_block_elements_break_lines(spark):
+    pages = [("<p>One\r\ntwo\tthree</p>\n\t<p>four</p><!-- a\nb -->",), ("\t\r\n",), (None,)]
+    got = spark.createDataFrame(pages, "html string").select(site_lines.visible_lines(F.col("html"))).collect()
+    assert [r[0] for r in got] == ["One  two three\nfour", "", None]
+
+
 def test_boilerplate_has_one_rule_for_sites_of_every_size(spark):
     rows = [(i, "thirty", f"story {i}" + ("\nmenu" if i < 4 else "") + ("\npair" if i in (7, 8) else "")) for i in range(30)]
     rows += [(100, "copy", "Title\nstory"), (101, "copy", "Title\nstory"), (102, "one", "Menu\nstory"), (103, "two", "Menu\na"), (104, "two", "Menu\nb")]

@@ -18,7 +18,9 @@ _ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&
 
 def visible_lines(html: Column) -> Column:
     """Text of an HTML page with one line per block element; null stays null."""
-    t = F.translate(html, "\r\n\t", "   ")
+    t = html
+    for space in "\r\n\t":  # several times as fast as translate(), which maps each character
+        t = F.replace(t, F.lit(space), F.lit(" "))
     # First what leaves no break (comments, scripts, inline tags), then the block tags that are left.
     t = F.regexp_replace(t, r"(?i)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>|(?!/?(?:" + _BLOCKS + r")\b)[^>]*>)", "")
     t = F.regexp_replace(t, r" *<[^>]*>[ <]*(?:(?<=<)[^>]*>[ <]*)*", "\n")
